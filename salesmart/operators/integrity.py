@@ -31,10 +31,10 @@ def dedup_sales(sales: DataFrame) -> DataFrame:
     No version is chosen: conflicting versions all stay.
     """
     versions = sales.select(*SALE_COLUMNS).distinct()
-    conflicted = (versions.groupBy("id_venda").agg(F.count(F.lit(1)).alias("v"))
-                  .where(F.col("v") > 1).select("id_venda", F.lit(True).alias("conflicting")))
-    joined = versions.join(conflicted, versions["id_venda"].eqNullSafe(conflicted["id_venda"]), "left")
-    return joined.select(*[versions[c] for c in SALE_COLUMNS],
+    conflicted = (versions.groupBy(F.col("id_venda").alias("_id")).agg(F.count(F.lit(1)).alias("v"))
+                  .where(F.col("v") > 1).select("_id", F.lit(True).alias("conflicting")))
+    joined = versions.join(conflicted, F.col("id_venda").eqNullSafe(F.col("_id")), "left")
+    return joined.select(*SALE_COLUMNS,
                          F.coalesce(F.col("conflicting"), F.lit(False)).alias("conflicting"))
 
 
