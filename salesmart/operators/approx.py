@@ -69,11 +69,11 @@ def heavy_hitters(df: DataFrame, column: str, support: float = 0.01,
 
     partial = df.select(F.col(column)).mapInPandas(local_counts, HH_SCHEMA)
     estimates = partial.groupBy("is_total", "id").agg(F.sum("n").alias("n"))
-    n_total = (estimates.where(F.col("is_total")).agg(F.sum("n").alias("N"))
+    n_total = (estimates.where(F.col("is_total")).agg(F.sum("n").alias("n_all"))
                .withColumn("_one", F.lit(1)))
     candidates = estimates.where(~F.col("is_total")).withColumn("_one", F.lit(1))
     joined = candidates.join(F.broadcast(n_total), "_one")
-    return (joined.where(F.col("n") >= F.lit(support - slack) * F.col("N"))
+    return (joined.where(F.col("n") >= F.lit(support - slack) * F.col("n_all"))
             .select(F.col("id").alias(column), F.col("n").alias("n_estimate")))
 
 
