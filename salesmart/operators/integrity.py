@@ -53,9 +53,16 @@ def dedup_categories(categories: DataFrame) -> DataFrame:
 
 
 def _unknown_keys(sales: DataFrame, key: str, dimension: DataFrame, flag: str) -> DataFrame:
-    used = sales.where(F.col(key).isNotNull()).select(key).distinct()
-    known = dimension.select(F.col("id").alias(key)).distinct()
-    return used.join(known, key, "left_anti").withColumn(flag, F.lit("unknown"))
+    """Keys used by sales that the dimension lacks, one row each.
+
+    Written as an outer join plus a NULL test rather than an anti join: an
+    anti join would be pushed below the distinct and match every sale row,
+    where this matches one row per key.
+    """
+    used = sales.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_uses"))
+    known = dimension.select(F.col("id").alias(key)).distinct().withColumn("_known", F.lit(True))
+    return (used.join(known, key, "left").where(F.col("_known").isNull())
+            .select(key, F.lit("unknown").alias(flag)))
 
 
 def orphan_sales(sales: DataFrame, sellers: DataFrame, categories: DataFrame) -> DataFrame:

@@ -66,10 +66,16 @@ def ordered_running_totals(
         F.coalesce(F.sum("_slice_n").over(before_w), F.lit(0)).alias("_off_n"),
         *[F.sum(f"_slice_{out}").over(before_w).alias(f"_off_{out}") for out in sums],
     )
+    offsets = offsets.select(F.col(SLICE).alias("_o_slice"),
+                             *[F.col(g).alias(f"_o_{g}") for g in group],
+                             "_off_n", *[f"_off_{out}" for out in sums])
     if not group:
         # One row per slice: bounded by the slice count, safe to broadcast.
         offsets = F.broadcast(offsets)
-    joined = local.join(offsets, [SLICE, *group])
+    cond = F.col(SLICE) == F.col("_o_slice")
+    for g in group:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_o_{g}"))
+    joined = local.join(offsets, cond)
     result = joined.select(
         *[c for c in df.columns],
         (F.col("_off_n") + F.col("_local_n")).alias(POSITION),
