@@ -1,6 +1,6 @@
 """Approximate aggregates for cheap answers at scale.
 
-Distinct counts use HyperLogLog++ and quantiles a mergeable quantile sketch;
+Distinct counts use an HLL sketch and quantiles a mergeable quantile sketch;
 both are partial aggregates, so a hot category costs no more than any other.
 Heavy hitters are found with a per-partition frequency filter that ships at
 most ``1/slack`` candidates per input partition.
@@ -15,13 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_sellers_per_category(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct sellers per (category id, year); at least 1."""
+def approx_distinct_sellers_per_category(sales: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct sellers per (category id, year); at least 1.
+
+    Uses the DataSketches HLL sketch: small groups are counted from a list of
+    hashed coupons (practically exact), large ones with a relative standard
+    error of about ``1.04 / sqrt(2 ** lg_config_k)`` (0.8% at 14). Sketches
+    are partial aggregates, merged across tasks.
+    """
     rows = sales.where(F.col("id_categoria").isNotNull() & F.col("id_funcionario").isNotNull()
                        & F.col("data_venda").isNotNull())
+    sketch = F.hll_sketch_agg(F.col("id_funcionario"), lg_config_k)
     return (rows.groupBy("id_categoria", F.year("data_venda").alias("ano"))
-            .agg(F.greatest(F.approx_count_distinct("id_funcionario", rsd), F.lit(1))
-                 .cast("bigint").alias("vendedores")))
+            .agg(F.greatest(F.hll_sketch_estimate(sketch), F.lit(1)).cast("bigint").alias("vendedores")))
 
 
 def approx_amount_quantiles_per_category(sales: DataFrame, accuracy: int = 1000) -> DataFrame:

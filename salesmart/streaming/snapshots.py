@@ -3,10 +3,12 @@
 The raw zone lands one full snapshot per run date under
 ``<dataset>/run_date=YYYY-MM-DD/``. These consumers read it with a file
 stream (declared schema, run date from the folder name) and apply each run
-date once, in ascending order, inside ``foreachBatch``: a micro-batch may carry
-several days, and a day applied before is skipped when a batch is replayed.
-Progress lives in the stream's checkpoint, so a restart resumes after the
-last committed batch.
+date once, in ascending order, inside ``foreachBatch``. A micro-batch only
+tells which run dates arrived: a day written as several files may be spread
+over several micro-batches, so the consumer reads the day whole from its
+folder, and a day applied before is skipped when it shows up again or a
+batch is replayed. Progress lives in the stream's checkpoint, so a restart
+resumes after the last committed batch.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.summaries import total_vendas_por_usuario
-from salesmart.schemas import SALE_COLUMNS, VENDA_SNAPSHOT
+from salesmart.schemas import SALE_COLUMNS, VENDA, VENDA_SNAPSHOT, conform
+from salesmart.sources.lake import RUN_DATE
 from salesmart.streaming.state import VersionedState
 
 
@@ -35,15 +38,33 @@ def _days(batch: DataFrame) -> list[dt.date]:
     return sorted(r[0] for r in batch.select("run_date").distinct().collect())
 
 
-def _null_safe(left: DataFrame, right: DataFrame):
-    cond = None
-    for c in SALE_COLUMNS:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
+class _DailyConsumer:
+    """Applies each arriving run date once, reading the whole day."""
 
+    def __init__(self, spark: SparkSession, state_root: str, source_path: str):
+        self.spark = spark
+        self.state = VersionedState(spark, state_root)
+        self.source_path = source_path.rstrip("/")
+
+    def day_rows(self, day: dt.date) -> DataFrame:
+        path = f"{self.source_path}/{RUN_DATE}={day.isoformat()}"
+        return conform(self.spark.read.schema(VENDA).parquet(path), VENDA)
+
+    def applied_through(self) -> dt.date | None:
+        meta = self.state.current()
+        return dt.date.fromisoformat(meta["run_date"]) if meta else None
 
-class SnapshotUpsert:
+    def foreach_batch(self, batch: DataFrame, batch_id: int) -> None:
+        for day in _days(batch):
+            last = self.applied_through()
+            if last is None or day > last:
+                self.apply_day(self.day_rows(day), day)
+
+    def apply_day(self, rows: DataFrame, day: dt.date) -> bool:
+        raise NotImplementedError
+
+
+class SnapshotUpsert(_DailyConsumer):
     """Current state of each sale, with when it first appeared and last changed.
 
     State after each run date: the day's distinct rows with their copy counts
@@ -53,12 +74,9 @@ class SnapshotUpsert:
     absent from a day is deleted, and if it returns it starts afresh.
     """
 
-    def __init__(self, spark: SparkSession, state_root: str):
-        self.state = VersionedState(spark, state_root)
-
     def apply_day(self, rows: DataFrame, day: dt.date) -> bool:
-        meta = self.state.current()
-        if meta is not None and dt.date.fromisoformat(meta["run_date"]) >= day:
+        last = self.applied_through()
+        if last is not None and day <= last:
             return False
         counts = rows.groupBy(*SALE_COLUMNS).agg(F.count(F.lit(1)).alias("cnt"))
         prev_rows = self.state.read("rows")
@@ -92,10 +110,6 @@ class SnapshotUpsert:
         self.state.commit(version, run_date=day.isoformat())
         return True
 
-    def foreach_batch(self, batch: DataFrame, batch_id: int) -> None:
-        for day in _days(batch):
-            self.apply_day(batch.where(F.col("run_date") == F.lit(day)).select(*SALE_COLUMNS), day)
-
     def current(self) -> DataFrame:
         """One row per distinct row of the latest run date, with its sale's
         ``first_seen`` and ``last_changed``."""
@@ -104,7 +118,7 @@ class SnapshotUpsert:
         return rows.join(ids, "id_venda").select(*SALE_COLUMNS, "first_seen", "last_changed")
 
 
-class SellerRevenueStream:
+class SellerRevenueStream(_DailyConsumer):
     """Revenue per seller kept current as snapshot days arrive.
 
     Each run date replaces the previous one (a day is a full copy), so sales
@@ -112,13 +126,13 @@ class SellerRevenueStream:
     each applied day.
     """
 
-    def __init__(self, spark: SparkSession, state_root: str, sellers: DataFrame):
-        self.state = VersionedState(spark, state_root)
+    def __init__(self, spark: SparkSession, state_root: str, source_path: str, sellers: DataFrame):
+        super().__init__(spark, state_root, source_path)
         self.sellers = sellers
 
     def apply_day(self, rows: DataFrame, day: dt.date) -> bool:
-        meta = self.state.current()
-        if meta is not None and dt.date.fromisoformat(meta["run_date"]) >= day:
+        last = self.applied_through()
+        if last is not None and day <= last:
             return False
         version = day.isoformat()
         total_vendas_por_usuario(self.sellers, rows).write.mode("overwrite").parquet(
@@ -126,10 +140,6 @@ class SellerRevenueStream:
         self.state.commit(version, run_date=day.isoformat())
         return True
 
-    def foreach_batch(self, batch: DataFrame, batch_id: int) -> None:
-        for day in _days(batch):
-            self.apply_day(batch.where(F.col("run_date") == F.lit(day)).select(*SALE_COLUMNS), day)
-
     def current(self) -> DataFrame:
         return self.state.read("summary")
 
