@@ -71,6 +71,28 @@ def run_dates(snapshots: DataFrame) -> DataFrame:
                        F.lead(RUN_DATE).over(w).alias("next_run_date"))
 
 
+def snapshot_gaps(snapshots: DataFrame) -> DataFrame:
+    """Days between the first and last run date that have no snapshot, with
+    the run dates around each gap (the refresh runs daily).
+
+    The calendar spans only the range of run dates, one row per day, so the
+    window over it is bounded by the number of days, not by the data.
+    """
+    days = snapshots.select(RUN_DATE).distinct().withColumn("_landed", F.col(RUN_DATE))
+    span = days.agg(F.min(RUN_DATE).alias("lo"), F.max(RUN_DATE).alias("hi"))
+    calendar = span.select(F.explode(F.sequence("lo", "hi")).alias(RUN_DATE))
+    marked = calendar.join(days, RUN_DATE, "left")
+    w = Window.orderBy(RUN_DATE)
+    around = marked.select(
+        RUN_DATE, "_landed",
+        F.last("_landed", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+        .alias("previous_run_date"),
+        F.first("_landed", ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing))
+        .alias("next_run_date"))
+    return around.where(F.col("_landed").isNull()).select(
+        F.col(RUN_DATE).alias("missing_run_date"), "previous_run_date", "next_run_date")
+
+
 def late_sales_report(snapshots: DataFrame, lag_days: int = 7) -> DataFrame:
     """Sales that first appear on a run date although dated more than
     ``lag_days`` before the previous run date."""

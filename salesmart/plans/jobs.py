@@ -35,6 +35,7 @@ from salesmart.session import checkpoint
 from salesmart.sources import fs
 from salesmart.sources.files import copy_files
 from salesmart.sources.http import Fetcher, drop_empty_payloads, keyed_fetch
+from salesmart.sources.tables import read_json
 from salesmart.sources.lake import (
     MissingSnapshotError,
     as_date,
@@ -151,6 +152,18 @@ def stage_snapshot_table(spark: SparkSession, snapshots: DataFrame, stage_zone:
     return snapshot_write(day, stage_zone, dataset, run_date)
 
 
+def stage_json(spark: SparkSession, raw_zone: str, stage_zone: str, dataset: str, run_date,
+               schema=USUARIO, multi_line: bool = False) -> str:
+    """Landed JSON of a day to stage Parquet with a declared schema (no
+    inference pass, no cleaning). Fails when the day was never landed."""
+    path = day_path(raw_zone, dataset, run_date)
+    if not fs.exists(spark, path):
+        raise MissingSnapshotError(f"no {dataset} landed for {as_date(run_date)} at {path}")
+    day = read_json(spark, path, schema=schema, multi_line=multi_line)
+    record_schema(spark, day, schema_record_path(stage_zone, dataset, run_date))
+    return snapshot_write(day, stage_zone, dataset, run_date)
+
+
 @dataclass
 class SellerStage:
     path: str

@@ -33,6 +33,11 @@ def sales_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     return ops.sales_snapshot_diff(_snapshots(spark, root), DIFF_FROM, DIFF_TO)
 
 
+def snapshot_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Run dates that never landed between the first and the last one."""
+    return ops.snapshot_gaps(_snapshots(spark, root))
+
+
 def late_sales_report(spark: SparkSession, root: str) -> DataFrame:
     return ops.late_sales_report(_snapshots(spark, root), LATE_LAG_DAYS)
 
@@ -101,6 +106,17 @@ SELECT id AS id_venda,
 FROM j GROUP BY id HAVING bool_or(ca IS DISTINCT FROM cb)
 """
 
+SNAPSHOT_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT run_date FROM venda_snapshot),
+cal AS (SELECT CAST(x AS DATE) AS day
+        FROM range((SELECT CAST(MIN(run_date) AS TIMESTAMP) FROM d),
+                   (SELECT CAST(MAX(run_date) AS TIMESTAMP) FROM d) + INTERVAL 1 DAY, INTERVAL 1 DAY) t(x))
+SELECT day AS missing_run_date,
+       (SELECT MAX(run_date) FROM d WHERE run_date < day) AS previous_run_date,
+       (SELECT MIN(run_date) FROM d WHERE run_date > day) AS next_run_date
+FROM cal WHERE day NOT IN (SELECT run_date FROM d)
+"""
+
 LATE_SALES_REPORT_SQL = f"""
 WITH d AS (SELECT run_date, lag(run_date) OVER (ORDER BY run_date) AS prev
            FROM (SELECT DISTINCT run_date FROM venda_snapshot)),

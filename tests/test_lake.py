@@ -102,3 +102,31 @@ def test_stage_records_schema(spark, small_root, tmp_dir):
     assert spark.read.parquet(path).count() == snaps.where(F.col("run_date") == "2020-01-09").count()
     text = fs.read_text(spark, jobs.schema_record_path(f"{tmp_dir}/stage", "venda", "2020-01-09"))
     assert '"venda", "decimal(10,2)"' in text
+
+
+def test_sql_over_views_and_create_table_as(spark, small_root, tmp_dir):
+    from salesmart.sources.catalog import create_table_as, sql_over_views
+    from salesmart.sources.tables import read_table
+
+    sales = read_table(spark, small_root, "venda")
+    out = sql_over_views(spark, {"tb_venda": sales},
+                         "SELECT id_funcionario, COUNT(*) AS n FROM tb_venda GROUP BY id_funcionario")
+    create_table_as(spark, "vendas_por_vendedor_ctas", out)
+    assert spark.table("vendas_por_vendedor_ctas").agg(F.sum("n")).first()[0] == sales.count()
+
+
+def test_read_json_array_file(spark, tmp_dir):
+    from salesmart.plans.jobs import stage_json
+    from salesmart.sources.tables import read_json
+
+    day = f"{tmp_dir}/raw/usuario/run_date=2020-01-09"
+    import os
+
+    os.makedirs(day)
+    with open(f"{day}/users.json", "w", encoding="utf-8") as fh:
+        fh.write('[{"id": 1, "nome": "Ana"}, {"id": 2, "nome": "João"}]')
+    rows = read_json(spark, day, schema="id long, nome string", multi_line=True).collect()
+    assert sorted(map(tuple, rows)) == [(1, "Ana"), (2, "João")]
+    path = stage_json(spark, f"{tmp_dir}/raw", f"{tmp_dir}/stage", "usuario", "2020-01-09",
+                      multi_line=True)
+    assert spark.read.parquet(path).count() == 2
