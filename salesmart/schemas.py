@@ -1,6 +1,6 @@
 """Declared schemas of the inputs and outputs, and the cast applied on entry.
 
-Column names follow the source systems and are the output contract:
+Column names follow the source systems and are kept in every published table:
 *venda* sale, *funcionario*/*usuario* seller, *categoria* category, *nome* name.
 Money is ``decimal(10,2)``; ids are ``bigint``.
 """

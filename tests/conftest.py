@@ -43,8 +43,8 @@ def medium_root() -> str:
 
 @pytest.fixture(scope="session")
 def odd_root() -> str:
-    return os.path.join(os.path.dirname(data_dir().rstrip("/")), "odd") \
-        if not os.path.isdir(f"{data_dir()}/odd") else f"{data_dir()}/odd"
+    """A small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return f"{data_dir()}/odd"
 
 
 @pytest.fixture()
