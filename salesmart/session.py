@@ -67,9 +67,12 @@ def current_checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def set_checkpoint_dir(spark: SparkSession, path: str) -> None:
-    """Name a checkpoint folder for a session that has none (tests, local runs)."""
+    """Name a checkpoint folder for a session that has none (tests, local runs).
+
+    ``spark.checkpoint.dir`` itself is fixed when the application starts, so
+    the folder is set on the running context.
+    """
     spark.sparkContext.setCheckpointDir(path)
-    spark.conf.set(CHECKPOINT_CONF, path)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

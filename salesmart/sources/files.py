@@ -20,6 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 MANIFEST_SCHEMA = "uri string, path string, length bigint, error string"
 
 
+def _arrow_uri(uri: str) -> str:
+    """Hadoop's S3 connector schemes (s3a, s3n) name plain S3 for Arrow."""
+    for scheme in ("s3a://", "s3n://"):
+        if uri.startswith(scheme):
+            return "s3://" + uri[len(scheme):]
+    return uri
+
+
 def _download(uri: str) -> bytes:
     parsed = urllib.parse.urlparse(uri)
     if parsed.scheme in ("", "file"):
@@ -30,7 +38,7 @@ def _download(uri: str) -> bytes:
             return resp.read()
     from pyarrow import fs as pafs
 
-    filesystem, path = pafs.FileSystem.from_uri(uri)
+    filesystem, path = pafs.FileSystem.from_uri(_arrow_uri(uri))
     with filesystem.open_input_stream(path) as fh:
         return fh.read()
 
@@ -40,7 +48,7 @@ def _store(dest_dir: str, name: str, data: bytes) -> str:
 
     target_uri = f"{dest_dir.rstrip('/')}/{name}"
     if "://" in dest_dir and not dest_dir.startswith("file:"):
-        filesystem, target = pafs.FileSystem.from_uri(target_uri)
+        filesystem, target = pafs.FileSystem.from_uri(_arrow_uri(target_uri))
     else:
         filesystem = pafs.LocalFileSystem()
         target = urllib.parse.urlparse(target_uri).path if dest_dir.startswith("file:") else target_uri

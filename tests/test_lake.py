@@ -130,3 +130,12 @@ def test_read_json_array_file(spark, tmp_dir):
     path = stage_json(spark, f"{tmp_dir}/raw", f"{tmp_dir}/stage", "usuario", "2020-01-09",
                       multi_line=True)
     assert spark.read.parquet(path).count() == 2
+
+
+def test_command_line_finds_queries():
+    from salesmart.__main__ import find_query
+    from salesmart.queries import marts
+
+    assert find_query("fato_venda") is marts.fato_venda
+    with pytest.raises(SystemExit):
+        find_query("no_such_query")
