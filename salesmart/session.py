@@ -27,21 +27,43 @@ DEFAULT_CONF = {
 }
 
 
+# Starting points for a large cluster (tens of terabytes of sales). Shuffles
+# start with many partitions and adaptive execution coalesces them to about
+# the advisory size, so small aggregates do not run thousands of empty tasks.
+# Skewed join partitions above the threshold are split. Decommissioning
+# migrates shuffle blocks off executors that are going away, so losing one
+# does not recompute whole stages.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "32768",
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.decommission.enabled": "true",
+    "spark.storage.decommission.enabled": "true",
+    "spark.storage.decommission.shuffleBlocks.enabled": "true",
+    "spark.storage.decommission.rddBlocks.enabled": "true",
+}
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "salesmart",
     shuffle_partitions: int | None = None,
     checkpoint_dir: str | None = None,
     extra_conf: dict[str, str] | None = None,
+    cluster: bool = False,
 ) -> SparkSession:
     """Create (or reuse) a SparkSession with the library's default settings.
 
-    ``checkpoint_dir`` is only applied when the cluster has not named one.
+    ``cluster`` adds :data:`CLUSTER_CONF`. ``checkpoint_dir`` is only applied
+    when the cluster has not named one.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in DEFAULT_CONF.items():
+    for key, value in {**DEFAULT_CONF, **(CLUSTER_CONF if cluster else {})}.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
