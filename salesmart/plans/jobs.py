@@ -331,32 +331,46 @@ CURRENT_POINTER = "_CURRENT"
 
 
 def publish_marts_atomically(spark: SparkSession, paths: dict[str, str], serving_root: str,
-                             run_date, names: dict[str, str] = SERVING_NAMES) -> str:
+                             run_date, names: dict[str, str] = SERVING_NAMES, copy: bool = True) -> str:
     """Publish all seven serving tables as one version.
 
-    The tables are copied into a new version folder, and only then is the
-    single pointer file switched to it (write to a temporary name, rename).
-    Readers that resolve the pointer once (:func:`read_serving`) therefore see
-    all seven tables of one run date, never a mix.
+    The pointer file is switched (write to a temporary name, rename) only
+    after the whole version exists, so readers that resolve it once
+    (:func:`read_serving`) see all seven tables of one run date, never a mix.
+
+    With ``copy`` the tables are copied into a new version folder first,
+    which isolates readers from later rebuilds of the same mart paths.
+    Without it the pointer names ``paths`` directly. That is a zero-copy
+    publish for builds written to a fresh folder per run
+    (:func:`versioned_analytics_root`), which are never overwritten.
     """
     _require_marts(spark, paths)
-    version = f"{as_date(run_date).isoformat()}-{uuid.uuid4().hex[:8]}"
-    base = f"{serving_root.rstrip('/')}/versions/{version}"
-    for name in MART_TABLES:
-        overwrite_table(spark.read.parquet(paths[name]), f"{base}/{names[name]}")
+    day = as_date(run_date)
+    version = f"{day.isoformat()}-{uuid.uuid4().hex[:8]}"
+    if copy:
+        base = f"{serving_root.rstrip('/')}/versions/{version}"
+        tables = {names[n]: f"{base}/{names[n]}" for n in MART_TABLES}
+        for name in MART_TABLES:
+            overwrite_table(spark.read.parquet(paths[name]), tables[names[name]])
+    else:
+        tables = {names[n]: paths[n] for n in MART_TABLES}
     fs.write_text(spark, f"{serving_root.rstrip('/')}/{CURRENT_POINTER}",
-                  json.dumps({"version": version, "run_date": as_date(run_date).isoformat()}))
+                  json.dumps({"version": version, "run_date": day.isoformat(), "tables": tables}))
     return version
 
 
+def versioned_analytics_root(analytics_zone: str, run_date) -> str:
+    """A fresh folder for one build's mart tables (for zero-copy publishing)."""
+    return f"{analytics_zone.rstrip('/')}/builds/{as_date(run_date).isoformat()}-{uuid.uuid4().hex[:8]}"
+
+
 def read_serving(spark: SparkSession, serving_root: str) -> tuple[dict, dict[str, DataFrame]]:
     """The current serving version and its seven tables (resolved once)."""
     text = fs.read_text(spark, f"{serving_root.rstrip('/')}/{CURRENT_POINTER}")
     if text is None:
         raise FileNotFoundError(f"nothing published under {serving_root}")
     meta = json.loads(text)
-    base = f"{serving_root.rstrip('/')}/versions/{meta['version']}"
-    return meta, {n: spark.read.parquet(f"{base}/{n}") for n in SERVING_NAMES.values()}
+    return meta, {n: spark.read.parquet(p) for n, p in meta["tables"].items()}
 
 
 def serving_report(spark: SparkSession, serving_root: str) -> DataFrame:

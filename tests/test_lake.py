@@ -139,3 +139,15 @@ def test_command_line_finds_queries():
     assert find_query("fato_venda") is marts.fato_venda
     with pytest.raises(SystemExit):
         find_query("no_such_query")
+
+
+def test_zero_copy_publish_of_a_versioned_build(spark, small_root, tmp_dir):
+    from salesmart.sources.tables import read_table
+
+    args = [read_table(spark, small_root, n) for n in ("venda", "usuario", "categoria")]
+    root = jobs.versioned_analytics_root(f"{tmp_dir}/analytics", "2020-01-09")
+    paths, _ = jobs.build_marts(spark, *args, root)
+    jobs.publish_marts_atomically(spark, paths, f"{tmp_dir}/serving", "2020-01-09", copy=False)
+    meta, tables = jobs.read_serving(spark, f"{tmp_dir}/serving")
+    assert meta["tables"]["fato_vendas"] == paths["fato_venda"]
+    assert tables["fato_vendas"].count() == args[0].count()
