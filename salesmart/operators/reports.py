@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.calendar import in_year, iso_day_of_week, month_index, quarter_label
+from salesmart.functions.calendar import in_year, iso_day_of_week, month_index
 from salesmart.functions.money import mean_as_double, total
 from salesmart.schemas import TOTAL
 
@@ -240,5 +240,5 @@ __all__ = [
     "vendas_por_usuario_e_mes", "vendas_rollup_calendario", "participacao_categoria",
     "receita_acumulada_por_usuario", "crescimento_mensal_categoria", "atividade_vendedor",
     "receita_diaria_calendario", "vendas_por_dia_da_semana", "vendas_atipicas",
-    "vendas_do_ano", "preview", "quarter_label",
+    "vendas_do_ano", "preview",
 ]

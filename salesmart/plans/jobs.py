@@ -19,7 +19,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions.calendar import date_key
 from salesmart.operators import model, quality, summaries
 from salesmart.operators.sellers import classify_seller_lines
 from salesmart.operators.snapshots import fact_by_run_date
@@ -483,5 +482,5 @@ __all__ = [
     "ingest_file", "stage_snapshot", "stage_snapshot_table", "stage_seller_lines",
     "build_mart_frames", "build_marts", "build_marts_for_day", "mart_report",
     "publish_marts_jdbc", "publish_marts_atomically", "read_serving", "serving_report",
-    "backfill_fact", "DailySources", "daily_refresh", "date_key",
+    "backfill_fact", "DailySources", "daily_refresh", "stage_json", "versioned_analytics_root",
 ]

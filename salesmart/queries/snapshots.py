@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from salesmart.operators import snapshots as ops
 from salesmart.plans import history, jobs
 from salesmart.session import scratch_path
-from salesmart.sources.lake import day_path
 from salesmart.sources.tables import read_table
 
 DIFF_FROM = dt.date(2020, 1, 7)
@@ -149,5 +148,3 @@ FROM venda_snapshot
 STAGE_SALES_SNAPSHOT_SQL = f"SELECT {_COLS} FROM venda_snapshot WHERE run_date = DATE '2020-01-09'"
 
 EXTRACT_SALES_SNAPSHOT_SQL = f"SELECT DATE '2020-01-10' AS run_date, {_COLS} FROM venda"
-
-__all__ = ["day_path"]
