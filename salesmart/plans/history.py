@@ -7,7 +7,8 @@ that day's snapshot, not of the whole history:
   rows never change again, so each merge only writes its own partition;
 * ``open/as_of=D/`` holds the versions still present after merging D.
 
-A small state file names the last merged run date. Merging a run date that is
+A small state file (one per merge, the highest current) names the last
+merged run date. Merging a run date that is
 not after it does nothing, so rerunning a day leaves the history unchanged; a
 merge interrupted before the state file moves is simply redone.
 """
@@ -29,7 +30,7 @@ STATE_FILE = "_STATE"
 
 
 def _state(spark: SparkSession, root: str) -> dt.date | None:
-    text = fs.read_text(spark, f"{root}/{STATE_FILE}")
+    text = fs.read_pointer(spark, f"{root}/{STATE_FILE}")
     return dt.date.fromisoformat(json.loads(text)["last"]) if text else None
 
 
@@ -48,7 +49,7 @@ def merge_day(spark: SparkSession, root: str, day_rows: DataFrame, run_date) ->
     still_open = merged.where(F.col("valid_to").isNull()).select(*SALE_COLUMNS, "valid_from")
     ended.write.mode("overwrite").parquet(f"{root}/closed/valid_to={day.isoformat()}")
     still_open.write.mode("overwrite").parquet(f"{root}/open/as_of={day.isoformat()}")
-    fs.write_text(spark, f"{root}/{STATE_FILE}", json.dumps({"last": day.isoformat()}))
+    fs.publish_pointer(spark, f"{root}/{STATE_FILE}", json.dumps({"last": day.isoformat()}))
     return True
 
 

@@ -326,15 +326,15 @@ def publish_marts_jdbc(spark: SparkSession, paths: dict[str, str], url: str,
     return spark.createDataFrame(counts, "serving_name string, row_count bigint")
 
 
-CURRENT_POINTER = "_CURRENT"
+CURRENT_POINTER = "_published"
 
 
 def publish_marts_atomically(spark: SparkSession, paths: dict[str, str], serving_root: str,
                              run_date, names: dict[str, str] = SERVING_NAMES, copy: bool = True) -> str:
     """Publish all seven serving tables as one version.
 
-    The pointer file is switched (write to a temporary name, rename) only
-    after the whole version exists, so readers that resolve it once
+    A new pointer file is added only after the whole version exists, so
+    readers that resolve the latest pointer once
     (:func:`read_serving`) see all seven tables of one run date, never a mix.
 
     With ``copy`` the tables are copied into a new version folder first,
@@ -353,8 +353,8 @@ def publish_marts_atomically(spark: SparkSession, paths: dict[str, str], serving
             overwrite_table(spark.read.parquet(paths[name]), tables[names[name]])
     else:
         tables = {names[n]: paths[n] for n in MART_TABLES}
-    fs.write_text(spark, f"{serving_root.rstrip('/')}/{CURRENT_POINTER}",
-                  json.dumps({"version": version, "run_date": day.isoformat(), "tables": tables}))
+    fs.publish_pointer(spark, f"{serving_root.rstrip('/')}/{CURRENT_POINTER}",
+                       json.dumps({"version": version, "run_date": day.isoformat(), "tables": tables}))
     return version
 
 
@@ -365,7 +365,7 @@ def versioned_analytics_root(analytics_zone: str, run_date) -> str:
 
 def read_serving(spark: SparkSession, serving_root: str) -> tuple[dict, dict[str, DataFrame]]:
     """The current serving version and its seven tables (resolved once)."""
-    text = fs.read_text(spark, f"{serving_root.rstrip('/')}/{CURRENT_POINTER}")
+    text = fs.read_pointer(spark, f"{serving_root.rstrip('/')}/{CURRENT_POINTER}")
     if text is None:
         raise FileNotFoundError(f"nothing published under {serving_root}")
     meta = json.loads(text)

@@ -1,7 +1,8 @@
 """A small versioned table used as the state of a ``foreachBatch`` consumer.
 
-Each applied step writes a new version folder and then moves a pointer file
-(write to a temporary name, rename). A step that is replayed after a failure
+Each applied step writes a new version folder and then adds a pointer file
+naming it (pointer files are written once; the highest one is current). A
+step that is replayed after a failure
 finds the pointer already past it and does nothing, so every step is applied
 exactly once; a step interrupted before the pointer moved is redone from the
 previous version.
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.sources import fs
 
-POINTER = "_CURRENT"
+POINTER = "_versions"
 
 
 class VersionedState:
@@ -24,7 +25,7 @@ class VersionedState:
         self.root = root.rstrip("/")
 
     def current(self) -> dict | None:
-        text = fs.read_text(self.spark, f"{self.root}/{POINTER}")
+        text = fs.read_pointer(self.spark, f"{self.root}/{POINTER}")
         return json.loads(text) if text else None
 
     def path(self, version: str, part: str) -> str:
@@ -37,4 +38,4 @@ class VersionedState:
         return self.spark.read.parquet(self.path(meta["version"], part))
 
     def commit(self, version: str, **extra) -> None:
-        fs.write_text(self.spark, f"{self.root}/{POINTER}", json.dumps({"version": version, **extra}))
+        fs.publish_pointer(self.spark, f"{self.root}/{POINTER}", json.dumps({"version": version, **extra}))
