@@ -55,15 +55,24 @@ class SourceLandedNothing(RuntimeError):
     """Raised when a source lands no rows (or no file) for a run date."""
 
 
-def record_schema(spark: SparkSession, df: DataFrame, path: str) -> list[tuple[str, str]]:
-    """Write the schema a job read, as JSON ``[[column, type], ...]``."""
+def record_schema(spark: SparkSession, df: DataFrame, folder: str) -> list[tuple[str, str]]:
+    """Record the schema a job read, as JSON ``[[column, type], ...]``.
+
+    Each record is a new numbered file in ``folder`` (nothing is replaced);
+    :func:`read_schema_record` returns the latest.
+    """
     cols = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
-    fs.write_text(spark, path, json.dumps(cols))
+    fs.publish_pointer(spark, folder, json.dumps(cols))
     return cols
 
 
+def read_schema_record(spark: SparkSession, folder: str) -> list[list[str]] | None:
+    text = fs.read_pointer(spark, folder)
+    return json.loads(text) if text is not None else None
+
+
 def schema_record_path(zone: str, dataset: str, run_date) -> str:
-    return f"{zone.rstrip('/')}/_schemas/{dataset}/run_date={as_date(run_date).isoformat()}.json"
+    return f"{zone.rstrip('/')}/_schemas/{dataset}/run_date={as_date(run_date).isoformat()}"
 
 
 # ---------------------------------------------------------------- landing

@@ -28,23 +28,6 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file, replacing any existing one, via a temporary
-    name and a rename so that readers see either the old or the new file."""
-    fs, jpath = _fs_and_path(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-    if not fs.rename(tmp, jpath):
-        raise OSError(f"could not publish {path}")
-
-
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, jpath = _fs_and_path(spark, path)
     if not fs.exists(jpath):

@@ -94,14 +94,14 @@ def test_atomic_publish_switches_all_tables_at_once(spark, small_root, tmp_dir):
 
 
 def test_stage_records_schema(spark, small_root, tmp_dir):
-    from salesmart.sources import fs
     from salesmart.sources.tables import read_table
 
     snaps = read_table(spark, small_root, "venda_snapshot")
     path = jobs.stage_snapshot_table(spark, snaps, f"{tmp_dir}/stage", "venda", "2020-01-09")
     assert spark.read.parquet(path).count() == snaps.where(F.col("run_date") == "2020-01-09").count()
-    text = fs.read_text(spark, jobs.schema_record_path(f"{tmp_dir}/stage", "venda", "2020-01-09"))
-    assert '"venda", "decimal(10,2)"' in text
+    jobs.stage_snapshot_table(spark, snaps, f"{tmp_dir}/stage", "venda", "2020-01-09")
+    record = jobs.read_schema_record(spark, jobs.schema_record_path(f"{tmp_dir}/stage", "venda", "2020-01-09"))
+    assert ["venda", "decimal(10,2)"] in record
 
 
 def test_sql_over_views_and_create_table_as(spark, small_root, tmp_dir):
