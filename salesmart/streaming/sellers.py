@@ -1,11 +1,18 @@
 """Stream landed seller JSON lines into a current seller table.
 
-Lines land as text files under ``<dataset>/run_date=YYYY-MM-DD/``. Each
-micro-batch is parsed with the declared record shape; bad lines go to a
-quarantine side output, and good ones are upserted by id: an id keeps the
-record of its latest run date (ids missing on a later day keep their earlier
-record). Both outputs are written per batch id, so a replayed batch rewrites
-the same folders and the upsert is applied exactly once.
+Lines land as text files under ``<dataset>/run_date=YYYY-MM-DD/`` and are
+parsed with the declared record shape. Two streaming queries share the
+source:
+
+* good lines feed a stateful aggregation, the latest ``(run_date, nome)`` per
+  id (kept in Spark's state store), in update mode; each micro-batch's changed
+  ids are upserted into the current seller table. Ids missing on a later day
+  keep their earlier record;
+* bad lines go to a quarantine table through the exactly-once file sink.
+
+The upsert writes a new version per micro-batch and skips a batch id it has
+already applied, so a replayed batch changes nothing. Both queries keep their
+progress in their checkpoints and resume after a restart.
 """
 
 from __future__ import annotations
@@ -30,25 +37,44 @@ class SellerUpsert:
         self.spark = spark
         self.state = VersionedState(spark, state_root)
 
-    def quarantine_path(self, batch_id: int) -> str:
-        return f"{self.state.root}/quarantine/batch={batch_id}"
+    @property
+    def quarantine_path(self) -> str:
+        return f"{self.state.root}/quarantine"
 
-    def foreach_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def foreach_batch(self, changed: DataFrame, batch_id: int) -> None:
+        """Upsert the ids whose latest record changed in this micro-batch."""
         meta = self.state.current()
         if meta is not None and int(meta["batch_id"]) >= batch_id:
             return
-        classified = classify_seller_lines(batch)
-        (classified.where(F.col("reason").isNotNull()).select("run_date", "line", "reason")
-         .write.mode("overwrite").parquet(self.quarantine_path(batch_id)))
-        good = classified.where(F.col("reason").isNull()).select("run_date", "id", "nome")
         previous = self.state.read("current")
-        merged = good if previous is None else good.unionByName(previous.select("run_date", "id", "nome"))
+        merged = changed.select("id", "nome", "run_date")
+        if previous is not None:
+            kept = previous.join(merged.select("id"), "id", "left_anti")
+            merged = kept.select("id", "nome", "run_date").unionByName(merged)
         version = f"batch-{batch_id}"
-        latest_record_per_id(merged).write.mode("overwrite").parquet(self.state.path(version, "current"))
+        merged.write.mode("overwrite").parquet(self.state.path(version, "current"))
         self.state.commit(version, batch_id=batch_id)
 
+    def run_available(self, lines: DataFrame, checkpoint_root: str) -> None:
+        """Process every landed line available now through both queries."""
+        classified = classify_seller_lines(lines)
+        good = classified.where(F.col("reason").isNull()).select("run_date", "id", "nome")
+        bad = classified.where(F.col("reason").isNotNull()).select("run_date", "line", "reason")
+        root = checkpoint_root.rstrip("/")
+        upserts = (latest_record_per_id(good).writeStream.outputMode("update")
+                   .foreachBatch(self.foreach_batch)
+                   .option("checkpointLocation", f"{root}/upsert")
+                   .trigger(availableNow=True).start())
+        quarantine = (bad.writeStream.format("parquet").option("path", self.quarantine_path)
+                      .option("checkpointLocation", f"{root}/quarantine")
+                      .trigger(availableNow=True).start())
+        for query in (upserts, quarantine):
+            query.awaitTermination()
+            if query.exception() is not None:
+                raise query.exception()
+
     def current(self) -> DataFrame:
         return self.state.read("current").select("id", "nome", "run_date")
 
     def quarantined(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.state.root}/quarantine")
+        return self.spark.read.parquet(self.quarantine_path)

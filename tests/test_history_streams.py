@@ -91,19 +91,31 @@ def test_seller_revenue_stream_counts_latest_day_once(spark, snapshots, tmp_path
 
 
 def test_seller_json_stream_upserts_and_quarantines(spark, tmp_path):
-    raw = str(tmp_path / "raw")
+    raw, state, ck = str(tmp_path / "raw"), str(tmp_path / "state"), str(tmp_path / "ck")
     # Made-up landed seller lines for the test.
     days = {
         d(2020, 1, 9): ['{"id": 1, "nome": "Ana"}', '{"id": 2, "nome": "Bia"}', '{"id": "3"}', ''],
         d(2020, 1, 10): ['{"id": 1, "nome": "Ana Maria"}', '{"id": 4, "nome": null}', '{"id": 5'],
     }
-    for day, lines in days.items():
-        (spark.createDataFrame([(x,) for x in lines], "line string")
+
+    def land(day):
+        (spark.createDataFrame([(x,) for x in days[day]], "line string")
          .write.mode("overwrite").text(f"{raw}/usuario_json/run_date={day.isoformat()}"))
-    consumer = seller_stream.SellerUpsert(spark, str(tmp_path / "state"))
-    snap_stream.run_available(seller_stream.read_line_stream(spark, f"{raw}/usuario_json"), consumer,
-                              str(tmp_path / "ck"))
-    got = {r.id: (r.nome, r.run_date) for r in consumer.current().collect()}
+
+    def run():
+        consumer = seller_stream.SellerUpsert(spark, state)
+        consumer.run_available(seller_stream.read_line_stream(spark, f"{raw}/usuario_json"), ck)
+        return consumer
+
+    land(d(2020, 1, 9))
+    first = run()
+    assert {r.id: r.nome for r in first.current().collect()} == {1: "Ana", 2: "Bia"}
+    land(d(2020, 1, 10))
+    second = run()
+    got = {r.id: (r.nome, r.run_date) for r in second.current().collect()}
     assert got == {1: ("Ana Maria", d(2020, 1, 10)), 2: ("Bia", d(2020, 1, 9)), 4: (None, d(2020, 1, 10))}
-    reasons = sorted(r.reason for r in consumer.quarantined().collect())
-    assert reasons == ["bad_id", "not_object", "not_object"]
+    assert sorted(r.reason for r in second.quarantined().collect()) == ["bad_id", "not_object", "not_object"]
+    # A restart with nothing new changes nothing.
+    third = run()
+    assert {r.id: (r.nome, r.run_date) for r in third.current().collect()} == got
+    assert third.quarantined().count() == 3
