@@ -92,6 +92,12 @@ def vendas_enriquecidas(spark: SparkSession, root: str) -> DataFrame:
 
 # Reference SQL (DuckDB).
 
+DESCRIBE_SCHEMA_SQL = """
+SELECT table_name, column_name, CAST(ordinal_position AS INTEGER) AS position,
+       CASE WHEN data_type = 'VARCHAR' THEN 'string' ELSE lower(data_type) END AS data_type
+FROM information_schema.columns WHERE table_name IN ('venda', 'usuario', 'categoria')
+"""
+
 CHECK_SALES_PRIMARY_KEY_SQL = """
 SELECT id_venda, COUNT(*) AS n FROM venda GROUP BY id_venda HAVING COUNT(*) > 1 OR id_venda IS NULL
 """

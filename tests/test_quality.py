@@ -11,7 +11,8 @@ from tests.oracle import assert_matches_sql, assert_same_rows, duckdb_rows
 
 NAMES = ["check_sales_primary_key", "check_mart_primary_keys", "check_summary_not_null",
          "check_type_bounds", "validate_marts", "duplicate_sales", "dedup_sales", "orphan_sales",
-         "sellers_without_sales", "reconcile_revenue", "vendas_enriquecidas", "profile_sales"]
+         "sellers_without_sales", "reconcile_revenue", "vendas_enriquecidas", "profile_sales",
+         "describe_schema"]
 
 
 @pytest.mark.parametrize("name", NAMES)
