@@ -7,4 +7,13 @@ Every operator is a function over Spark DataFrames; nothing collects table data
 to the driver.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run inside tasks (HTTP fetches, file copies, partition
+# counts) are shipped to executors by value, so executors need not have this
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"

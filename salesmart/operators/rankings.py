@@ -37,14 +37,17 @@ def ordered_running_totals(
 
     ``order`` must be a total order within a group (no ties), e.g. by ending
     with a unique key. ``sums`` maps an output column to the column it sums.
+    ``slices`` fixes the number of range slices; by default adaptive
+    execution chooses it from the data size.
     The range-partitioned rows are checkpointed so that slice ids are stable
     when tasks are retried.
     """
     group = group or []
-    spark = df.sparkSession
-    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *[F.col(g) for g in group], *order)
-              .withColumn(SLICE, F.spark_partition_id()))
+    keys = [*[F.col(g) for g in group], *order]
+    # Without an explicit count, adaptive execution sizes the slices; it only
+    # merges adjacent ranges, so slice ids stay in order.
+    ranged = df.repartitionByRange(slices, *keys) if slices else df.repartitionByRange(*keys)
+    ranged = ranged.withColumn(SLICE, F.spark_partition_id())
     ranged = checkpoint(ranged)
 
     local_w = (Window.partitionBy(SLICE, *group).orderBy(*order)

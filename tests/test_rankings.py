@@ -37,3 +37,19 @@ def test_grouped_running_totals_match_window(spark):
                          F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("run"))
     assert sorted((r.g or -1, r.k, r[POSITION], r.run) for r in got.collect()) == \
         sorted((r.g or -1, r.k, r.pos, r.run) for r in expected.collect())
+
+
+def test_default_slices_with_many_shuffle_partitions(spark):
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        df = spark.createDataFrame([(i, (i * 7919) % 101) for i in range(500)], "k long, v long")
+        order = [F.desc("v"), F.asc("k")]
+        got = ordered_running_totals(df, order, {"run": "v"})
+        w = Window.orderBy(*order)
+        expected = df.select("k", F.row_number().over(w).alias("pos"),
+                             F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("run"))
+        assert sorted((r.k, r[POSITION], r.run) for r in got.collect()) == \
+            sorted((r.k, r.pos, r.run) for r in expected.collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
