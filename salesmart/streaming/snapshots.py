@@ -78,7 +78,12 @@ class SnapshotUpsert(_DailyConsumer):
         last = self.applied_through()
         if last is not None and day <= last:
             return False
-        counts = rows.groupBy(*SALE_COLUMNS).agg(F.count(F.lit(1)).alias("cnt"))
+        version = day.isoformat()
+        # The day's distinct rows with their copy counts are written once and
+        # read back, so the comparison below does not recompute them.
+        (rows.groupBy(*SALE_COLUMNS).agg(F.count(F.lit(1)).alias("cnt"))
+         .write.mode("overwrite").parquet(self.state.path(version, "rows")))
+        counts = self.spark.read.parquet(self.state.path(version, "rows"))
         prev_rows = self.state.read("rows")
         prev_ids = self.state.read("ids")
         if prev_rows is None:
@@ -104,8 +109,6 @@ class SnapshotUpsert(_DailyConsumer):
                 F.coalesce(F.col("first_seen"), F.lit(day)).alias("first_seen"),
                 F.when(F.col("first_seen").isNull() | (F.col("changed") == 1), F.lit(day))
                 .otherwise(F.col("last_changed")).alias("last_changed"))
-        version = day.isoformat()
-        counts.write.mode("overwrite").parquet(self.state.path(version, "rows"))
         ids.write.mode("overwrite").parquet(self.state.path(version, "ids"))
         self.state.commit(version, run_date=day.isoformat())
         return True
