@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.joins import small_side
 from salesmart.schemas import SALE_COLUMNS, TOTAL
 
 
@@ -31,8 +32,9 @@ def dedup_sales(sales: DataFrame) -> DataFrame:
     No version is chosen: conflicting versions all stay.
     """
     versions = sales.select(*SALE_COLUMNS).distinct()
-    conflicted = (versions.groupBy(F.col("id_venda").alias("_id")).agg(F.count(F.lit(1)).alias("v"))
-                  .where(F.col("v") > 1).select("_id", F.lit(True).alias("conflicting")))
+    conflicted = small_side(
+        versions.groupBy(F.col("id_venda").alias("_id")).agg(F.count(F.lit(1)).alias("v"))
+        .where(F.col("v") > 1).select("_id", F.lit(True).alias("conflicting")))
     joined = versions.join(conflicted, F.col("id_venda").eqNullSafe(F.col("_id")), "left")
     return joined.select(*SALE_COLUMNS,
                          F.coalesce(F.col("conflicting"), F.lit(False)).alias("conflicting"))
@@ -67,8 +69,8 @@ def _unknown_keys(sales: DataFrame, key: str, dimension: DataFrame, flag: str) -
 
 def orphan_sales(sales: DataFrame, sellers: DataFrame, categories: DataFrame) -> DataFrame:
     """Sale rows whose seller or category is NULL or unknown, with both issues."""
-    bad_sellers = _unknown_keys(sales, "id_funcionario", sellers, "_seller_unknown")
-    bad_categories = _unknown_keys(sales, "id_categoria", categories, "_category_unknown")
+    bad_sellers = small_side(_unknown_keys(sales, "id_funcionario", sellers, "_seller_unknown"))
+    bad_categories = small_side(_unknown_keys(sales, "id_categoria", categories, "_category_unknown"))
     flagged = (sales.select("id_venda", "id_funcionario", "id_categoria")
                .join(bad_sellers, "id_funcionario", "left")
                .join(bad_categories, "id_categoria", "left"))
@@ -115,11 +117,13 @@ def vendas_enriquecidas(sales: DataFrame, sellers: DataFrame, categories: DataFr
     """Each sale row with calendar parts and its seller and category names.
 
     Each dimension is first reduced to one name per id (the least, in code
-    point order), so the join never multiplies sale rows.
+    point order), so the join never multiplies sale rows; a reduced
+    dimension within the broadcast limit is joined without shuffling sales.
     """
-    seller_names = sellers.groupBy(F.col("id").alias("id_funcionario")).agg(F.min("nome").alias("nome"))
-    category_names = categories.groupBy(F.col("id").alias("id_categoria")).agg(
-        F.min("nome_categoria").alias("nome_categoria"))
+    seller_names = small_side(
+        sellers.groupBy(F.col("id").alias("id_funcionario")).agg(F.min("nome").alias("nome")))
+    category_names = small_side(categories.groupBy(F.col("id").alias("id_categoria")).agg(
+        F.min("nome_categoria").alias("nome_categoria")))
     d = F.col("data_venda")
     return (sales.join(seller_names, "id_funcionario", "left")
             .join(category_names, "id_categoria", "left")

@@ -1,0 +1,27 @@
+"""Joins against a side whose size is only known at run time.
+
+Static size estimates of an aggregated side (unknown keys, one row per
+category, conflicting ids) come from the scans below it and are far too
+large, so the planner would shuffle the big side on its (possibly skewed) key
+before adaptive execution could react. :func:`small_side` checks the size
+first: the side is materialised once (a reliable checkpoint) and counted; it
+is broadcast when it has at most ``max_rows`` rows and otherwise joined with
+a shuffle, where adaptive execution splits skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from salesmart.session import checkpoint
+
+DEFAULT_MAX_ROWS = 1_000_000
+
+
+def small_side(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """``df`` materialised, with a broadcast hint when its row count is at
+    most ``max_rows``."""
+    materialised = checkpoint(df)
+    n = materialised.count()
+    return F.broadcast(materialised) if n <= max_rows else materialised

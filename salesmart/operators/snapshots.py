@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import date_key
+from salesmart.operators.joins import small_side
 from salesmart.schemas import SALE_COLUMNS, TOTAL
 from salesmart.sources.lake import MissingSnapshotError, as_date
 
@@ -96,8 +97,8 @@ def snapshot_gaps(snapshots: DataFrame) -> DataFrame:
 def late_sales_report(snapshots: DataFrame, lag_days: int = 7) -> DataFrame:
     """Sales that first appear on a run date although dated more than
     ``lag_days`` before the previous run date."""
-    days = run_dates(snapshots).where(F.col("previous_run_date").isNotNull()).select(
-        RUN_DATE, "previous_run_date")
+    days = small_side(run_dates(snapshots).where(F.col("previous_run_date").isNotNull()).select(
+        RUN_DATE, "previous_run_date"))
     rows = snapshots.select(RUN_DATE, *SALE_COLUMNS).distinct().join(days, RUN_DATE)
     seen = snapshots.select(F.col(RUN_DATE).alias("previous_run_date"), "id_venda").distinct()
     new = rows.join(seen, ["previous_run_date", "id_venda"], "left_anti")
@@ -115,7 +116,7 @@ def version_history(snapshots: DataFrame) -> DataFrame:
     when the stretch reaches the latest run date. Each version's group holds
     at most one row per run date.
     """
-    days = run_dates(snapshots).select(RUN_DATE, "day_index", "next_run_date")
+    days = small_side(run_dates(snapshots).select(RUN_DATE, "day_index", "next_run_date"))
     present = snapshots.select(RUN_DATE, *SALE_COLUMNS).distinct().join(days, RUN_DATE)
     w = Window.partitionBy(*SALE_COLUMNS).orderBy("day_index")
     islands = present.withColumn("island", F.col("day_index") - F.row_number().over(w))
