@@ -9,12 +9,15 @@ from salesmart.sources.tables import read_table
 
 
 def approx_distinct_sellers_per_category(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct sellers per category id and year."""
     return approx.approx_distinct_sellers_per_category(read_table(spark, root, "venda"))
 
 
 def approx_amount_quantiles_per_category(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile amount per category."""
     return approx.approx_amount_quantiles_per_category(read_table(spark, root, "venda"))
 
 
 def approx_top_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """Sellers in at least 1% of sale rows, with estimated counts."""
     return approx.approx_top_sellers(read_table(spark, root, "venda"))

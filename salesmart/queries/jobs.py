@@ -46,6 +46,8 @@ def _database(prefix: str) -> str:
 
 
 def build_star_schema_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Create the four star tables in a new catalog database, fill them, and
+    report their row counts."""
     db = _database("star")
     return schema_tables.build_star_schema_tables(
         spark, read_table(spark, root, "venda"), read_table(spark, root, "usuario"),
@@ -53,6 +55,8 @@ def build_star_schema_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_snowflake_schema_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Create the nine snowflake tables in a new catalog database, fill them,
+    and report their row counts."""
     db = _database("snowflake")
     return schema_tables.build_snowflake_schema_tables(
         spark, read_table(spark, root, "venda"), read_table(spark, root, "usuario"),

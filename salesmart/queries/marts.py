@@ -22,65 +22,79 @@ def fato_venda(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_usuario(spark: SparkSession, root: str) -> DataFrame:
+    """Build and write the seller dimension; return it read back."""
     return _write_mart(spark, "dim_usuario", model.dim_usuario(read_table(spark, root, "usuario")))
 
 
 def dim_categoria(spark: SparkSession, root: str) -> DataFrame:
+    """Build and write the category dimension; return it read back."""
     return _write_mart(spark, "dim_categoria",
                        model.dim_categoria(read_table(spark, root, "categoria")))
 
 
 def dim_data(spark: SparkSession, root: str) -> DataFrame:
+    """Build and write the date dimension; return it read back."""
     return _write_mart(spark, "dim_data", model.dim_data(read_table(spark, root, "venda")))
 
 
 def total_vendas_por_usuario(spark: SparkSession, root: str) -> DataFrame:
+    """Build and write revenue per seller; return it read back."""
     df = summaries.total_vendas_por_usuario(read_table(spark, root, "usuario"),
                                             read_table(spark, root, "venda"))
     return _write_mart(spark, "total_vendas_por_usuario", df)
 
 
 def quantidade_vendas_por_categoria(spark: SparkSession, root: str) -> DataFrame:
+    """Build and write the sale count per category; return it read back."""
     df = summaries.quantidade_vendas_por_categoria(read_table(spark, root, "categoria"),
                                                    read_table(spark, root, "venda"))
     return _write_mart(spark, "quantidade_vendas_por_categoria", df)
 
 
 def media_vendas_por_categoria(spark: SparkSession, root: str) -> DataFrame:
+    """Build and write the mean amount per category; return it read back."""
     df = summaries.media_vendas_por_categoria(read_table(spark, root, "categoria"),
                                               read_table(spark, root, "venda"))
     return _write_mart(spark, "media_vendas_por_categoria", df)
 
 
 def star_fato_vendas(spark: SparkSession, root: str) -> DataFrame:
+    """The documented fact, seller under id_funcionario."""
     return model.star_fato_vendas(read_table(spark, root, "venda"))
 
 
 def star_dim_funcionario(spark: SparkSession, root: str) -> DataFrame:
+    """The documented seller dimension."""
     return model.star_dim_funcionario(read_table(spark, root, "usuario"))
 
 
 def snow_dim_funcionario(spark: SparkSession, root: str) -> DataFrame:
+    """Snowflake sellers, all in department 1."""
     return model.snow_dim_funcionario(read_table(spark, root, "usuario"))
 
 
 def snow_dim_categoria(spark: SparkSession, root: str) -> DataFrame:
+    """Snowflake categories, all in category group 1."""
     return model.snow_dim_categoria(read_table(spark, root, "categoria"))
 
 
 def snow_dim_ano(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct sale years."""
     return model.snow_dim_ano(read_table(spark, root, "venda"))
 
 
 def snow_dim_mes(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct sale months with their English names."""
     return model.snow_dim_mes(read_table(spark, root, "venda"))
 
 
 def snow_dim_trimestre(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct sale quarters with 'Q' labels."""
     return model.snow_dim_trimestre(read_table(spark, root, "venda"))
 
 
 def snow_dim_data(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct sale dates with keys into month, year and quarter."""
     return model.snow_dim_data(read_table(spark, root, "venda"))
 
 

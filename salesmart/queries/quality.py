@@ -25,66 +25,81 @@ def mart_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def check_sales_primary_key(spark: SparkSession, root: str) -> DataFrame:
+    """Sale ids that are NULL or stored more than once."""
     return quality.check_primary_key(read_table(spark, root, "venda"), ["id_venda"])
 
 
 def check_mart_primary_keys(spark: SparkSession, root: str) -> DataFrame:
+    """NULL or repeated key values of the seven mart tables."""
     return quality.check_mart_primary_keys(mart_frames(spark, root))
 
 
 def check_summary_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts of the summaries' NOT NULL columns."""
     return quality.check_summary_not_null(mart_frames(spark, root))
 
 
 def check_type_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Values too large or too long for the serving schema's types."""
     return quality.check_mart_type_bounds(mart_frames(spark, root))
 
 
 def validate_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Every declared constraint of the marts with its violation count."""
     return quality.validate_marts(mart_frames(spark, root), strict=False)
 
 
 def describe_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Column names, positions and Spark types of the staged inputs."""
     tables = {name: read_table(spark, root, name) for name in ("venda", "usuario", "categoria")}
     return quality.describe_schema(spark, tables)
 
 
 def profile_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Per sales column: rows, NULLs, distinct values, minimum and maximum."""
     return quality.profile_columns(read_table(spark, root, "venda"))
 
 
 def duplicate_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated sale ids classified as exact repeats or conflicts."""
     return integrity.duplicate_sales(read_table(spark, root, "venda"))
 
 
 def dedup_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct sale rows, flagging ids with conflicting versions."""
     return integrity.dedup_sales(read_table(spark, root, "venda"))
 
 
 def dedup_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """One row per seller id with one stored name and the name count."""
     return integrity.dedup_sellers(read_table(spark, root, "usuario"))
 
 
 def dedup_categories(spark: SparkSession, root: str) -> DataFrame:
+    """One row per category id with one name and the name count."""
     return integrity.dedup_categories(read_table(spark, root, "categoria"))
 
 
 def orphan_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales whose seller or category is NULL or unknown."""
     return integrity.orphan_sales(read_table(spark, root, "venda"), read_table(spark, root, "usuario"),
                                   read_table(spark, root, "categoria"))
 
 
 def sellers_without_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Seller ids that no sale names."""
     return integrity.sellers_without_sales(read_table(spark, root, "usuario"),
                                            read_table(spark, root, "venda"))
 
 
 def reconcile_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Fact revenue against the seller summary, with what is unmatched or repeated."""
     return integrity.reconcile_revenue(read_table(spark, root, "venda"),
                                        read_table(spark, root, "usuario"))
 
 
 def vendas_enriquecidas(spark: SparkSession, root: str) -> DataFrame:
+    """Each sale with calendar parts and seller and category names."""
     return integrity.vendas_enriquecidas(read_table(spark, root, "venda"),
                                          read_table(spark, root, "usuario"),
                                          read_table(spark, root, "categoria"))

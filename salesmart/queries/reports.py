@@ -23,78 +23,97 @@ def _sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def total_vendas_por_ano(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per year of the sale date; NULL dates form their own row."""
     return reports.total_vendas_por_ano(_sales(spark, root))
 
 
 def vendas_por_mes_2018(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per month of 2018, ascending by month."""
     return reports.vendas_por_mes(_sales(spark, root), REPORT_YEAR)
 
 
 def vendas_por_trimestre(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per year and quarter ('Q1'..'Q4'), sorted, NULLs last."""
     return reports.vendas_por_trimestre(_sales(spark, root))
 
 
 def top_5_maiores_vendas(spark: SparkSession, root: str) -> DataFrame:
+    """The five largest sales, NULL amounts last, ties by sale id."""
     return reports.top_maiores_vendas(_sales(spark, root), TOP_SALES)
 
 
 def vendas_do_ano(spark: SparkSession, root: str) -> DataFrame:
+    """The sales dated in 2018, all columns unchanged."""
     return reports.vendas_do_ano(_sales(spark, root), REPORT_YEAR)
 
 
 def vendas_por_categoria_e_ano(spark: SparkSession, root: str) -> DataFrame:
+    """Sale count and revenue per category id and year."""
     return reports.vendas_por_categoria_e_ano(_sales(spark, root))
 
 
 def vendas_por_usuario_e_mes(spark: SparkSession, root: str) -> DataFrame:
+    """Sale count and revenue per seller id and calendar month."""
     return reports.vendas_por_usuario_e_mes(_sales(spark, root))
 
 
 def vendas_rollup_calendario(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue at month, quarter, year and grand-total level in one result."""
     return reports.vendas_rollup_calendario(_sales(spark, root))
 
 
 def participacao_categoria(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per category id and its share of all revenue."""
     return reports.participacao_categoria(_sales(spark, root))
 
 
 def receita_acumulada_por_usuario(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue per seller with its running total."""
     return reports.receita_acumulada_por_usuario(_sales(spark, root))
 
 
 def crescimento_mensal_categoria(spark: SparkSession, root: str) -> DataFrame:
+    """Month-over-month revenue growth per category id."""
     return reports.crescimento_mensal_categoria(_sales(spark, root))
 
 
 def atividade_vendedor(spark: SparkSession, root: str) -> DataFrame:
+    """Per seller: sale count, first and last date, active days, amount statistics."""
     return reports.atividade_vendedor(_sales(spark, root))
 
 
 def receita_diaria_calendario(spark: SparkSession, root: str) -> DataFrame:
+    """Daily revenue over a dense 2016-2019 calendar, zero on empty days."""
     return reports.receita_diaria_calendario(_sales(spark, root), CALENDAR_START, CALENDAR_END)
 
 
 def vendas_por_dia_da_semana(spark: SparkSession, root: str) -> DataFrame:
+    """Sale count, revenue and mean amount per ISO day of week."""
     return reports.vendas_por_dia_da_semana(_sales(spark, root))
 
 
 def vendas_atipicas(spark: SparkSession, root: str) -> DataFrame:
+    """Sales more than three standard deviations from their category's mean."""
     return reports.vendas_atipicas(_sales(spark, root))
 
 
 def top_vendedores(spark: SparkSession, root: str) -> DataFrame:
+    """The ten sellers with the highest revenue."""
     return rankings.top_vendedores(_sales(spark, root), TOP_SELLERS)
 
 
 def top_vendas_por_categoria(spark: SparkSession, root: str) -> DataFrame:
+    """The three largest sales of each category id."""
     return rankings.top_vendas_por_categoria(_sales(spark, root), TOP_PER_CATEGORY)
 
 
 def ranking_vendedor_por_categoria(spark: SparkSession, root: str) -> DataFrame:
+    """Sellers ranked by revenue inside each category; ties share a rank."""
     return rankings.ranking_vendedor_por_categoria(_sales(spark, root))
 
 
 def pareto_vendedores(spark: SparkSession, root: str) -> DataFrame:
+    """The smallest set of top sellers making at least 80% of revenue."""
     return rankings.pareto_vendedores(_sales(spark, root), PARETO_SHARE)
 
 

@@ -25,10 +25,12 @@ def _snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per raw snapshot day: rows, distinct sales, repeats, revenue, NULL amounts."""
     return ops.snapshot_profile(_snapshots(spark, root))
 
 
 def sales_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Sales added, removed or changed between 2020-01-07 and 2020-01-09."""
     return ops.sales_snapshot_diff(_snapshots(spark, root), DIFF_FROM, DIFF_TO)
 
 
@@ -38,6 +40,7 @@ def snapshot_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_sales_report(spark: SparkSession, root: str) -> DataFrame:
+    """Sales first seen in a snapshot more than 7 days after their sale date."""
     return ops.late_sales_report(_snapshots(spark, root), LATE_LAG_DAYS)
 
 
