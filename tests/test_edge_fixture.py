@@ -15,6 +15,7 @@ from salesmart.schemas import CATEGORIA, USUARIO, VENDA
 @pytest.fixture(scope="module")
 def edge(spark):
     d = dt.date
+    # Made-up sales, sellers and categories for the test.
     sales = spark.createDataFrame([
         (1, 1, 10, d(2018, 1, 31), D("100.00")),
         (2, 1, 10, d(2018, 1, 31), D("50.50")),

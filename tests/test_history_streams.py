@@ -81,6 +81,7 @@ def test_snapshot_upsert_stream_with_restart(spark, snapshots, tmp_path):
 def test_seller_revenue_stream_counts_latest_day_once(spark, snapshots, tmp_path):
     raw = str(tmp_path / "raw")
     _land(snapshots, raw, DAYS)
+    # Made-up sellers for the test.
     sellers = spark.createDataFrame([(10, "A"), (12, "B"), (14, "C"), (14, "C"), (99, "Z")],
                                     "id long, nome string")
     consumer = snap_stream.SellerRevenueStream(spark, str(tmp_path / "state"), f"{raw}/venda", sellers)

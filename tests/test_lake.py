@@ -19,6 +19,7 @@ from salesmart.sources.lake import (
 
 def test_snapshot_days_are_replaced_one_at_a_time(spark, tmp_dir):
     zone = f"{tmp_dir}/raw"
+    # Made-up seller rows for the test.
     day1 = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "id long, nome string")
     day2 = spark.createDataFrame([(3, "c")], "id long, nome string")
     snapshot_write(day1, zone, "usuario", "2020-01-06")
@@ -36,6 +37,7 @@ def test_snapshot_days_are_replaced_one_at_a_time(spark, tmp_dir):
 
 
 def test_json_lines_keep_text_and_skip_empty(spark, tmp_dir):
+    # Made-up seller names for the test.
     records = spark.createDataFrame([(1, "  Zoë Ñandú \n"), (2, "名前")], "id long, nome string")
     assert write_json_lines(records, f"{tmp_dir}/j1")
     back = spark.read.schema("id long, nome string").json(f"{tmp_dir}/j1")
@@ -123,6 +125,7 @@ def test_read_json_array_file(spark, tmp_dir):
     import os
 
     os.makedirs(day)
+    # A made-up landed seller file for the test.
     with open(f"{day}/users.json", "w", encoding="utf-8") as fh:
         fh.write('[{"id": 1, "nome": "Ana"}, {"id": 2, "nome": "João"}]')
     rows = read_json(spark, day, schema="id long, nome string", multi_line=True).collect()

@@ -19,6 +19,7 @@ amounts = st.one_of(st.none(), st.decimals(min_value=-1000, max_value=99999, pla
                                            allow_nan=False, allow_infinity=False))
 dates = st.one_of(st.none(), st.dates(min_value=dt.date(2016, 1, 1), max_value=dt.date(2019, 12, 31)))
 sale = st.tuples(st.integers(min_value=1, max_value=30), ids, ids, dates, amounts)
+# Made-up seller and category names for the test.
 seller = st.tuples(st.integers(min_value=1, max_value=5), st.sampled_from(["Ana", "ana", "Bia", " Bia"]))
 category = st.tuples(st.integers(min_value=1, max_value=5),
                      st.one_of(st.none(), st.sampled_from(["Books", "Games"])))
