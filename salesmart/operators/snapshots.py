@@ -134,28 +134,32 @@ def merge_into_history(history: DataFrame | None, day_rows: DataFrame, run_date)
 
     Open versions (``valid_to`` NULL) present on the day stay open; absent ones
     close at this run date; versions without an open row start here. Closed
-    rows are kept unchanged. Merging must follow run-date order.
+    rows are kept unchanged. Merging must follow run-date order. The open
+    versions and the day's versions meet in a single full outer join on all
+    five columns (NULL equal to NULL).
     """
     day = as_date(run_date)
     current = day_rows.select(*SALE_COLUMNS).distinct()
     if history is None:
         return current.select(*SALE_COLUMNS, F.lit(day).alias("valid_from"),
                               F.lit(None).cast("date").alias("valid_to"))
-    closed = history.where(F.col("valid_to").isNotNull())
-    open_rows = history.where(F.col("valid_to").isNull())
-    keys = [open_rows[c].eqNullSafe(current[c]) for c in SALE_COLUMNS]
-    cond = keys[0]
-    for k in keys[1:]:
-        cond = cond & k
-    still = open_rows.join(current, cond, "left_semi")
-    ended = (open_rows.join(current, cond, "left_anti")
-             .select(*SALE_COLUMNS, "valid_from", F.lit(day).alias("valid_to")))
-    started = (current.join(open_rows, cond, "left_anti")
-               .select(*SALE_COLUMNS, F.lit(day).alias("valid_from"),
-                       F.lit(None).cast("date").alias("valid_to")))
-    return (closed.select(*HISTORY_COLUMNS)
-            .unionByName(still.select(*HISTORY_COLUMNS))
-            .unionByName(ended).unionByName(started))
+    closed = history.where(F.col("valid_to").isNotNull()).select(*HISTORY_COLUMNS)
+    open_rows = history.where(F.col("valid_to").isNull()).select(
+        *[F.col(c).alias(f"_o_{c}") for c in SALE_COLUMNS], F.col("valid_from").alias("_o_from"),
+        F.lit(True).alias("_was_open"))
+    today = current.withColumn("_is_today", F.lit(True))
+    cond = None
+    for c in SALE_COLUMNS:
+        term = today[c].eqNullSafe(open_rows[f"_o_{c}"])
+        cond = term if cond is None else cond & term
+    met = today.join(open_rows, cond, "full_outer")
+    was_open = F.coalesce(F.col("_was_open"), F.lit(False))
+    is_today = F.coalesce(F.col("_is_today"), F.lit(False))
+    merged = met.select(
+        *[F.when(was_open, F.col(f"_o_{c}")).otherwise(F.col(c)).alias(c) for c in SALE_COLUMNS],
+        F.when(was_open, F.col("_o_from")).otherwise(F.lit(day)).alias("valid_from"),
+        F.when(was_open & ~is_today, F.lit(day)).otherwise(F.lit(None).cast("date")).alias("valid_to"))
+    return closed.unionByName(merged)
 
 
 def fact_by_run_date(snapshots: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """Incremental version history of a sales table kept as daily full snapshots.
 
-The history is stored in two parts so that merging a day costs the size of
-that day's snapshot, not of the whole history:
+Merging run date D writes one folder, ``days/as_of=D/``, split by state so
+that a merge costs the size of that day's snapshot, not of the whole history:
 
-* ``closed/valid_to=D/`` holds the versions that ended at run date D; closed
-  rows never change again, so each merge only writes its own partition;
-* ``open/as_of=D/`` holds the versions still present after merging D.
+* ``state=closed`` holds the versions that ended at D (valid to D); closed
+  rows never change again;
+* ``state=open`` holds the versions still present after merging D.
 
+The history is every closed folder plus the open folder of the last merge.
 A small state file (one per merge, the highest current) names the last
 merged run date. Merging a run date that is
 not after it does nothing, so rerunning a day leaves the history unchanged; a
@@ -41,14 +42,17 @@ def merge_day(spark: SparkSession, root: str, day_rows: DataFrame, run_date) ->
     last = _state(spark, root)
     if last is not None and day <= last:
         return False
-    previous = (spark.read.parquet(f"{root}/open/as_of={last.isoformat()}")
-                .withColumn("valid_to", F.lit(None).cast("date"))
-                if last is not None else None)
+    previous = None
+    if last is not None:
+        previous = (spark.read.parquet(f"{root}/days/as_of={last.isoformat()}/state=open")
+                    .withColumn("valid_to", F.lit(None).cast("date")))
     merged = merge_into_history(previous, day_rows, day)
-    ended = merged.where(F.col("valid_to") == F.lit(day)).select(*SALE_COLUMNS, "valid_from")
-    still_open = merged.where(F.col("valid_to").isNull()).select(*SALE_COLUMNS, "valid_from")
-    ended.write.mode("overwrite").parquet(f"{root}/closed/valid_to={day.isoformat()}")
-    still_open.write.mode("overwrite").parquet(f"{root}/open/as_of={day.isoformat()}")
+    # Closed rows of earlier merges are not rewritten: only this day's
+    # outcome (ended or open) is written, in one pass over one join.
+    changed = merged.where(F.col("valid_to").isNull() | (F.col("valid_to") == F.lit(day)))
+    (changed.select(*SALE_COLUMNS, "valid_from",
+                    F.when(F.col("valid_to").isNull(), "open").otherwise("closed").alias("state"))
+     .write.mode("overwrite").partitionBy("state").parquet(f"{root}/days/as_of={day.isoformat()}"))
     fs.publish_pointer(spark, f"{root}/{STATE_FILE}", json.dumps({"last": day.isoformat()}))
     return True
 
@@ -73,10 +77,9 @@ def read_history(spark: SparkSession, root: str) -> DataFrame:
     last = _state(spark, root)
     if last is None:
         raise FileNotFoundError(f"no history under {root}")
-    open_rows = (spark.read.parquet(f"{root}/open/as_of={last.isoformat()}")
-                 .withColumn("valid_to", F.lit(None).cast("date")))
-    if fs.exists(spark, f"{root}/closed"):
-        closed = spark.read.parquet(f"{root}/closed").select(
-            *SALE_COLUMNS, "valid_from", F.col("valid_to").cast("date"))
-        open_rows = closed.unionByName(open_rows)
-    return open_rows.select(*SALE_COLUMNS, "valid_from", "valid_to")
+    days = spark.read.parquet(f"{root}/days").where(F.col("as_of") <= F.lit(last))
+    closed = days.where(F.col("state") == "closed").select(
+        *SALE_COLUMNS, "valid_from", F.col("as_of").cast("date").alias("valid_to"))
+    open_rows = days.where((F.col("state") == "open") & (F.col("as_of") == F.lit(last))).select(
+        *SALE_COLUMNS, "valid_from", F.lit(None).cast("date").alias("valid_to"))
+    return closed.unionByName(open_rows)
