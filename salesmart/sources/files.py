@@ -1,9 +1,10 @@
 """Byte-for-byte file ingestion on executors.
 
 A manifest of source URIs is copied into a destination folder, one task per
-file, each to a deterministic name, via a temporary name and a rename so that
-a rerun task never leaves a partial file. Empty or failed downloads write
-nothing and are reported in the returned manifest.
+file, each to a deterministic name. Bytes are streamed in chunks (a file
+never has to fit in memory) to a temporary name and renamed, so that a rerun
+task never leaves a partial file. Empty or failed downloads store nothing and
+are reported in the returned manifest.
 """
 
 from __future__ import annotations
@@ -28,22 +29,24 @@ def _arrow_uri(uri: str) -> str:
     return uri
 
 
-def _download(uri: str) -> bytes:
+CHUNK = 8 * 1024 * 1024
+
+
+def _open_source(uri: str):
+    """A readable binary stream for a source URI (file, HTTP(S) or any
+    filesystem Arrow knows)."""
     parsed = urllib.parse.urlparse(uri)
     if parsed.scheme in ("", "file"):
-        with open(urllib.request.url2pathname(parsed.path), "rb") as fh:
-            return fh.read()
+        return open(urllib.request.url2pathname(parsed.path), "rb")
     if parsed.scheme in ("http", "https", "ftp"):
-        with urllib.request.urlopen(uri, timeout=60) as resp:
-            return resp.read()
+        return urllib.request.urlopen(uri, timeout=60)
     from pyarrow import fs as pafs
 
     filesystem, path = pafs.FileSystem.from_uri(_arrow_uri(uri))
-    with filesystem.open_input_stream(path) as fh:
-        return fh.read()
+    return filesystem.open_input_stream(path)
 
 
-def _store(dest_dir: str, name: str, data: bytes) -> str:
+def _target(dest_dir: str, name: str):
     from pyarrow import fs as pafs
 
     target_uri = f"{dest_dir.rstrip('/')}/{name}"
@@ -52,13 +55,35 @@ def _store(dest_dir: str, name: str, data: bytes) -> str:
     else:
         filesystem = pafs.LocalFileSystem()
         target = urllib.parse.urlparse(target_uri).path if dest_dir.startswith("file:") else target_uri
+    return filesystem, target, target_uri
+
+
+def _copy(uri: str, dest_dir: str, name: str) -> tuple[str | None, int]:
+    """Stream one source into ``dest_dir/name`` in chunks, via a temporary
+    name and a rename. Returns ``(stored URI or None when empty, length)``."""
+    filesystem, target, target_uri = _target(dest_dir, name)
     parent = target.rsplit("/", 1)[0]
     filesystem.create_dir(parent, recursive=True)
     tmp = f"{parent}/.{name}.{uuid.uuid4().hex}.tmp"
-    with filesystem.open_output_stream(tmp) as out:
-        out.write(data)
+    length = 0
+    with _open_source(uri) as src:
+        try:
+            with filesystem.open_output_stream(tmp) as out:
+                while True:
+                    chunk = src.read(CHUNK)
+                    if not chunk:
+                        break
+                    out.write(chunk)
+                    length += len(chunk)
+        except Exception:
+            # Only the temporary file this call created is removed.
+            filesystem.delete_file(tmp)
+            raise
+    if length == 0:
+        filesystem.delete_file(tmp)
+        return None, 0
     filesystem.move(tmp, target)
-    return target_uri
+    return target_uri, length
 
 
 def copy_files(spark: SparkSession, uris: list[str] | DataFrame, dest_dir: str) -> DataFrame:
@@ -79,11 +104,11 @@ def copy_files(spark: SparkSession, uris: list[str] | DataFrame, dest_dir: str)
             for uri in pdf["uri"].tolist():
                 name = os.path.basename(urllib.parse.urlparse(uri).path) or "download"
                 try:
-                    data = _download(uri)
-                    if not data:
+                    stored, length = _copy(uri, dest_dir, name)
+                    if stored is None:
                         rows.append((uri, None, None, "empty download"))
                         continue
-                    rows.append((uri, _store(dest_dir, name, data), len(data), None))
+                    rows.append((uri, stored, length, None))
                 except Exception as exc:
                     rows.append((uri, None, None, f"{type(exc).__name__}: {exc}"))
             yield pd.DataFrame(rows, columns=["uri", "path", "length", "error"]).astype(
