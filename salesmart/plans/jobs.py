@@ -443,12 +443,16 @@ Publisher = Callable[[SparkSession, dict[str, str], dt.date], str]
 
 
 def daily_refresh(spark: SparkSession, sources: DailySources, lake_root: str, run_date,
-                  publisher: Publisher | None = None, strict: bool = False) -> DailyRun:
+                  publisher: Publisher | None = None, strict: bool = False,
+                  publish: bool = True) -> DailyRun:
     """Run one run date end to end: land, stage, build, validate, publish.
 
     Every step uses the same explicit run date and overwrites only that day
     (or the whole mart tables), so rerunning the day after a stop at any step,
     or twice, leaves the same tables. A source that lands nothing fails the run.
+    The marts are published atomically to ``<lake_root>/serving`` unless
+    another ``publisher`` (for instance a JDBC one) is given or ``publish``
+    is off; with ``strict`` a broken constraint stops the run before it.
     """
     day = as_date(run_date)
     root = lake_root.rstrip("/")
@@ -482,7 +486,12 @@ def daily_refresh(spark: SparkSession, sources: DailySources, lake_root: str, ru
         frames = {n: spark.read.parquet(p) for n, p in paths.items()}
         quality.validate_marts(frames, strict=True)
 
-    version = publisher(spark, paths, day) if publisher else None
+    version = None
+    if publish:
+        if publisher is None:
+            version = publish_marts_atomically(spark, paths, f"{root}/serving", day)
+        else:
+            version = publisher(spark, paths, day)
     return DailyRun(day, paths, report, sellers.failed_count, seller_stage.bad_count, version)
 
 
