@@ -154,3 +154,11 @@ def test_zero_copy_publish_of_a_versioned_build(spark, small_root, tmp_dir):
     meta, tables = jobs.read_serving(spark, f"{tmp_dir}/serving")
     assert meta["tables"]["fato_vendas"] == paths["fato_venda"]
     assert tables["fato_vendas"].count() == args[0].count()
+
+
+def test_command_line_writes_a_query_result(spark, small_root, tmp_dir):
+    from salesmart.__main__ import main
+
+    assert main(["query", "total_vendas_por_ano", "--tables", small_root, "--out", f"{tmp_dir}/out"]) == 0
+    years = {r.ano for r in spark.read.parquet(f"{tmp_dir}/out").collect()}
+    assert 2018 in years and None in years
