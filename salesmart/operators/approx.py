@@ -1,16 +1,12 @@
 """Approximate aggregates for cheap answers at scale.
 
-Distinct counts use an HLL sketch and quantiles a mergeable quantile sketch;
-both are partial aggregates, so a hot category costs no more than any other.
-Heavy hitters are found with a per-partition frequency filter that ships at
-most ``1/slack`` candidates per input partition.
+Distinct counts use an HLL sketch, quantiles a mergeable quantile sketch and
+heavy hitters a frequent-items sketch; all are partial aggregates merged
+across tasks, so a hot key costs no more than any other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,44 +39,29 @@ def approx_amount_quantiles_per_category(sales: DataFrame, accuracy: int = 1000)
                     F.col("q")[2].alias("p99")))
 
 
-HH_SCHEMA = "id bigint, n bigint, is_total boolean"
-
-
-def heavy_hitters(df: DataFrame, column: str, support: float = 0.01,
-                  slack: float = 0.001) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, support: float = 0.01, items_tracked: int = 16384,
+                  candidates: int = 256) -> DataFrame:
     """Values held by at least ``support`` of all rows, with estimated counts.
 
-    Each input partition counts its own values and reports only those above
-    ``slack`` of its rows (plus its row count). A value is under-counted by at
-    most ``slack`` of all rows, so keeping estimates of at least
-    ``support - slack`` returns every value with ``support`` of the rows and
-    none with less than ``support - slack``. NULL is never a candidate.
+    One pass: Spark's frequent-items sketch (``approx_top_k``) is a partial
+    aggregate merged across tasks. Its estimates are off by at most
+    ``epsilon = 3.5 / items_tracked`` of all rows (0.02% at 16384), whatever
+    the data. Keeping estimates of at least ``support - epsilon`` returns
+    every value with ``support`` of the rows, and none with less than
+    ``support - 2 * epsilon``. At most ``1 / (support - epsilon)`` values can
+    pass, so ``candidates`` (the sketch's k) must exceed that. NULL is never a
+    candidate; it still counts towards all rows.
     """
-
-    def local_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
-        total = 0
-        for pdf in batches:
-            values = pdf[column]
-            total += len(values)
-            vc = values.dropna().astype("int64").value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        rows = {"id": [None], "n": [total], "is_total": [True]}
-        if counts is not None and total:
-            keep = counts[counts > slack * total]
-            rows = {"id": [None] + keep.index.tolist(),
-                    "n": [total] + keep.astype("int64").tolist(),
-                    "is_total": [True] + [False] * len(keep)}
-        yield pd.DataFrame(rows).astype({"id": "Int64", "n": "int64"})
-
-    partial = df.select(F.col(column)).mapInPandas(local_counts, HH_SCHEMA)
-    estimates = partial.groupBy("is_total", "id").agg(F.sum("n").alias("n"))
-    n_total = (estimates.where(F.col("is_total")).agg(F.sum("n").alias("n_all"))
-               .withColumn("_one", F.lit(1)))
-    candidates = estimates.where(~F.col("is_total")).withColumn("_one", F.lit(1))
-    joined = candidates.join(F.broadcast(n_total), "_one")
-    return (joined.where(F.col("n") >= F.lit(support - slack) * F.col("n_all"))
-            .select(F.col("id").alias(column), F.col("n").alias("n_estimate")))
+    epsilon = 3.5 / items_tracked
+    if candidates * (support - epsilon) <= 1:
+        raise ValueError("candidates too small for this support")
+    sketch = F.expr(f"approx_top_k(`{column}`, {int(candidates)}, {int(items_tracked)})")
+    summary = df.agg(F.count(F.lit(1)).alias("n_all"), sketch.alias("top"))
+    items = summary.select("n_all", F.explode("top").alias("e")).select(
+        F.col("e.item").alias(column), F.col("e.count").cast("bigint").alias("n_estimate"), "n_all")
+    return (items.where(F.col(column).isNotNull()
+                        & (F.col("n_estimate") >= F.lit(support - epsilon) * F.col("n_all")))
+            .select(column, "n_estimate"))
 
 
 def approx_top_sellers(sales: DataFrame, support: float = 0.01) -> DataFrame:

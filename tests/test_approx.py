@@ -44,6 +44,26 @@ def test_heavy_hitters_bounds(spark):
     assert {1, 2} <= set(got)
 
 
+def test_heavy_hitters_when_values_outnumber_the_sketch(spark):
+    rng = random.Random(5)
+    # Made-up values: a few heavy ones among thousands of rare ones.
+    values = [rng.choice([7, 8, 9]) if rng.random() < 0.2 else rng.randint(100, 6000) for _ in range(30000)]
+    values += [None] * 300
+    df = spark.createDataFrame([(v,) for v in values], "v long").repartition(5)
+    n = len(values)
+    exact = Counter(v for v in values if v is not None)
+    tracked = 512
+    epsilon = 3.5 / tracked
+    got = {r.v: r.n_estimate for r in heavy_hitters(df, "v", support=0.03, items_tracked=tracked).collect()}
+    for value, count in exact.items():
+        if count >= 0.03 * n:
+            assert value in got
+    for value, est in got.items():
+        assert exact[value] >= (0.03 - 2 * epsilon) * n
+        assert abs(est - exact[value]) <= epsilon * n
+    assert {7, 8, 9} <= set(got)
+
+
 def test_distinct_sellers_within_tolerance(spark):
     df, _ = _skewed_sales(spark)
     got = {(r.id_categoria, r.ano): r.vendedores for r in approx_distinct_sellers_per_category(df).collect()}
