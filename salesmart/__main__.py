@@ -3,6 +3,7 @@
     python -m salesmart query total_vendas_por_usuario --tables /data/tables --out /data/out
     python -m salesmart build-marts --stage s3a://lake/stage --analytics s3a://lake/analytics \\
         --run-date 2020-01-09
+    python -m salesmart validate --analytics s3a://lake/analytics --strict
     python -m salesmart publish --analytics s3a://lake/analytics --serving s3a://lake/serving \\
         --run-date 2020-01-09
     python -m salesmart backfill --tables /data/tables --out s3a://lake/fact_by_run_date
@@ -41,6 +42,9 @@ def main(argv: list[str] | None = None) -> int:
     b.add_argument("--stage", required=True)
     b.add_argument("--analytics", required=True)
     b.add_argument("--run-date", required=True)
+    v = sub.add_parser("validate", help="check every declared constraint of the written mart tables")
+    v.add_argument("--analytics", required=True)
+    v.add_argument("--strict", action="store_true", help="exit with an error when any is broken")
     p = sub.add_parser("publish", help="publish the mart tables atomically to the serving zone")
     p.add_argument("--analytics", required=True)
     p.add_argument("--serving", required=True)
@@ -65,6 +69,16 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "build-marts":
         _, report = jobs.build_marts_for_day(spark, args.stage, args.analytics, args.run_date)
         report.show(truncate=False)
+    elif args.command == "validate":
+        from salesmart.operators.quality import ConstraintViolation, validate_marts
+
+        root = args.analytics.rstrip("/")
+        marts = {n: spark.read.parquet(f"{root}/{n}") for n in MART_TABLES}
+        try:
+            validate_marts(marts, strict=args.strict).show(50, truncate=False)
+        except ConstraintViolation as err:
+            print(err, file=sys.stderr)
+            return 1
     elif args.command == "publish":
         root = args.analytics.rstrip("/")
         version = jobs.publish_marts_atomically(spark, {n: f"{root}/{n}" for n in MART_TABLES},

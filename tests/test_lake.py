@@ -162,3 +162,14 @@ def test_command_line_writes_a_query_result(spark, small_root, tmp_dir):
     assert main(["query", "total_vendas_por_ano", "--tables", small_root, "--out", f"{tmp_dir}/out"]) == 0
     years = {r.ano for r in spark.read.parquet(f"{tmp_dir}/out").collect()}
     assert 2018 in years and None in years
+
+
+def test_command_line_validates_written_marts(spark, small_root, tmp_dir):
+    from salesmart.__main__ import main
+    from salesmart.sources.tables import read_table
+
+    args = [read_table(spark, small_root, n) for n in ("venda", "usuario", "categoria")]
+    jobs.build_marts(spark, *args, f"{tmp_dir}/analytics")
+    assert main(["validate", "--analytics", f"{tmp_dir}/analytics"]) == 0
+    # The sample has repeated sale ids, so a strict validation refuses it.
+    assert main(["validate", "--analytics", f"{tmp_dir}/analytics", "--strict"]) == 1
