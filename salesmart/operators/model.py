@@ -35,6 +35,16 @@ def fato_venda(sales: DataFrame, seller_key: str = SELLER_KEY) -> DataFrame:
     )
 
 
+def fact_layout(fact: DataFrame) -> DataFrame:
+    """Order each file of the fact by date key before writing it.
+
+    Parquet keeps min/max statistics per row group, so sorted files let a date
+    filter on the fact skip most row groups. Each task sorts only its own rows;
+    nothing is shuffled.
+    """
+    return fact.sortWithinPartitions("id_data")
+
+
 def star_fato_vendas(sales: DataFrame) -> DataFrame:
     """The documented fact, keeping the seller under ``id_funcionario``."""
     return fato_venda(sales, seller_key=DOCUMENTED_SELLER_KEY)

@@ -285,7 +285,7 @@ def build_marts(spark: SparkSession, sales: DataFrame, sellers: DataFrame, categ
     """
     root = analytics_root.rstrip("/")
     paths = {name: f"{root}/{name}" for name in MART_TABLES}
-    overwrite_table(model.fato_venda(sales), paths["fato_venda"])
+    overwrite_table(model.fact_layout(model.fato_venda(sales)), paths["fato_venda"])
     fact = spark.read.parquet(paths["fato_venda"])
     frames = build_mart_frames(sales, sellers, categories, fact=fact)
     for name in MART_TABLES:

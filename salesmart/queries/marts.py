@@ -18,7 +18,8 @@ def _write_mart(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 
 def fato_venda(spark: SparkSession, root: str) -> DataFrame:
     """Build and write the fact table; return it read back."""
-    return _write_mart(spark, "fato_venda", model.fato_venda(read_table(spark, root, "venda")))
+    fact = model.fact_layout(model.fato_venda(read_table(spark, root, "venda")))
+    return _write_mart(spark, "fato_venda", fact)
 
 
 def dim_usuario(spark: SparkSession, root: str) -> DataFrame:

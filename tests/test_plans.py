@@ -59,3 +59,16 @@ def test_model_stays_in_the_jvm(spark, small_root):
     for fn in (marts.star_fato_vendas, marts.snow_dim_mes, marts.snow_dim_data):
         text = plan(fn(spark, small_root))
         assert "EvalPython" not in text
+
+
+def test_fact_files_are_ordered_by_date_key(spark, small_root):
+    from salesmart.operators import model
+
+    written = marts.fato_venda(spark, small_root)
+    keys = [r.id_data for r in written.select("id_data").collect()]
+    non_null = [k for k in keys if k is not None]
+    # One input file gives one written file, ordered by date key (NULLs first).
+    assert non_null == sorted(non_null)
+    text = plan(model.fact_layout(model.fato_venda(written.sparkSession.read.parquet(
+        f"{small_root}/venda.parquet"))))
+    assert "Sort [id_data" in text and "Exchange" not in text
