@@ -20,13 +20,13 @@ def running_offsets(rows: DataFrame, group: str, order: str, value: str, n_rows:
     from the sum of those before it, so a hot group is dealt over many tasks.
     """
     bits = max(1, (n_rows // ROWS_PER_SLICE).bit_length())
-    rows = rows.withColumn("slice", F.shiftright(order, 64 - bits))
-    before = Window.partitionBy(group).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    starts = written(rows.groupBy(group, "slice").agg(F.sum(value).alias("total")).select(
-        group, "slice", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("start")), "slice-starts")
-    others = [c for c in rows.columns if c not in (group, "slice", order)]
-    within = Window.partitionBy(group, "slice").orderBy(order, *others).rowsBetween(
+    rows = rows.withColumn("slice_no", F.shiftright(order, 64 - bits))
+    before = Window.partitionBy(group).orderBy("slice_no").rowsBetween(Window.unboundedPreceding, -1)
+    starts = written(rows.groupBy(group, "slice_no").agg(F.sum(value).alias("total")).select(
+        group, "slice_no", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("slice_start")), "slice-starts")
+    others = [c for c in rows.columns if c not in (group, "slice_no", order)]
+    within = Window.partitionBy(group, "slice_no").orderBy(order, *others).rowsBetween(
         Window.unboundedPreceding, -1)
-    return rows.withColumn("within", F.coalesce(F.sum(value).over(within), F.lit(0))).join(
-        starts, [group, "slice"]).withColumn(name, F.col("start") + F.col("within")).drop(
-        "slice", "start", "within")
+    return rows.withColumn("in_slice", F.coalesce(F.sum(value).over(within), F.lit(0))).join(
+        starts, [group, "slice_no"]).withColumn(name, F.col("slice_start") + F.col("in_slice")).drop(
+        "slice_no", "slice_start", "in_slice")
