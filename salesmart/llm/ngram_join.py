@@ -3,10 +3,10 @@
 The join is exact. It filters candidates under several global orders of all
 n-grams: order ``k`` starts at its own point of the circle of n-gram hashes and goes
 round. A document's prefix under an order ends where the next order starts. Two
-similar sets differ in a bounded number of n-grams, fewer than there are orders, and
-each difference spoils one prefix. So they agree on the whole prefix under at least
-``SHARED`` orders. Documents that share no prefix never meet; those that share fewer
-than ``SHARED`` are dropped before their sets are compared.
+similar sets differ in a bounded number of n-grams, and each difference spoils one
+prefix. There are more orders than that, so similar sets agree on the whole prefix under
+several of them. Documents that share no prefix never meet; those that share fewer
+than they must are dropped before their sets are compared.
 
 Equal sets become one class first. Only classes that share a prefix have their texts
 shuffled, once, to a unit of work that compares them and returns a forest of
@@ -26,7 +26,7 @@ from salesmart.llm.components import connected_components
 from salesmart.llm.words import mixed, word_blocks
 from salesmart.session import written
 
-SHARED = 2
+SHARED = 4  # orders under which linked sets agree, at least
 # Limits of a block of candidates. A larger group is cut into blocks, and every pair
 # of blocks is a unit of work, so the limits leave no pair out.
 BLOCK_DOCUMENTS, BLOCK_NGRAMS = 2000, 1_000_000
@@ -63,21 +63,37 @@ def size_levels(percent: int) -> list[int]:
     return levels
 
 
-def prefix_keys(grams: np.ndarray, percent: int, levels: list[int]) -> np.ndarray:
-    """A key for the set's prefix under each order, at each level where it can find a partner."""
+def orders_of(level: int, percent: int, levels: list[int]) -> tuple[int, int]:
+    """How many orders a level has, and under how many of them its linked sets agree.
+
+    Linked sets of the level differ in at most ``orders - shared`` n-grams.
+    """
+    differences = 2 * (levels[level + 1] - 1) * (100 - percent) // (100 + percent)
+    shared = SHARED + differences // 64
+    return differences + shared, shared
+
+
+def prefix_keys(grams: np.ndarray, percent: int, levels: list[int], empty: bool = False) -> tuple[np.ndarray, int]:
+    """A key for the set's prefix under each order, at each level where it can find a partner.
+
+    Also returns how many keys linked sets share at least. Empty prefixes say little, so
+    they have no key unless ``empty`` is set or the set has too many of them: as long as
+    they are fewer than the orders under which linked sets agree, another prefix is shared.
+    """
     size = len(grams)
     if size < levels[0]:
-        return np.zeros(0, np.uint64)
-    own = int(np.searchsorted(levels, size, side="right")) - 1
+        return np.zeros(0, np.uint64), 1
+    own, partner = (int(np.searchsorted(levels, n, side="right")) - 1 for n in (size, size * 100 // percent))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(grams), dtype=np.uint64)])
     keys = []
-    for level in {own, int(np.searchsorted(levels, size * 100 // percent, side="right")) - 1}:
-        largest = levels[level + 1] - 1
-        orders = 2 * largest * (100 - percent) // (100 + percent) + SHARED
+    for level in range(own, partner + 1):
+        orders, shared = orders_of(level, percent, levels)
         k = np.arange(orders, dtype=np.uint64)
         ends = np.append(np.searchsorted(grams, k * np.uint64((1 << 64) // orders)), size)
-        keys.append(mixed(sums[ends[1:]] - sums[ends[:-1]] + mixed(k + np.uint64(level << 40))))
-    return np.concatenate(keys)
+        found = mixed(sums[ends[1:]] - sums[ends[:-1]] + mixed(k + np.uint64(level << 40)))
+        filled = ends[1:] > ends[:-1]
+        keys.append(found if empty or orders - filled.sum() >= shared else found[filled])
+    return np.concatenate(keys), orders_of(own, percent, levels)[1]
 
 
 def link_unit(sets: list[np.ndarray], sides: np.ndarray, percent: int, levels: list[int]) -> np.ndarray:
@@ -86,7 +102,7 @@ def link_unit(sets: list[np.ndarray], sides: np.ndarray, percent: int, levels: l
     Sets of the same side are not compared, unless the side is negative.
     """
     label = np.arange(len(sets))
-    keys = [prefix_keys(s, percent, levels) for s in sets]
+    keys, needed = zip(*(prefix_keys(s, percent, levels, empty=True) for s in sets))
     _, keys_at = np.unique(np.concatenate(keys), return_inverse=True)
     owner = np.repeat(label, [len(k) for k in keys])
     posted = owner[np.argsort(keys_at, kind="stable")]
@@ -102,7 +118,7 @@ def link_unit(sets: list[np.ndarray], sides: np.ndarray, percent: int, levels: l
         if lengths.sum() == len(own):
             continue
         at = np.repeat(begins[own] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-        others = np.flatnonzero(np.bincount(posted[at], minlength=i)[:i] >= SHARED)
+        others = np.flatnonzero(np.bincount(posted[at], minlength=i)[:i] >= needed[i])
         others = others[(label[others] != label[i]) & ((sides[i] < 0) | (sides[others] != sides[i]))
                         & (100 * np.minimum(sizes[others], sizes[i]) >= percent * np.maximum(sizes[others], sizes[i]))]
         if not len(others):
@@ -137,7 +153,7 @@ def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: in
                 digest = tuple(int(np.sum(mixed(grams + np.uint64(k)), dtype=np.uint64).view(np.int64)) for k in (1, 2))
                 rows.append((len(grams), *digest))
                 # Copies in a batch need no keys: their class has them already.
-                keys.append(prefix_keys(grams, percent, levels) if digest not in seen else grams[:0])
+                keys.append(prefix_keys(grams, percent, levels)[0] if digest not in seen else grams[:0])
                 seen.add(digest)
             flat = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
             yield pa.RecordBatch.from_arrays(
