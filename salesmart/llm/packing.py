@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
@@ -64,7 +65,7 @@ class WordIds:
         new = list({x for form in forms.values() for x in form}.difference(self.stems))
         found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         stems = self.stems
-        stems.update((x, np.asarray(e.ids, "<u4").tobytes()) for x, e in zip(new, found))
+        stems.update((x, array("I", e.ids).tobytes()) for x, e in zip(new, found))
         self.known.update((word, stems[stem] + stems[mark]) for word, (stem, mark) in forms.items())
 
     def of(self, texts: list[str]) -> list[bytes]:
@@ -79,8 +80,8 @@ class WordIds:
 def in_groups(texts: pa.Array, most_chars: int) -> Iterator[list[str]]:
     """The texts in order, null as empty, in lists of about ``most_chars`` characters."""
     group, size = [], 0
-    for value in texts:
-        group.append(value.as_py() or "")
+    for value in texts.to_pylist():
+        group.append(value or "")
         size += len(group[-1])
         if size >= most_chars:
             yield group
