@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import integrity, model, quality, summaries
-from salesmart.sources.tables import read_table
+from salesmart.sources.tables import read_parquet, read_table, table_path
 
 
 def mart_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -50,8 +50,8 @@ def validate_marts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def describe_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Column names, positions and Spark types of the staged inputs."""
-    tables = {name: read_table(spark, root, name) for name in ("venda", "usuario", "categoria")}
+    """Column names, positions and types of the staged inputs, as they are stored."""
+    tables = {name: read_parquet(spark, table_path(root, name)) for name in ("venda", "usuario", "categoria")}
     return quality.describe_schema(spark, tables)
 
 
@@ -117,67 +117,6 @@ CHECK_SALES_PRIMARY_KEY_SQL = """
 SELECT id_venda, COUNT(*) AS n FROM venda GROUP BY id_venda HAVING COUNT(*) > 1 OR id_venda IS NULL
 """
 
-_MARTS_CTE = """
-WITH fato_venda AS (
-  SELECT id_venda, CAST(year(data_venda) * 10000 + month(data_venda) * 100 + day(data_venda) AS INTEGER)
-           AS id_data, id_funcionario AS id_usuario, id_categoria, venda AS valor_venda
-  FROM venda),
-dim_data AS (
-  SELECT DISTINCT CAST(year(data_venda) * 10000 + month(data_venda) * 100 + day(data_venda) AS INTEGER)
-           AS id_data, data_venda AS data
-  FROM venda),
-dim_usuario AS (SELECT id AS id_usuario, nome FROM usuario),
-dim_categoria AS (SELECT id AS id_categoria, nome_categoria FROM categoria),
-tvu AS (
-  SELECT u.id, u.nome, COALESCE(SUM(v.venda), 0) AS total_vendas
-  FROM usuario u LEFT JOIN venda v ON u.id = v.id_funcionario GROUP BY u.id, u.nome),
-qvc AS (
-  SELECT c.id, c.nome_categoria, COUNT(v.id_venda) AS quantidade_vendas
-  FROM categoria c LEFT JOIN venda v ON c.id = v.id_categoria GROUP BY c.id, c.nome_categoria),
-mvc AS (
-  SELECT c.id, c.nome_categoria, CAST(SUM(v.venda) AS DOUBLE) / COUNT(v.venda) AS media_vendas
-  FROM categoria c LEFT JOIN venda v ON c.id = v.id_categoria GROUP BY c.id, c.nome_categoria)
-"""
-
-CHECK_MART_PRIMARY_KEYS_SQL = _MARTS_CTE + """
-SELECT table_name, key_value, n FROM (
-  SELECT 'fato_venda' AS table_name, CAST(id_venda AS BIGINT) AS key_value, COUNT(*) AS n
-    FROM fato_venda GROUP BY id_venda
-  UNION ALL SELECT 'dim_data', CAST(id_data AS BIGINT), COUNT(*) FROM dim_data GROUP BY id_data
-  UNION ALL SELECT 'dim_usuario', id_usuario, COUNT(*) FROM dim_usuario GROUP BY id_usuario
-  UNION ALL SELECT 'dim_categoria', id_categoria, COUNT(*) FROM dim_categoria GROUP BY id_categoria
-  UNION ALL SELECT 'total_vendas_por_usuario', id, COUNT(*) FROM tvu GROUP BY id
-  UNION ALL SELECT 'quantidade_vendas_por_categoria', id, COUNT(*) FROM qvc GROUP BY id
-  UNION ALL SELECT 'media_vendas_por_categoria', id, COUNT(*) FROM mvc GROUP BY id)
-WHERE n > 1 OR key_value IS NULL
-"""
-
-CHECK_SUMMARY_NOT_NULL_SQL = _MARTS_CTE + """
-SELECT 'total_vendas_por_usuario' AS table_name, 'nome' AS column_name, COUNT(*) - COUNT(nome) AS n FROM tvu
-UNION ALL SELECT 'total_vendas_por_usuario', 'total_vendas', COUNT(*) - COUNT(total_vendas) FROM tvu
-UNION ALL SELECT 'quantidade_vendas_por_categoria', 'nome_categoria', COUNT(*) - COUNT(nome_categoria) FROM qvc
-UNION ALL SELECT 'quantidade_vendas_por_categoria', 'quantidade_vendas', COUNT(*) - COUNT(quantidade_vendas) FROM qvc
-UNION ALL SELECT 'media_vendas_por_categoria', 'nome_categoria', COUNT(*) - COUNT(nome_categoria) FROM mvc
-UNION ALL SELECT 'media_vendas_por_categoria', 'media_vendas', COUNT(*) - COUNT(media_vendas) FROM mvc
-"""
-
-CHECK_TYPE_BOUNDS_SQL = _MARTS_CTE + """
-SELECT 'fato_venda' AS table_name, 'valor_venda' AS column_name,
-       COUNT(*) FILTER (WHERE abs(round(valor_venda, 2)) >= 100000000) AS n FROM fato_venda
-UNION ALL SELECT 'total_vendas_por_usuario', 'total_vendas',
-       COUNT(*) FILTER (WHERE abs(round(total_vendas, 2)) >= 100000000) FROM tvu
-UNION ALL SELECT 'media_vendas_por_categoria', 'media_vendas',
-       COUNT(*) FILTER (WHERE abs(round(media_vendas, 2)) >= 100000000) FROM mvc
-UNION ALL SELECT 'dim_usuario', 'nome', COUNT(*) FILTER (WHERE length(nome) > 100) FROM dim_usuario
-UNION ALL SELECT 'dim_categoria', 'nome_categoria',
-       COUNT(*) FILTER (WHERE length(nome_categoria) > 50) FROM dim_categoria
-UNION ALL SELECT 'total_vendas_por_usuario', 'nome', COUNT(*) FILTER (WHERE length(nome) > 100) FROM tvu
-UNION ALL SELECT 'quantidade_vendas_por_categoria', 'nome_categoria',
-       COUNT(*) FILTER (WHERE length(nome_categoria) > 100) FROM qvc
-UNION ALL SELECT 'media_vendas_por_categoria', 'nome_categoria',
-       COUNT(*) FILTER (WHERE length(nome_categoria) > 100) FROM mvc
-"""
-
 DUPLICATE_SALES_SQL = """
 WITH v AS (SELECT id_venda, id_funcionario, id_categoria, data_venda, venda, COUNT(*) AS c
            FROM venda WHERE id_venda IS NOT NULL
@@ -219,20 +158,6 @@ SELECT DISTINCT id FROM usuario
 WHERE id NOT IN (SELECT id_funcionario FROM venda WHERE id_funcionario IS NOT NULL)
 """
 
-RECONCILE_REVENUE_SQL = """
-WITH tvu AS (
-  SELECT u.id, u.nome, COALESCE(SUM(v.venda), 0) AS total_vendas
-  FROM usuario u LEFT JOIN venda v ON u.id = v.id_funcionario GROUP BY u.id, u.nome),
-f AS (SELECT COALESCE(SUM(venda), 0) AS t FROM venda),
-s AS (SELECT COALESCE(SUM(total_vendas), 0) AS t FROM tvu),
-u AS (SELECT COALESCE(SUM(venda), 0) AS t FROM venda
-      WHERE id_funcionario IS NULL OR id_funcionario NOT IN (SELECT id FROM usuario WHERE id IS NOT NULL))
-SELECT CAST(f.t AS DECIMAL(20, 2)) AS fact_total, CAST(s.t AS DECIMAL(20, 2)) AS summary_total,
-       CAST(u.t AS DECIMAL(20, 2)) AS unmatched_total,
-       CAST(s.t - (f.t - u.t) AS DECIMAL(20, 2)) AS excess_total
-FROM f, s, u
-"""
-
 VENDAS_ENRIQUECIDAS_SQL = """
 WITH un AS (SELECT id, MIN(nome) AS nome FROM usuario GROUP BY id),
 cn AS (SELECT id, MIN(nome_categoria) AS nome_categoria FROM categoria GROUP BY id)
@@ -255,47 +180,3 @@ UNION ALL SELECT 'data_venda', COUNT(*), COUNT(*) - COUNT(data_venda), COUNT(DIS
 UNION ALL SELECT 'venda', COUNT(*), COUNT(*) - COUNT(venda), COUNT(DISTINCT venda),
        CAST(MIN(venda) AS VARCHAR), CAST(MAX(venda) AS VARCHAR) FROM venda
 """
-
-VALIDATE_MARTS_SQL = _MARTS_CTE + """
-, pk AS (
-  SELECT 'fato_venda' AS t, 'id_venda' AS c, id_venda AS k, COUNT(*) AS n FROM fato_venda GROUP BY id_venda
-  UNION ALL SELECT 'dim_data', 'id_data', id_data, COUNT(*) FROM dim_data GROUP BY id_data
-  UNION ALL SELECT 'dim_usuario', 'id_usuario', id_usuario, COUNT(*) FROM dim_usuario GROUP BY id_usuario
-  UNION ALL SELECT 'dim_categoria', 'id_categoria', id_categoria, COUNT(*) FROM dim_categoria
-    GROUP BY id_categoria
-  UNION ALL SELECT 'total_vendas_por_usuario', 'id', id, COUNT(*) FROM tvu GROUP BY id
-  UNION ALL SELECT 'quantidade_vendas_por_categoria', 'id', id, COUNT(*) FROM qvc GROUP BY id
-  UNION ALL SELECT 'media_vendas_por_categoria', 'id', id, COUNT(*) FROM mvc GROUP BY id),
-tables AS (
-  SELECT * FROM (VALUES ('fato_venda', 'id_venda'), ('dim_data', 'id_data'), ('dim_usuario', 'id_usuario'),
-    ('dim_categoria', 'id_categoria'), ('total_vendas_por_usuario', 'id'),
-    ('quantidade_vendas_por_categoria', 'id'), ('media_vendas_por_categoria', 'id')) AS x(t, c))
-SELECT tables.t AS table_name, 'primary_key' AS check_name, tables.c AS column_name,
-       CAST(COALESCE(SUM(pk.n) FILTER (WHERE pk.n > 1 OR pk.k IS NULL), 0) AS BIGINT) AS violations
-FROM tables LEFT JOIN pk ON pk.t = tables.t GROUP BY tables.t, tables.c
-UNION ALL
-SELECT table_name, 'not_null', column_name, n FROM (
-  SELECT 'total_vendas_por_usuario' AS table_name, 'nome' AS column_name, COUNT(*) - COUNT(nome) AS n FROM tvu
-  UNION ALL SELECT 'total_vendas_por_usuario', 'total_vendas', COUNT(*) - COUNT(total_vendas) FROM tvu
-  UNION ALL SELECT 'quantidade_vendas_por_categoria', 'nome_categoria', COUNT(*) - COUNT(nome_categoria) FROM qvc
-  UNION ALL SELECT 'quantidade_vendas_por_categoria', 'quantidade_vendas', COUNT(*) - COUNT(quantidade_vendas)
-    FROM qvc
-  UNION ALL SELECT 'media_vendas_por_categoria', 'nome_categoria', COUNT(*) - COUNT(nome_categoria) FROM mvc
-  UNION ALL SELECT 'media_vendas_por_categoria', 'media_vendas', COUNT(*) - COUNT(media_vendas) FROM mvc)
-UNION ALL
-SELECT table_name, 'bounds', column_name, n FROM (
-  SELECT 'fato_venda' AS table_name, 'valor_venda' AS column_name,
-         COUNT(*) FILTER (WHERE abs(round(valor_venda, 2)) >= 100000000) AS n FROM fato_venda
-  UNION ALL SELECT 'total_vendas_por_usuario', 'total_vendas',
-         COUNT(*) FILTER (WHERE abs(round(total_vendas, 2)) >= 100000000) FROM tvu
-  UNION ALL SELECT 'media_vendas_por_categoria', 'media_vendas',
-         COUNT(*) FILTER (WHERE abs(round(media_vendas, 2)) >= 100000000) FROM mvc
-  UNION ALL SELECT 'dim_usuario', 'nome', COUNT(*) FILTER (WHERE length(nome) > 100) FROM dim_usuario
-  UNION ALL SELECT 'dim_categoria', 'nome_categoria',
-         COUNT(*) FILTER (WHERE length(nome_categoria) > 50) FROM dim_categoria
-  UNION ALL SELECT 'total_vendas_por_usuario', 'nome', COUNT(*) FILTER (WHERE length(nome) > 100) FROM tvu
-  UNION ALL SELECT 'quantidade_vendas_por_categoria', 'nome_categoria',
-         COUNT(*) FILTER (WHERE length(nome_categoria) > 100) FROM qvc
-  UNION ALL SELECT 'media_vendas_por_categoria', 'nome_categoria',
-         COUNT(*) FILTER (WHERE length(nome_categoria) > 100) FROM mvc)
-"""

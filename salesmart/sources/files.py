@@ -9,6 +9,7 @@ are reported in the returned manifest.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import urllib.parse
 import urllib.request
@@ -87,7 +88,10 @@ def _copy(uri: str, dest_dir: str, name: str) -> tuple[str | None, int]:
 
 
 def copy_files(spark: SparkSession, uris: list[str] | DataFrame, dest_dir: str) -> DataFrame:
-    """Copy each source URI into ``dest_dir`` under its own base name.
+    """Copy each source URI into ``dest_dir`` under a name of its own.
+
+    The name is the source's base name after a digest of its URI, so equal base
+    names do not clash and a rerun replaces its own copies.
 
     Returns the manifest ``(uri, path, length, error)``: ``path`` and
     ``length`` describe the stored copy, ``error`` why nothing was stored.
@@ -102,7 +106,8 @@ def copy_files(spark: SparkSession, uris: list[str] | DataFrame, dest_dir: str)
         for pdf in batches:
             rows = []
             for uri in pdf["uri"].tolist():
-                name = os.path.basename(urllib.parse.urlparse(uri).path) or "download"
+                base = os.path.basename(urllib.parse.urlparse(uri).path) or "download"
+                name = f"{hashlib.sha256(uri.encode()).hexdigest()[:16]}-{base}"
                 try:
                     stored, length = _copy(uri, dest_dir, name)
                     if stored is None:

@@ -85,7 +85,7 @@ def test_copy_files(spark, tmp_dir):
         assert fh.read() == payload
     assert rows["empty.bin"].path is None and rows["empty.bin"].error == "empty download"
     assert rows["missing.bin"].path is None and "FileNotFoundError" in rows["missing.bin"].error
-    assert sorted(os.listdir(f"{tmp_dir}/dest")) == ["cats.bin"]
+    assert [name.split("-", 1)[1] for name in os.listdir(f"{tmp_dir}/dest")] == ["cats.bin"]
 
 
 @pytest.mark.parametrize("line,reason", [
@@ -112,3 +112,15 @@ def test_seller_line_classification(spark, line, reason):
         assert row.id is not None
     if line.startswith('{"id": 2'):
         assert row.nome == "café"
+
+
+def test_sources_with_equal_names_are_all_kept(spark, tmp_dir):
+    for folder in ("a", "b"):
+        os.makedirs(f"{tmp_dir}/{folder}")
+        with open(f"{tmp_dir}/{folder}/c.bin", "w") as fh:
+            fh.write(folder)
+    uris = [f"file://{tmp_dir}/{folder}/c.bin" for folder in ("a", "b")]
+    for _ in range(2):  # a rerun replaces its own copies
+        paths = [r.path for r in copy_files(spark, uris, f"{tmp_dir}/dest").collect()]
+    assert sorted(open(path).read() for path in paths) == ["a", "b"]
+    assert len(os.listdir(f"{tmp_dir}/dest")) == 2

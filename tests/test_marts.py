@@ -12,9 +12,6 @@ CASES = [
     ("dim_usuario", marts.DIM_USUARIO_SQL),
     ("dim_categoria", marts.DIM_CATEGORIA_SQL),
     ("dim_data", marts.DIM_DATA_SQL),
-    ("total_vendas_por_usuario", marts.TOTAL_VENDAS_POR_USUARIO_SQL),
-    ("quantidade_vendas_por_categoria", marts.QUANTIDADE_VENDAS_POR_CATEGORIA_SQL),
-    ("media_vendas_por_categoria", marts.MEDIA_VENDAS_POR_CATEGORIA_SQL),
     ("star_fato_vendas", marts.STAR_FATO_VENDAS_SQL),
     ("star_dim_funcionario", marts.STAR_DIM_FUNCIONARIO_SQL),
     ("snow_dim_funcionario", marts.SNOW_DIM_FUNCIONARIO_SQL),

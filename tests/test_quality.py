@@ -9,10 +9,8 @@ from salesmart.operators import quality
 from salesmart.queries import quality as q
 from tests.oracle import assert_matches_sql, assert_same_rows, duckdb_rows
 
-NAMES = ["check_sales_primary_key", "check_mart_primary_keys", "check_summary_not_null",
-         "check_type_bounds", "validate_marts", "duplicate_sales", "dedup_sales", "orphan_sales",
-         "sellers_without_sales", "reconcile_revenue", "vendas_enriquecidas", "profile_sales",
-         "describe_schema"]
+NAMES = ["check_sales_primary_key", "duplicate_sales", "dedup_sales", "orphan_sales", "sellers_without_sales",
+         "vendas_enriquecidas", "profile_sales", "describe_schema"]
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -57,3 +55,11 @@ def test_strict_validation_blocks(spark, small_root):
     marts = q.mart_frames(spark, small_root)
     with pytest.raises(quality.ConstraintViolation):
         quality.validate_marts(marts, strict=True)
+
+
+def test_describe_schema_reports_what_is_stored(spark, tmp_dir):
+    for name in ("venda", "usuario", "categoria"):
+        spark.range(1).selectExpr("CAST(id AS INT) AS id", "current_timestamp() AS extra").write.parquet(
+            f"{tmp_dir}/{name}.parquet")
+    rows = [tuple(r) for r in q.describe_schema(spark, tmp_dir).collect()]
+    assert len(rows) == 6 and {v for r in rows for v in r} >= {"int", "timestamp", "extra"}

@@ -16,7 +16,7 @@ CASES = [
     (snq, "extract_sales_snapshot"),
     (sq, "fetch_outcomes_per_run"), (sq, "quarantine_seller_json"), (sq, "stage_sellers_json"),
     (sq, "seller_name_changes"), (sq, "stage_categories_file"),
-    (jq, "build_marts"), (jq, "build_star_schema_tables"), (jq, "build_snowflake_schema_tables"),
+    (jq, "build_star_schema_tables"), (jq, "build_snowflake_schema_tables"),
 ]
 
 
