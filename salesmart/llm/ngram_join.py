@@ -15,7 +15,9 @@ links, never all pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -54,26 +56,31 @@ def ngram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
                 yield grams[:0]
 
 
-def size_levels(percent: int) -> list[int]:
+def size_levels(percent: int) -> tuple[int, ...]:
     """First sizes of the levels within which, or between neighbours of which, sets can link."""
     first = -(-percent // (100 - percent))  # smaller sets only link with equal ones
     levels = [first]
     while levels[-1] < 1 << 40:
-        levels.append(max(levels[-1] * 3 // 2, levels[-1] * 100 // percent) + 1)
-    return levels
+        levels.append(max(levels[-1] * 5 // 4, levels[-1] * 100 // percent) + 1)
+    return tuple(levels)
 
 
-def orders_of(level: int, percent: int, levels: list[int]) -> tuple[int, int]:
+@lru_cache(maxsize=1000)
+def orders_of(level: int, percent: int, levels: tuple[int, ...]) -> tuple[int, int]:
     """How many orders a level has, and under how many of them its linked sets agree.
 
-    Linked sets of the level differ in at most ``orders - shared`` n-grams.
+    Linked sets of the level differ in at most ``orders - shared`` n-grams. ``shared``
+    stays well above the number of empty prefixes that a set of the level has by chance.
     """
     differences = 2 * (levels[level + 1] - 1) * (100 - percent) // (100 + percent)
-    shared = SHARED + differences // 64
+    smallest, shared = levels[level] * percent // 100, SHARED
+    for _ in range(20):
+        orders = differences + shared
+        shared = SHARED + int(1.5 * orders * math.exp(-smallest / orders))
     return differences + shared, shared
 
 
-def prefix_keys(grams: np.ndarray, percent: int, levels: list[int], empty: bool = False) -> tuple[np.ndarray, int]:
+def prefix_keys(grams: np.ndarray, percent: int, levels: tuple[int, ...], empty: bool = False) -> tuple[np.ndarray, int]:
     """A key for the set's prefix under each order, at each level where it can find a partner.
 
     Also returns how many keys linked sets share at least. Empty prefixes say little, so
@@ -96,7 +103,7 @@ def prefix_keys(grams: np.ndarray, percent: int, levels: list[int], empty: bool
     return np.concatenate(keys), orders_of(own, percent, levels)[1]
 
 
-def link_unit(sets: list[np.ndarray], sides: np.ndarray, percent: int, levels: list[int]) -> np.ndarray:
+def link_unit(sets: list[np.ndarray], sides: np.ndarray, percent: int, levels: tuple[int, ...]) -> np.ndarray:
     """For each set, the first one that it is linked with, directly or through others.
 
     Sets of the same side are not compared, unless the side is negative.
