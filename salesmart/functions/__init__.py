@@ -5,8 +5,6 @@ from salesmart.functions.calendar import (
     in_year,
     iso_day_of_week,
     month_index,
-    month_name,
-    quarter_label,
 )
 from salesmart.functions.money import mean_as_double, over_decimal_bound, total
 
@@ -15,8 +13,6 @@ __all__ = [
     "in_year",
     "iso_day_of_week",
     "month_index",
-    "month_name",
-    "quarter_label",
     "mean_as_double",
     "over_decimal_bound",
     "total",

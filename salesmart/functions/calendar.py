@@ -18,16 +18,6 @@ def date_key(d: Column | str) -> Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
 
 
-def quarter_label(d: Column | str) -> Column:
-    """'Q1'..'Q4' for a date; NULL for a NULL date."""
-    return F.concat(F.lit("Q"), F.quarter(_col(d)).cast("string"))
-
-
-def month_name(d: Column | str) -> Column:
-    """Full English month name, capitalised and unpadded ('January')."""
-    return F.date_format(_col(d), "MMMM")
-
-
 def iso_day_of_week(d: Column | str) -> Column:
     """1 for Monday through 7 for Sunday."""
     return (F.weekday(_col(d)) + 1).cast("int")

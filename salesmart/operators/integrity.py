@@ -8,11 +8,11 @@ matching sale rows are touched afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import small_side
 from salesmart.schemas import SALE_COLUMNS, TOTAL
+from salesmart.session import written
 
 
 def duplicate_sales(sales: DataFrame) -> DataFrame:
@@ -31,13 +31,9 @@ def dedup_sales(sales: DataFrame) -> DataFrame:
 
     No version is chosen: conflicting versions all stay.
     """
-    versions = sales.select(*SALE_COLUMNS).distinct()
-    conflicted = small_side(
-        versions.groupBy(F.col("id_venda").alias("_id")).agg(F.count(F.lit(1)).alias("v"))
-        .where(F.col("v") > 1).select("_id", F.lit(True).alias("conflicting")))
-    joined = versions.join(conflicted, F.col("id_venda").eqNullSafe(F.col("_id")), "left")
-    return joined.select(*SALE_COLUMNS,
-                         F.coalesce(F.col("conflicting"), F.lit(False)).alias("conflicting"))
+    # Dealt by id first: removing repeats and counting versions then share the shuffle.
+    versions = sales.select(*SALE_COLUMNS).repartition("id_venda").distinct()
+    return versions.withColumn("conflicting", F.count("*").over(Window.partitionBy("id_venda")) > 1)
 
 
 def dedup_sellers(sellers: DataFrame) -> DataFrame:
@@ -69,8 +65,10 @@ def _unknown_keys(sales: DataFrame, key: str, dimension: DataFrame, flag: str) -
 
 def orphan_sales(sales: DataFrame, sellers: DataFrame, categories: DataFrame) -> DataFrame:
     """Sale rows whose seller or category is NULL or unknown, with both issues."""
-    bad_sellers = small_side(_unknown_keys(sales, "id_funcionario", sellers, "_seller_unknown"))
-    bad_categories = small_side(_unknown_keys(sales, "id_categoria", categories, "_category_unknown"))
+    bad_sellers = written(
+        _unknown_keys(sales, "id_funcionario", sellers, "_seller_unknown"), "unknown-sellers")
+    bad_categories = written(
+        _unknown_keys(sales, "id_categoria", categories, "_category_unknown"), "unknown-categories")
     flagged = (sales.select("id_venda", "id_funcionario", "id_categoria")
                .join(bad_sellers, "id_funcionario", "left")
                .join(bad_categories, "id_categoria", "left"))
@@ -120,10 +118,11 @@ def vendas_enriquecidas(sales: DataFrame, sellers: DataFrame, categories: DataFr
     point order), so the join never multiplies sale rows; a reduced
     dimension within the broadcast limit is joined without shuffling sales.
     """
-    seller_names = small_side(
-        sellers.groupBy(F.col("id").alias("id_funcionario")).agg(F.min("nome").alias("nome")))
-    category_names = small_side(categories.groupBy(F.col("id").alias("id_categoria")).agg(
-        F.min("nome_categoria").alias("nome_categoria")))
+    seller_names = written(
+        sellers.groupBy(F.col("id").alias("id_funcionario")).agg(F.min("nome").alias("nome")),
+        "seller-names")
+    category_names = written(categories.groupBy(F.col("id").alias("id_categoria")).agg(
+        F.min("nome_categoria").alias("nome_categoria")), "category-names")
     d = F.col("data_venda")
     return (sales.join(seller_names, "id_funcionario", "left")
             .join(category_names, "id_categoria", "left")

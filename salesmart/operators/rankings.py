@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.schemas import TOTAL
-from salesmart.session import checkpoint
+from salesmart.session import checkpoint, written
 
 SLICE = "_slice"
 POSITION = "_position"
@@ -126,8 +126,8 @@ def ranking_vendedor_por_categoria(sales: DataFrame) -> DataFrame:
     """
     rows = sales.where(F.col("id_categoria").isNotNull() & F.col("id_funcionario").isNotNull()
                        & F.col("venda").isNotNull())
-    pairs = (rows.groupBy("id_categoria", "id_funcionario")
-             .agg(F.sum("venda").cast(TOTAL).alias("total_vendas")))
+    pairs = written(rows.groupBy("id_categoria", "id_funcionario")
+                    .agg(F.sum("venda").cast(TOTAL).alias("total_vendas")), "category-sellers")
     per_total = pairs.groupBy("id_categoria", "total_vendas").agg(F.count(F.lit(1)).alias("n"))
     running = ordered_running_totals(per_total, [F.desc("total_vendas")], {"at_or_above": "n"},
                                      group=["id_categoria"])
@@ -145,7 +145,7 @@ def pareto_vendedores(sales: DataFrame, share: float = 0.8) -> DataFrame:
     The cut is decided on exact decimal sums; ``cumulative_share`` is reported
     as a double.
     """
-    revenue = seller_revenue(sales)
+    revenue = written(seller_revenue(sales), "seller-revenue")
     running = ordered_running_totals(
         revenue, [F.desc("total_vendas"), F.asc("id_funcionario")], {"running": "total_vendas"})
     grand = revenue.agg(F.sum("total_vendas").alias("grand")).withColumn("_one", F.lit(1))

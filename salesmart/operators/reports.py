@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import in_year, iso_day_of_week, month_index
 from salesmart.functions.money import mean_as_double, total
-from salesmart.operators.joins import small_side
 from salesmart.schemas import TOTAL
+from salesmart.session import written
 
 
 def filter_year(sales: DataFrame, year: int) -> DataFrame:
@@ -212,15 +212,15 @@ def vendas_atipicas(sales: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Sales more than ``threshold`` population standard deviations from their
     category's mean.
 
-    Statistics are one row per category: broadcast when within the limit of
-    :func:`small_side`, otherwise joined with a shuffle in which adaptive
-    execution splits a hot category's rows across tasks.
+    Statistics are one row per category. They are written first, so Spark
+    broadcasts them if the files are small, and otherwise splits a hot
+    category's rows across tasks.
     """
     rows = sales.where(F.col("id_categoria").isNotNull() & F.col("venda").isNotNull())
     amount = F.col("venda").cast("double")
-    stats = small_side(rows.groupBy("id_categoria")
-                       .agg(F.avg(amount).alias("mean"), F.stddev_pop(amount).alias("sd"))
-                       .where(F.col("sd") > 0))
+    stats = written(rows.groupBy("id_categoria")
+                    .agg(F.avg(amount).alias("mean"), F.stddev_pop(amount).alias("sd"))
+                    .where(F.col("sd") > 0), "category-statistics")
     joined = rows.join(stats, "id_categoria")
     z = (F.col("venda").cast("double") - F.col("mean")) / F.col("sd")
     return (joined.select("id_venda", "id_categoria", "venda", z.alias("z"))

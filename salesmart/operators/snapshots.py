@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import date_key
-from salesmart.operators.joins import small_side
 from salesmart.schemas import SALE_COLUMNS, TOTAL
+from salesmart.session import written
 from salesmart.sources.lake import MissingSnapshotError, as_date
 
 RUN_DATE = "run_date"
@@ -97,13 +97,12 @@ def snapshot_gaps(snapshots: DataFrame) -> DataFrame:
 def late_sales_report(snapshots: DataFrame, lag_days: int = 7) -> DataFrame:
     """Sales that first appear on a run date although dated more than
     ``lag_days`` before the previous run date."""
-    days = small_side(run_dates(snapshots).where(F.col("previous_run_date").isNotNull()).select(
-        RUN_DATE, "previous_run_date"))
-    rows = snapshots.select(RUN_DATE, *SALE_COLUMNS).distinct().join(days, RUN_DATE)
-    seen = snapshots.select(F.col(RUN_DATE).alias("previous_run_date"), "id_venda").distinct()
-    new = rows.join(seen, ["previous_run_date", "id_venda"], "left_anti")
+    days = written(run_dates(snapshots).where(F.col("previous_run_date").isNotNull()).select(
+        RUN_DATE, "previous_run_date"), "run-dates")
     cutoff = F.date_sub(F.col("previous_run_date"), lag_days)
-    late = new.where(F.col("data_venda") < cutoff)
+    old = snapshots.select(RUN_DATE, *SALE_COLUMNS).join(days, RUN_DATE).where(F.col("data_venda") < cutoff)
+    seen = snapshots.select(F.col(RUN_DATE).alias("previous_run_date"), "id_venda")
+    late = old.join(seen, ["previous_run_date", "id_venda"], "left_anti").distinct()
     return late.select(RUN_DATE, "previous_run_date", *SALE_COLUMNS,
                        F.datediff("previous_run_date", "data_venda").cast("int").alias("days_late"))
 
@@ -116,7 +115,7 @@ def version_history(snapshots: DataFrame) -> DataFrame:
     when the stretch reaches the latest run date. Each version's group holds
     at most one row per run date.
     """
-    days = small_side(run_dates(snapshots).select(RUN_DATE, "day_index", "next_run_date"))
+    days = written(run_dates(snapshots).select(RUN_DATE, "day_index", "next_run_date"), "run-dates")
     present = snapshots.select(RUN_DATE, *SALE_COLUMNS).distinct().join(days, RUN_DATE)
     w = Window.partitionBy(*SALE_COLUMNS).orderBy("day_index")
     islands = present.withColumn("island", F.col("day_index") - F.row_number().over(w))

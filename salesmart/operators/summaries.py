@@ -73,14 +73,3 @@ def quantidade_vendas_por_categoria(categories: DataFrame, sales: DataFrame) ->
 def media_vendas_por_categoria(categories: DataFrame, sales: DataFrame) -> DataFrame:
     """Mean amount per category pair as a double; NULL without amounts."""
     return summarise_category_means(categories, per_key_totals(sales, "id_categoria"))
-
-
-def sellers_left_join_sales(sellers: DataFrame, sales: DataFrame) -> DataFrame:
-    """Every seller row with each of its sales (row level); sellers without
-    sales keep one row with NULL sale columns. NULL seller ids never match."""
-    return sellers.join(sales, sellers["id"] == sales["id_funcionario"], "left")
-
-
-def categories_left_join_sales(categories: DataFrame, sales: DataFrame) -> DataFrame:
-    """Every category row with each of its sales (row level)."""
-    return categories.join(sales, categories["id"] == sales["id_categoria"], "left")

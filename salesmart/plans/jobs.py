@@ -12,9 +12,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 import logging
+import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,7 +115,10 @@ def ingest_sellers(spark: SparkSession, keys: DataFrame, fetch: Fetcher, raw_zon
     if failed:
         log.warning("%d seller ids failed to fetch for %s", failed, as_date(run_date))
     records_path = day_path(raw_zone, dataset, run_date)
-    landed = write_json_lines(drop_empty_payloads(replies), records_path)
+    records = drop_empty_payloads(replies)
+    landed = write_json_lines(records, records_path)
+    if not landed and fs.exists(spark, records_path):  # an earlier run's records of the day
+        records.write.mode("overwrite").json(records_path)
     return SellerIngest(records_path if landed else None, replies_path, failures_path, failed)
 
 
@@ -141,12 +146,15 @@ def ingest_file(spark: SparkSession, uri: str, raw_zone: str, dataset: str, run_
 # ---------------------------------------------------------------- staging
 
 def stage_snapshot(spark: SparkSession, raw_zone: str, stage_zone: str, dataset: str, run_date,
-                   fmt: str = "parquet") -> str:
+                   fmt: str = "parquet", files: list[str] | None = None) -> str:
     """Raw snapshot of a day to the stage zone, rows unchanged.
 
-    Fails when the day was never landed; records the schema it read.
+    Fails when the day was never landed; records the schema it read. With ``files``
+    only those are read, so copies that an earlier run landed under other names
+    do not count again.
     """
-    day = snapshot_read(spark, raw_zone, dataset, run_date, fmt=fmt)
+    day = (spark.read.format(fmt).load(files) if files else
+           snapshot_read(spark, raw_zone, dataset, run_date, fmt=fmt))
     record_schema(spark, day, schema_record_path(stage_zone, dataset, run_date))
     return snapshot_write(day, stage_zone, dataset, run_date)
 
@@ -372,12 +380,16 @@ def versioned_analytics_root(analytics_zone: str, run_date) -> str:
     return f"{analytics_zone.rstrip('/')}/builds/{as_date(run_date).isoformat()}-{uuid.uuid4().hex[:8]}"
 
 
-def read_serving(spark: SparkSession, serving_root: str) -> tuple[dict, dict[str, DataFrame]]:
-    """The current serving version and its seven tables (resolved once)."""
+def _published(spark: SparkSession, serving_root: str) -> dict:
     text = fs.read_pointer(spark, f"{serving_root.rstrip('/')}/{CURRENT_POINTER}")
     if text is None:
         raise FileNotFoundError(f"nothing published under {serving_root}")
-    meta = json.loads(text)
+    return json.loads(text)
+
+
+def read_serving(spark: SparkSession, serving_root: str) -> tuple[dict, dict[str, DataFrame]]:
+    """The current serving version and its seven tables (resolved once)."""
+    meta = _published(spark, serving_root)
     return meta, {n: spark.read.parquet(p) for n, p in meta["tables"].items()}
 
 
@@ -394,6 +406,33 @@ def serving_report(spark: SparkSession, serving_root: str) -> DataFrame:
     return out
 
 
+def check_serving(spark: SparkSession, paths: dict[str, str], serving_root: str, run_date,
+                  names: dict[str, str] = SERVING_NAMES) -> DataFrame:
+    """Whether each table that readers get is of ``run_date`` and as long as its mart.
+
+    Returns ``serving_name``, ``run_date`` (of the publish or build whose folder holds
+    the table), ``mart_rows`` (of the mart in ``paths``), ``serving_rows`` and
+    ``consistent``. A missing serving table has neither run date nor rows.
+    """
+    tables = _published(spark, serving_root)["tables"]
+
+    def side(name: str, path: str, column: str) -> DataFrame:
+        folder = re.fullmatch(r"(\d{4}-\d\d-\d\d)-[0-9a-f]{8}", path.rstrip("/").split("/")[-2])
+        day = folder[1] if folder and column == "serving_rows" else None
+        n = {c: F.col("n") if c == column else F.lit(None).cast("bigint") for c in ("mart_rows", "serving_rows")}
+        return spark.read.parquet(path).agg(F.count("*").alias("n")).select(
+            F.lit(names[name]).alias("serving_name"), F.lit(day).cast("date").alias("run_date"),
+            *(value.alias(c) for c, value in n.items()))
+
+    sides = [side(name, paths[name], "mart_rows") for name in MART_TABLES]
+    sides += [side(name, tables[names[name]], "serving_rows") for name in MART_TABLES
+              if names[name] in tables and fs.exists(spark, tables[names[name]])]
+    same = (F.col("run_date") == F.lit(as_date(run_date))) & (F.col("mart_rows") == F.col("serving_rows"))
+    return reduce(DataFrame.unionByName, sides).groupBy("serving_name").agg(
+        *(F.max(c).alias(c) for c in ("run_date", "mart_rows", "serving_rows"))).withColumn(
+        "consistent", F.coalesce(same, F.lit(False)))
+
+
 # ---------------------------------------------------------------- backfill
 
 def backfill_fact(snapshots: DataFrame, out_path: str, run_dates: list | None = None) -> str:
@@ -401,13 +440,21 @@ def backfill_fact(snapshots: DataFrame, out_path: str, run_dates: list | None =
 
     Each day's fact depends on that day's rows only. The output is partitioned
     by run date and written with dynamic partition overwrite, so only the
-    days rebuilt are replaced and rerunning a day is idempotent.
+    days rebuilt are replaced and rerunning a day is idempotent. A day named in
+    ``run_dates`` that has no rows any more is left empty.
     """
     rows = snapshots
     if run_dates:
         rows = rows.where(F.col("run_date").isin([as_date(d) for d in run_dates]))
     (fact_by_run_date(rows).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(out_path))
+    if run_dates:
+        found = {r[0] for r in rows.select("run_date").distinct().collect()}
+        for day in {as_date(d) for d in run_dates} - found:
+            path = f"{out_path.rstrip('/')}/run_date={day.isoformat()}"
+            if fs.exists(spark := snapshots.sparkSession, path):
+                fact_by_run_date(spark.createDataFrame([], snapshots.schema)).drop("run_date").write.mode(
+                    "overwrite").parquet(path)
     return out_path
 
 
@@ -447,9 +494,9 @@ def daily_refresh(spark: SparkSession, sources: DailySources, lake_root: str, ru
                   publish: bool = True) -> DailyRun:
     """Run one run date end to end: land, stage, build, validate, publish.
 
-    Every step uses the same explicit run date and overwrites only that day
-    (or the whole mart tables), so rerunning the day after a stop at any step,
-    or twice, leaves the same tables. A source that lands nothing fails the run.
+    Every step uses the same explicit run date and overwrites only that day, and
+    the marts are built in a folder of their own, which readers get without a
+    copy. Rerunning the day after a stop at any step, or twice, leaves the same tables. A source that lands nothing fails the run.
     The marts are published atomically to ``<lake_root>/serving`` unless
     another ``publisher`` (for instance a JDBC one) is given or ``publish``
     is off; with ``strict`` a broken constraint stops the run before it.
@@ -468,19 +515,20 @@ def daily_refresh(spark: SparkSession, sources: DailySources, lake_root: str, ru
         raise SourceLandedNothing(f"seller fetch landed no records for {day}")
 
     manifest = ingest_file(spark, sources.category_uri, raw, CATEGORIES, day)
-    errors = manifest.where(F.col("error").isNotNull()).collect()
-    if errors:
-        raise SourceLandedNothing(f"category file not landed for {day}: {errors[0]['error']}")
+    category_file = manifest.first()  # one row, for the one file
+    if category_file["error"] is not None:
+        raise SourceLandedNothing(f"category file not landed for {day}: {category_file['error']}")
 
     stage_snapshot(spark, raw, stage, SALES, day)
     lines = read_landed_lines(spark, raw, day)
     seller_stage = stage_seller_lines(spark, lines, stage, day)
-    stage_snapshot(spark, raw, stage, CATEGORIES, day)
+    stage_snapshot(spark, raw, stage, CATEGORIES, day, files=[category_file["path"]])
 
     sales = conform(snapshot_read(spark, stage, SALES, day), VENDA)
     staged_sellers = conform(snapshot_read(spark, stage, SELLERS, day), USUARIO)
     categories = conform(snapshot_read(spark, stage, CATEGORIES, day), CATEGORIA)
-    paths, report = build_marts(spark, sales, staged_sellers, categories, analytics)
+    paths, report = build_marts(spark, sales, staged_sellers, categories,
+                                versioned_analytics_root(analytics, day))
 
     if strict:
         frames = {n: spark.read.parquet(p) for n, p in paths.items()}
@@ -489,7 +537,7 @@ def daily_refresh(spark: SparkSession, sources: DailySources, lake_root: str, ru
     version = None
     if publish:
         if publisher is None:
-            version = publish_marts_atomically(spark, paths, f"{root}/serving", day)
+            version = publish_marts_atomically(spark, paths, f"{root}/serving", day, copy=False)
         else:
             version = publisher(spark, paths, day)
     return DailyRun(day, paths, report, sellers.failed_count, seller_stage.bad_count, version)
@@ -500,5 +548,6 @@ __all__ = [
     "ingest_file", "stage_snapshot", "stage_snapshot_table", "stage_seller_lines",
     "build_mart_frames", "build_marts", "build_marts_for_day", "mart_report",
     "publish_marts_jdbc", "publish_marts_atomically", "read_serving", "serving_report",
+    "check_serving",
     "backfill_fact", "DailySources", "daily_refresh", "stage_json", "versioned_analytics_root",
 ]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.plans import jobs, schema_tables
 from salesmart.session import scratch_path
-from salesmart.sources.lake import snapshot_write
+from salesmart.sources.lake import select_day, snapshot_write
 from salesmart.sources.tables import read_table
 
 BUILD_RUN_DATE = dt.date(2020, 1, 10)
@@ -41,6 +41,18 @@ def publish_marts_atomically(spark: SparkSession, root: str) -> DataFrame:
     return jobs.serving_report(spark, serving)
 
 
+def serving_consistency_check(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the marts of two run dates in turn, then compare what readers get
+    with the marts of the second."""
+    snapshots = read_table(spark, root, "venda_snapshot")
+    serving = scratch_path(spark, "serving")
+    for day in (BUILD_RUN_DATE - dt.timedelta(days=1), BUILD_RUN_DATE):
+        paths, _ = jobs.build_marts(spark, select_day(snapshots, day), read_table(spark, root, "usuario"),
+                                    read_table(spark, root, "categoria"), scratch_path(spark, "analytics"))
+        jobs.publish_marts_atomically(spark, paths, serving, day)
+    return jobs.check_serving(spark, paths, serving, BUILD_RUN_DATE)
+
+
 def _database(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 

@@ -19,6 +19,8 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.sources import fs
+
 MANIFEST_SCHEMA = "uri string, path string, length bigint, error string"
 
 
@@ -96,6 +98,9 @@ def copy_files(spark: SparkSession, uris: list[str] | DataFrame, dest_dir: str)
     Returns the manifest ``(uri, path, length, error)``: ``path`` and
     ``length`` describe the stored copy, ``error`` why nothing was stored.
     """
+    # A folder without a scheme is on Spark's default file system, not on each executor's disk.
+    found = fs.qualified(spark, dest_dir)
+    dest_dir = dest_dir if found.startswith("file:") else found
     if isinstance(uris, DataFrame):
         manifest = uris.selectExpr("CAST(uri AS STRING) AS uri")
     else:

@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host of the file system that Spark finds it on."""
+    fs, jpath = _fs_and_path(spark, path)
+    return str(fs.makeQualified(jpath))
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if it is missing)."""
     fs, jpath = _fs_and_path(spark, path)
@@ -41,9 +47,10 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return bytes(data).decode("utf-8")
 
 
-def file_length(spark: SparkSession, path: str) -> int:
-    fs, jpath = _fs_and_path(spark, path)
-    return int(fs.getFileStatus(jpath).getLen())
+def modification_times(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """When each file that matches a glob pattern was last written (milliseconds)."""
+    fs, jpath = _fs_and_path(spark, pattern)
+    return {str(s.getPath()): int(s.getModificationTime()) for s in fs.globStatus(jpath) or []}
 
 
 def _write_new(spark: SparkSession, path: str, text: str) -> bool:
@@ -59,6 +66,8 @@ def _write_new(spark: SparkSession, path: str, text: str) -> bool:
         out.close()
     if fs.exists(jpath) or not fs.rename(tmp, jpath):
         fs.delete(tmp, False)
+        if not fs.exists(jpath):
+            raise OSError(f"cannot create {path}")
         return False
     return True
 

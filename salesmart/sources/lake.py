@@ -10,7 +10,6 @@ directory replaced whole on every build.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,32 +27,6 @@ def as_date(run_date: dt.date | str) -> dt.date:
     return run_date if isinstance(run_date, dt.date) else dt.date.fromisoformat(str(run_date))
 
 
-@dataclass(frozen=True)
-class Lake:
-    """Roots of the raw, stage, analytics and serving zones (any Hadoop URI)."""
-
-    root: str
-
-    def zone(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}"
-
-    @property
-    def raw(self) -> str:
-        return self.zone("raw")
-
-    @property
-    def stage(self) -> str:
-        return self.zone("stage")
-
-    @property
-    def analytics(self) -> str:
-        return self.zone("analytics")
-
-    @property
-    def serving(self) -> str:
-        return self.zone("serving")
-
-
 def day_path(zone: str, dataset: str, run_date: dt.date | str) -> str:
     return f"{zone.rstrip('/')}/{dataset}/{RUN_DATE}={as_date(run_date).isoformat()}"
 
@@ -93,6 +66,15 @@ def snapshot_days(spark: SparkSession, zone: str, dataset: str) -> list[dt.date]
     return sorted(days)
 
 
+def landing_times(spark: SparkSession, dataset_path: str) -> dict[str, int]:
+    """When the landing of each complete run date ended, by ISO date, ascending.
+
+    A write ends with a new ``_SUCCESS`` file; days still being written have none.
+    """
+    found = fs.modification_times(spark, f"{dataset_path.rstrip('/')}/{RUN_DATE}=*/_SUCCESS")
+    return {path.split("/")[-2].removeprefix(f"{RUN_DATE}="): time for path, time in sorted(found.items())}
+
+
 def select_day(snapshots: DataFrame, run_date: dt.date | str) -> DataFrame:
     """One run date of a table that carries a ``run_date`` column, without it.
 

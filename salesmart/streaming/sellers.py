@@ -47,11 +47,14 @@ class SellerUpsert:
         if meta is not None and int(meta["batch_id"]) >= batch_id:
             return
         previous = self.state.read("current")
+        version = f"batch-{batch_id}"
         merged = changed.select("id", "nome", "run_date")
         if previous is not None:
+            # Written once: each use of the batch would run the stateful aggregation again.
+            merged.write.mode("overwrite").parquet(self.state.path(version, "changed"))
+            merged = self.spark.read.parquet(self.state.path(version, "changed"))
             kept = previous.join(merged.select("id"), "id", "left_anti")
             merged = kept.select("id", "nome", "run_date").unionByName(merged)
-        version = f"batch-{batch_id}"
         merged.write.mode("overwrite").parquet(self.state.path(version, "current"))
         self.state.commit(version, batch_id=batch_id)
 
@@ -74,7 +77,11 @@ class SellerUpsert:
                 raise query.exception()
 
     def current(self) -> DataFrame:
-        return self.state.read("current").select("id", "nome", "run_date")
+        """The latest record of each seller id; no rows before anything landed."""
+        current = self.state.read("current")
+        if current is None:
+            return self.spark.createDataFrame([], "id long, nome string, run_date date")
+        return current.select("id", "nome", "run_date")
 
     def quarantined(self) -> DataFrame:
         return self.spark.read.parquet(self.quarantine_path)

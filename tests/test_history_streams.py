@@ -58,6 +58,32 @@ def test_incremental_history_equals_batch_history(spark, snapshots, tmp_path):
     assert sale3 == [(DAYS[0], DAYS[1]), (DAYS[2], None)]
 
 
+def _all(df):
+    return sorted(map(tuple, df.collect()), key=str)
+
+
+def test_late_corrected_and_empty_days_take_their_place(spark, snapshots, tmp_path):
+    root = str(tmp_path / "history")
+    # Made up: the second day comes late, and the third first lands with one sale only.
+    partial = snapshots.where((F.col("run_date") != F.lit(DAYS[2])) | (F.col("id_venda") == 1))
+    first = partial.where(F.col("run_date") != F.lit(DAYS[1]))
+    assert history.update_history(spark, root, first) == [DAYS[0], *DAYS[2:]]
+    assert _all(history.read_history(spark, root)) == _all(version_history(first))
+    assert history.merge_day(spark, root, snapshots.where(F.col("run_date") == F.lit(DAYS[1])), DAYS[1])
+    assert _all(history.read_history(spark, root)) == _all(version_history(partial))
+    assert history.update_history(spark, root, snapshots) == DAYS[2:]
+    assert _all(history.read_history(spark, root)) == _all(version_history(snapshots))
+
+    # On an empty day every version ends; the next day starts them anew.
+    assert history.merge_day(spark, root, snapshots.limit(0), d(2020, 1, 11))
+    assert not history.merge_day(spark, root, snapshots.limit(0), d(2020, 1, 11))
+    assert history.read_history(spark, root).where(F.col("valid_to").isNull()).isEmpty()
+    last = snapshots.where(F.col("run_date") == F.lit(DAYS[3]))
+    assert history.merge_day(spark, root, last, d(2020, 1, 12))
+    now = history.read_history(spark, root).where(F.col("valid_to").isNull())
+    assert _all(now.select("id_venda", "valid_from")) == [(i, d(2020, 1, 12)) for i in range(1, 7)]
+
+
 def _land(snapshots, raw, days):
     for day in days:
         snapshot_write(snapshots.where(F.col("run_date") == F.lit(day)), raw, "venda", day)
@@ -75,7 +101,46 @@ def test_snapshot_upsert_stream_with_restart(spark, snapshots, tmp_path):
     assert got == {1: (DAYS[0], DAYS[0]), 2: (DAYS[0], DAYS[2]), 3: (DAYS[2], DAYS[2]),
                    4: (DAYS[3], DAYS[3]), 5: (DAYS[0], DAYS[0]), 6: (DAYS[0], DAYS[0])}
     assert restarted.current().count() == 6
-    assert not restarted.apply_day(snapshots.limit(0).drop("run_date"), DAYS[1])
+    assert restarted.catch_up() == []
+
+
+def test_snapshot_stream_with_late_and_partly_landed_days(spark, snapshots, tmp_path):
+    raw = str(tmp_path / "raw")
+
+    def run(name, days=()):
+        consumer = snap_stream.SnapshotUpsert(spark, str(tmp_path / name), f"{raw}/venda")
+        _land(snapshots, raw, days)
+        snap_stream.run_available(snap_stream.read_snapshot_stream(spark, f"{raw}/venda"), consumer,
+                                  str(tmp_path / f"{name}-checkpoint"))
+        return consumer
+
+    # Made up: the last day lands in two parts, and the second day after it.
+    last = snapshots.where(F.col("run_date") == F.lit(DAYS[3]))
+    snapshot_write(last.where("id_venda < 3"), raw, "venda", DAYS[3])
+    assert run("state", [DAYS[0], DAYS[2]]).current().count() == 2
+    last.where("id_venda >= 3").drop("run_date").write.mode("append").parquet(
+        f"{raw}/venda/run_date={DAYS[3].isoformat()}")
+    run("state")
+    late = run("state", [DAYS[1]])
+    assert _all(late.current()) == _all(run("afresh").current())
+    assert {r.id_venda: r.first_seen for r in late.current().collect()}[3] == DAYS[2]
+
+    # A day without its end mark is still landing: it waits, and is not lost.
+    mark = tmp_path / "raw" / "venda" / "run_date=2020-01-11"
+    _land(last.withColumn("run_date", F.lit(d(2020, 1, 11))).where("id_venda = 1"), raw, [d(2020, 1, 11)])
+    (mark / "_SUCCESS").rename(mark / "_LANDING")
+    assert run("state").current().count() == 6
+    (mark / "_LANDING").rename(mark / "_SUCCESS")
+    assert run("state").current().count() == 1
+
+
+def test_streams_before_anything_landed(spark, tmp_path):
+    consumer = snap_stream.SnapshotUpsert(spark, str(tmp_path / "a"), str(tmp_path / "none"))
+    assert consumer.catch_up() == [] and consumer.current().isEmpty()
+    sellers = spark.createDataFrame([(10, "A")], "id long, nome string")  # made up for the test
+    revenue = snap_stream.SellerRevenueStream(spark, str(tmp_path / "b"), str(tmp_path / "none"), sellers)
+    assert revenue.catch_up() == [] and revenue.current().first().total_vendas == 0
+    assert seller_stream.SellerUpsert(spark, str(tmp_path / "c")).current().isEmpty()
 
 
 def test_seller_revenue_stream_counts_latest_day_once(spark, snapshots, tmp_path):

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
 from salesmart.plans import jobs
+from salesmart.schemas import VENDA_SNAPSHOT
+from salesmart.sources import fs
 from salesmart.sources.lake import (
     MissingSnapshotError,
     snapshot_days,
@@ -173,3 +176,45 @@ def test_command_line_validates_written_marts(spark, small_root, tmp_dir):
     assert main(["validate", "--analytics", f"{tmp_dir}/analytics"]) == 0
     # The sample has repeated sale ids, so a strict validation refuses it.
     assert main(["validate", "--analytics", f"{tmp_dir}/analytics", "--strict"]) == 1
+
+
+def test_serving_check_reports_other_days_lengths_and_missing_tables(spark, small_root, tmp_dir):
+    args = [spark.read.parquet(f"{small_root}/{n}.parquet") for n in ("venda", "usuario", "categoria")]
+    paths, _ = jobs.build_marts(spark, *args, f"{tmp_dir}/marts")
+    serving = f"{tmp_dir}/checked"
+    jobs.publish_marts_atomically(spark, paths, serving, "2020-01-09")
+    old = jobs.read_serving(spark, serving)[0]["tables"]
+    jobs.publish_marts_atomically(spark, paths, serving, "2020-01-10")
+    assert jobs.check_serving(spark, paths, serving, "2020-01-10").where("consistent").count() == 7
+
+    # Made up: a version with one table of the day before, one cut short and one missing.
+    meta = jobs.read_serving(spark, serving)[0]
+    meta["tables"]["dim_usuarios"] = old["dim_usuarios"]
+    spark.read.parquet(paths["dim_data"]).limit(1).write.mode("overwrite").parquet(meta["tables"]["dim_data"])
+    del meta["tables"]["fato_vendas"]
+    fs.publish_pointer(spark, f"{serving}/{jobs.CURRENT_POINTER}", json.dumps(meta))
+    found = {r.serving_name: r for r in jobs.check_serving(spark, paths, serving, "2020-01-10").collect()}
+    assert {n for n, r in found.items() if not r.consistent} == {"dim_usuarios", "dim_data", "fato_vendas"}
+    assert found["dim_usuarios"].run_date == dt.date(2020, 1, 9)
+    assert found["dim_data"].serving_rows == 1
+    assert found["fato_vendas"].run_date is None and found["fato_vendas"].serving_rows is None
+
+
+def test_backfill_empties_a_day_without_rows(spark, tmp_dir):
+    # Made-up sales for the test.
+    rows = [(dt.date(2020, 1, day), 1, 1, 1, dt.date(2019, 1, 1), None) for day in (6, 7)]
+    snapshots = spark.createDataFrame(rows, VENDA_SNAPSHOT)
+    out = jobs.backfill_fact(snapshots, f"{tmp_dir}/by_day")
+    jobs.backfill_fact(snapshots.where("run_date = '2020-01-06'"), out, ["2020-01-06", "2020-01-07"])
+    assert [str(r.run_date) for r in spark.read.parquet(out).collect()] == ["2020-01-06"]
+
+
+def test_staging_reads_only_the_named_files(spark, tmp_dir):
+    # Made up: the same category file landed twice under different names.
+    paths = []
+    for name in "ab":
+        paths.append(f"{tmp_dir}/files/raw/categoria/run_date=2020-01-06/{name}")
+        spark.createDataFrame([(1, "x")], "id long, nome_categoria string").write.parquet(paths[-1])
+    jobs.stage_snapshot(spark, f"{tmp_dir}/files/raw", f"{tmp_dir}/files/stage", "categoria", "2020-01-06",
+                        files=paths[1:])
+    assert snapshot_read(spark, f"{tmp_dir}/files/stage", "categoria", "2020-01-06").count() == 1
