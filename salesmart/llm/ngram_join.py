@@ -106,10 +106,12 @@ def prefix_keys(grams: np.ndarray, percent: int, levels: tuple[int, ...], empty:
 def link_unit(sets: list[np.ndarray], sides: np.ndarray, percent: int, levels: tuple[int, ...]) -> np.ndarray:
     """For each set, the first one that it is linked with, directly or through others.
 
-    Sets of the same side are not compared, unless the side is negative.
+    Sets of the same side are not compared, unless the side is negative. Two sets meet at
+    the level of the larger one, which says how many keys they must share.
     """
     label = np.arange(len(sets))
     keys, needed = zip(*(prefix_keys(s, percent, levels, empty=True) for s in sets))
+    needed = np.array(needed)
     _, keys_at = np.unique(np.concatenate(keys), return_inverse=True)
     owner = np.repeat(label, [len(k) for k in keys])
     posted = owner[np.argsort(keys_at, kind="stable")]
@@ -125,7 +127,8 @@ def link_unit(sets: list[np.ndarray], sides: np.ndarray, percent: int, levels: t
         if lengths.sum() == len(own):
             continue
         at = np.repeat(begins[own] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-        others = np.flatnonzero(np.bincount(posted[at], minlength=i)[:i] >= needed[i])
+        least = np.where(sizes[:i] > sizes[i], needed[:i], needed[i])
+        others = np.flatnonzero(np.bincount(posted[at], minlength=i)[:i] >= least)
         others = others[(label[others] != label[i]) & ((sides[i] < 0) | (sides[others] != sides[i]))
                         & (100 * np.minimum(sizes[others], sizes[i]) >= percent * np.maximum(sizes[others], sizes[i]))]
         if not len(others):

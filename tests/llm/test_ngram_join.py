@@ -4,7 +4,7 @@ import re
 import pytest
 
 from salesmart.llm import ngram_join
-from salesmart.llm.ngram_join import join_similar
+from salesmart.llm.ngram_join import join_similar, size_levels
 from tests.llm.samples import no_documents, odd_documents, prose
 
 
@@ -63,3 +63,16 @@ def test_other_thresholds_and_no_documents(spark):
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in join_similar(docs, n=5, percent=80).collect()}
     assert found == by_hand(texts, 5, 80)
     assert join_similar(no_documents(spark)).count() == 0
+
+
+@pytest.mark.parametrize("n, percent", [(3, 90), (5, 80)])
+def test_shortened_copies_with_larger_keys(spark, n, percent):
+    texts = {}
+    for first in [size for size in size_levels(percent) if size < 600]:
+        for size in (first, first + 1, first * 100 // percent):
+            words = [f"w{len(texts)}x{k}" for k in range(size + n - 1)]
+            for kept in (size, size - 1, -(-size * percent // 100)):
+                texts[len(texts)] = " ".join(words[:kept + n - 1])
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in join_similar(docs, n=n, percent=percent).collect()}
+    assert found == by_hand(texts, n, percent)
