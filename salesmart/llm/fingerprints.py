@@ -27,6 +27,9 @@ BANDS = 16
 PERIOD = 4096  # steps after which the random walk's table repeats
 CLASSES = 256  # of characters
 BLOCK_CHARS = 6_000_000  # walked at a time; a longer text is a block by itself
+# Members of a band that are compared in one place. A larger band is cut into blocks, and
+# every pair of blocks is compared.
+BLOCK_MEMBERS = 2000
 
 
 def stay_table() -> np.ndarray:
@@ -111,35 +114,92 @@ def add_fingerprints(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
         embed, ", ".join([*kinds, *(f"`{name}` string" for name in columns.values())]))
 
 
+def share_in_common(equal: np.ndarray) -> np.ndarray:
+    """Estimated share of the embedded text in common, from the share of equal samples."""
+    jaccard = np.maximum(0.0, (equal - 1 / 256) / (1 - 1 / 256))  # eight bits agree by chance
+    return 2 * jaccard / (1 + jaccard)
+
+
 @F.pandas_udf(DoubleType())
 def likeness(one: pd.Series, other: pd.Series) -> pd.Series:
     """Estimated share of the embedded text that two fingerprints' texts have in common, 0 to 1."""
     a, b = (np.frombuffer("".join(x).encode(), "S2").reshape(-1, SAMPLES) for x in (one, other))
-    equal = (a == b).mean(axis=1)
-    jaccard = np.maximum(0.0, (equal - 1 / 256) / (1 - 1 / 256))  # eight bits agree by chance
-    return pd.Series(2 * jaccard / (1 + jaccard))
+    return pd.Series(share_in_common((a == b).mean(axis=1)))
 
 
 def find_matches(prints: DataFrame, key: str = "doc_id", least: float = 0.7) -> DataFrame:
     """For each fingerprint, the smallest key that shares a band with it and is alike.
 
     Returns the key, ``match_id`` and ``match_likeness``; only keys with a smaller match.
-    Each band compares its members with its smallest one, never with each other.
+    Each band first compares its members with its smallest one, which settles most
+    copies. The others meet all members that could still be a smaller match.
     """
     width = 2 * SAMPLES // BANDS
     bands = prints.select(F.col(key).alias("id"), F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
         lambda k: F.xxhash64(k, F.substring("fingerprint", k * width + 1, F.lit(width)))))).select(
         "id", F.col("col").alias("band"))
-    first = bands.groupBy("band").agg(F.min("id").alias("match_id"), F.count("*").alias("n")).where("n > 1")
-    pairs = bands.join(written(first.drop("n"), "bands"), "band").where("id > match_id").select("id", "match_id").distinct()
+    first = written(bands.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1"), "bands")
+    members = written(bands.join(first, "band").where("id > first"), "band-members")
     of = lambda name: prints.select(F.col(key).alias(name), F.col("fingerprint").alias(f"{name}_print"))
-    alike = pairs.join(of("id"), "id").join(of("match_id"), "match_id").select(
-        "id", "match_id", likeness("id_print", "match_id_print").alias("match_likeness"))
-    return alike.where(F.col("match_likeness") >= least).groupBy("id").agg(
+    pairs = members.select("id", F.col("first").alias("match_id")).distinct()
+    alike = written(pairs.join(of("id"), "id").join(of("match_id"), "match_id").select(
+        "id", "match_id", likeness("id_print", "match_id_print").alias("match_likeness")).where(
+        F.col("match_likeness") >= least).groupBy("id").agg(
+        F.min(F.struct("match_id", "match_likeness")).alias("m")).select("id", "m.*"), "first-matches")
+    later = compare_members(prints.select(F.col(key).alias("id"), F.unhex("fingerprint").alias("print")),
+                            members.where("n > 2").join(alike.select("id", "match_id"), "id", "left"), least)
+    return alike.union(later).groupBy("id").agg(
         F.min(F.struct("match_id", "match_likeness")).alias("m")).select(F.col("id").alias(key), "m.*")
 
 
+def compare_members(prints: DataFrame, members: DataFrame, least: float) -> DataFrame:
+    """Matches (``id``, ``match_id``, ``match_likeness``) behind the smallest member of each band.
+
+    ``members`` has ``id``, ``band``, its smallest member ``first``, and the smallest match so
+    far (``match_id``). A member looks for one below that match, or below itself without one.
+    """
+    members = members.select("id", "band", F.coalesce("match_id", "id").alias("below"),
+                             (F.coalesce("match_id", "id") > F.col("first")).alias("looks"))
+    blocks = lambda n: F.ceil(F.col(n) / BLOCK_MEMBERS)
+    bands = written(members.groupBy("band").agg(
+        F.min("id").alias("second"), F.max(F.when(F.col("looks"), F.col("below"))).alias("top"),
+        F.count("*").alias("n")).where("second < top").select("band", "second", "top", blocks("n").alias("blocks")), "open-bands")
+    rows = written(members.join(bands, "band").select(
+        "id", "band", "below", "blocks", F.explode(F.filter(F.array(
+            F.when(F.col("looks") & (F.col("below") > F.col("second")), F.lit(True)),
+            F.when(F.col("id") < F.col("top"), F.lit(False))), lambda x: x.isNotNull())).alias("looks")), "open-members")
+    units = rows.count() // BLOCK_MEMBERS + 1
+    own, other = F.pmod(F.xxhash64("id"), F.col("blocks")), F.col("other")
+    # Small bands go to a unit with others, a block of a large one meets every block.
+    dealt = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+        "id", "band", "below", "looks", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("band"), F.lit(units))).otherwise(
+            F.xxhash64("band", F.when(F.col("looks"), own).otherwise(other),
+                       F.when(F.col("looks"), other).otherwise(own))).alias("unit"))
+
+    def compare(unit: pa.Table) -> pa.Table:
+        unit = unit.sort_by([("band", "ascending"), ("id", "ascending")])
+        ids, below, looks, band = (unit[c].to_numpy() for c in ("id", "below", "looks", "band"))
+        samples = np.frombuffer(b"".join(unit["print"].to_pylist()), np.uint8).reshape(-1, SAMPLES)
+        found = []
+        edges = [0, *(np.flatnonzero(band[1:] != band[:-1]) + 1).tolist(), len(ids)]
+        for a, b in zip(edges[:-1], edges[1:]):
+            open_rows = a + np.flatnonzero(looks[a:b])
+            for j in (a + np.flatnonzero(~looks[a:b])).tolist():
+                open_rows = open_rows[below[open_rows] > ids[j]]
+                if not len(open_rows):
+                    break
+                near = share_in_common(np.count_nonzero(samples[open_rows] == samples[j], axis=1) / SAMPLES)
+                alike = near >= least
+                found += [(i, int(ids[j]), x) for i, x in zip(ids[open_rows[alike]].tolist(), near[alike].tolist())]
+                open_rows = open_rows[~alike]
+        return pa.table({name: pa.array([row[k] for row in found], kind) for k, (name, kind) in enumerate(
+            (("id", pa.int64()), ("match_id", pa.int64()), ("match_likeness", pa.float64())))})
+
+    return dealt.join(prints, "id").groupBy("unit").applyInArrow(
+        compare, "id long, match_id long, match_likeness double")
+
+
 def compare_edits(rows: DataFrame) -> DataFrame:
     """How alike each document is to its edited text and to the next document.
 

@@ -1,7 +1,9 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from salesmart.llm import fingerprints
 from salesmart.llm.fingerprints import add_fingerprints, compare_edits, find_matches, likeness, stay_table, walk
 from tests.llm.samples import no_documents, odd_documents, prose
 import numpy as np
@@ -57,3 +59,44 @@ def test_comparison_columns(spark):
     assert all(r.near_edited == r.near_next == 1 and r.n_chars == len(texts[r.doc_id] or "") for r in found)
     empty = no_documents(spark).select("doc_id", F.col("doc_id").alias("next_id"), "text", F.col("text").alias("edited"))
     assert compare_edits(empty).count() == 0
+
+
+def test_near_copies_behind_the_first_of_every_band(spark):
+    rng = random.Random(6)
+    copy = rng.randbytes(128)
+    rows = []
+    for k in range(16):  # each shares one part with the copies, and together they share all
+        other = bytearray(rng.randbytes(128))
+        other[8 * k:8 * k + 8] = copy[8 * k:8 * k + 8]
+        rows.append((k, other.hex()))
+    rows += [(20, copy.hex()), (21, copy[:-1].hex() + "00"), (22, copy.hex())]
+    prints = spark.createDataFrame(rows, "doc_id long, fingerprint string")
+    assert {r.doc_id: r.match_id for r in find_matches(prints).collect()} == {21: 20, 22: 20}
+
+
+@pytest.mark.parametrize("block", [2000, 3])
+def test_edited_texts_find_their_smallest_match(spark, monkeypatch, block):
+    monkeypatch.setattr(fingerprints, "BLOCK_MEMBERS", block)
+    rng, texts = random.Random(7), []
+    for _ in range(40):
+        text = prose(rng, 150)
+        for edits in (0, 2, 4, 6, 9):
+            changed = list(text)
+            for _ in range(edits):
+                changed[rng.randrange(len(changed))] = rng.choice(["", "x", "yz"])
+            texts.append("".join(changed))
+    rng.shuffle(texts)
+    prints = add_fingerprints(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                              {"text": "fingerprint"}).cache()
+    samples = {r.doc_id: np.frombuffer(bytes.fromhex(r.fingerprint), np.uint8) for r in prints.collect()}
+    width = 128 // fingerprints.BANDS
+    alike, together = {}, {}
+    for i in samples:
+        for j in range(i):
+            equal = samples[i] == samples[j]
+            if fingerprints.share_in_common(equal.mean()) >= 0.7:
+                alike.setdefault(i, j)
+                if equal.reshape(-1, width).all(axis=1).any():
+                    together.setdefault(i, j)
+    found = {r.doc_id: r.match_id for r in find_matches(prints).collect()}
+    assert found == together
