@@ -100,3 +100,4 @@ def test_edited_texts_find_their_smallest_match(spark, monkeypatch, block):
                     together.setdefault(i, j)
     found = {r.doc_id: r.match_id for r in find_matches(prints).collect()}
     assert found == together
+    assert len(alike) > 60 and len(found) >= 0.95 * len(alike)
