@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.llm.keys import with_row_key
 from salesmart.session import written
 
 # Rows of a group that meet one copy of its kept text. Larger groups are salted.
@@ -36,47 +37,54 @@ def group_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     Returns the key, ``keep_id`` (the smallest key of equal texts), ``group_size``,
     ``kept`` and ``text_sha256`` of the normalised text. Null texts count as
-    empty, and empty texts are copies of each other. Other columns are ignored.
-    Keys must be unique.
+    empty, and empty texts are copies of each other. Other columns are ignored. Of
+    repeated rows, one is ``kept``.
     """
-    texts = docs.select(F.col(key).alias("id"), normalised(F.col(text)).alias("body")).withColumn(
+    docs, row = with_row_key(docs, key)
+    return mark_copies(docs, row, key, text, content_hash).drop("row")
+
+
+def mark_copies(docs: DataFrame, row: str, key: str, text: str,
+                content_hash: Callable[[Column], Column] = F.md5) -> DataFrame:
+    """As :func:`group_copies`, with the column ``row`` that tells rows apart and rises with the key."""
+    texts = docs.select(F.col(row).alias("row"), F.col(key).alias("id"), normalised(F.col(text)).alias("body")).withColumn(
         "hash", content_hash("body"))
-    hashes = written(texts.select("id", "hash", F.sha2("body", 256).alias("text_sha256")), "hashes")
+    hashes = written(texts.select("row", "id", "hash", F.sha2("body", 256).alias("text_sha256")), "hashes")
     groups = written(hashes.groupBy("hash").agg(
-        F.min("id").alias("keep_id"), F.count("*").alias("n")).where("n > 1"), "copy-groups")
+        F.min("row").alias("keep_row"), F.min("id").alias("keep_id"), F.count("*").alias("n")).where("n > 1"), "copy-groups")
 
     repeated = groups.select(bucket(F.col("hash")).alias("bucket")).distinct()
     copies = written(
         texts.withColumn("bucket", bucket(F.col("hash")))
         .join(F.broadcast(repeated), "bucket", "left_semi").join(groups, "hash")
-        .select("id", "hash", "body", "keep_id", F.ceil(F.col("n") / ROWS_PER_SALT).alias("salts")),
+        .select("row", "id", "hash", "body", "keep_row", F.ceil(F.col("n") / ROWS_PER_SALT).alias("salts")),
         "copies")
-    stays = copies.where("id = keep_id").select(
+    stays = copies.where("row = keep_row").select(
         "hash", F.col("body").alias("kept_body"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("salts") - 1)).alias("salt"))
     collided = written(
-        copies.withColumn("salt", F.pmod(F.xxhash64("id"), F.col("salts")))
-        .join(stays, ["hash", "salt"]).where("body != kept_body").select("id", "hash", "body"),
+        copies.withColumn("salt", F.pmod(F.xxhash64("row"), F.col("salts")))
+        .join(stays, ["hash", "salt"]).where("body != kept_body").select("row", "id", "hash", "body"),
         "hash-collisions")
 
     # Texts that only share their hash with the kept one are grouped by themselves.
     apart = collided.groupBy("hash", "body").agg(
-        F.min("id").alias("own_keep"), F.count("*").alias("own_n"))
-    apart = collided.join(apart, ["hash", "body"]).select("id", "own_keep", "own_n")
+        F.min("row").alias("own_row"), F.min("id").alias("own_keep"), F.count("*").alias("own_n"))
+    apart = collided.join(apart, ["hash", "body"]).select("row", "own_row", "own_keep", "own_n")
     sizes = written(groups.join(
         collided.groupBy("hash").agg(F.count("*").alias("n_apart")), "hash", "left").select(
-        "hash", "keep_id", (F.col("n") - F.coalesce("n_apart", F.lit(0))).alias("n")), "copy-sizes")
-    keep = F.coalesce("own_keep", "keep_id", "id")
-    return (hashes.join(sizes, "hash", "left").join(apart, "id", "left").select(
-        F.col("id").alias(key), keep.alias("keep_id"),
+        "hash", "keep_row", "keep_id", (F.col("n") - F.coalesce("n_apart", F.lit(0))).alias("n")), "copy-sizes")
+    return (hashes.join(sizes, "hash", "left").join(apart, "row", "left").select(
+        "row", F.col("id").alias(key), F.coalesce("own_keep", "keep_id", "id").alias("keep_id"),
         F.coalesce("own_n", "n", F.lit(1)).cast("long").alias("group_size"),
-        (F.col("id") == keep).alias("kept"), "text_sha256"))
+        (F.col("row") == F.coalesce("own_row", "keep_row", "row")).alias("kept"), "text_sha256"))
 
 
 def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without those that equal one with a smaller key."""
-    dropped = group_copies(docs, key, text).where(~F.col("kept")).select(key)
-    return docs.join(written(dropped, "dropped-copies"), key, "left_anti").select(docs.columns)
+    """One of all documents with equal texts: the one with the smallest key, once if its row is repeated."""
+    rows, row = with_row_key(docs, key)
+    dropped = mark_copies(rows, row, key, text).where(~F.col("kept")).select(F.col("row").alias(row))
+    return rows.join(written(dropped, "dropped-copies"), row, "left_anti").select(docs.columns)
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:

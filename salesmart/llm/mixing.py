@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.llm.keys import with_row_key
 from salesmart.llm.offsets import running_offsets
 from salesmart.session import written
 
@@ -75,7 +76,8 @@ def training_position(done: Column, start: Column, end: Column) -> Column:
 
 
 def plan_mix(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text",
-             schedules=dealt_schedules, max_repeats: int = MAX_REPEATS, seed: int = 17) -> DataFrame:
+             schedules=dealt_schedules, max_repeats: int = MAX_REPEATS, seed: int = 17,
+             others: tuple[str, ...] = ()) -> DataFrame:
     """How many words of each document the mix takes, and when.
 
     Returns the key, ``size`` (words), ``source_size``, ``target`` (words wanted of the
@@ -83,11 +85,12 @@ def plan_mix(docs: DataFrame, key: str = "doc_id", source: str = "source", text:
     and ``position`` in training, from 0 to 1. A source's last document is taken in
     part, so that its words meet the target. Null texts have no words. The order within
     a source depends on the keys and the seed alone. Totals of sources (a row for each)
-    go through the driver. Repeated rows are taken one after another.
+    go through the driver. Repeated rows are taken one after another. The
+    columns ``others`` are returned as well.
     """
     rows = written(docs.select(
         F.col(key).alias("id"), F.col(source).alias("source"),
-        F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(WORD)).cast("long").alias("size")), "sizes")
+        F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(WORD)).cast("long").alias("size"), *others), "sizes")
     totals = {r["source"]: (r["size"], r["n"]) for r in rows.groupBy("source").agg(
         F.sum("size").alias("size"), F.count("*").alias("n")).collect()}
     sizes = {s: size for s, (size, _) in totals.items()}
@@ -100,7 +103,7 @@ def plan_mix(docs: DataFrame, key: str = "doc_id", source: str = "source", text:
 
     placed = running_offsets(
         rows.join(F.broadcast(known), F.col("source").eqNullSafe(F.col("name"))).select(
-            "source_no", "id", "size", F.xxhash64(F.lit(seed), "id").alias("dealt")),
+            "source_no", "id", "size", F.xxhash64(F.lit(seed), "id").alias("dealt"), *others),
         "source_no", "dealt", "size", sum(n for _, n in totals.values()))
     quota = F.round("target").cast("long")
     start = lambda k: F.col("offset") + k * F.col("source_size")
@@ -111,7 +114,7 @@ def plan_mix(docs: DataFrame, key: str = "doc_id", source: str = "source", text:
         lambda x: x["words"] > 0)
     return placed.join(F.broadcast(known), "source_no").withColumn("uses", uses).select(
         F.col("id").alias(key), "size", "source_size", "target",
-        F.aggregate("uses", F.lit(0).cast("long"), lambda total, x: total + x["words"]).alias("taken"), "uses")
+        F.aggregate("uses", F.lit(0).cast("long"), lambda total, x: total + x["words"]).alias("taken"), "uses", *others)
 
 
 def mix_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
@@ -120,12 +123,13 @@ def mix_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", **op
     A document appears once for each use. Where only part of it is taken, its text
     keeps its first words, joined by single spaces.
     """
-    uses = written(plan_mix(docs, key, text=text, **options).select(
-        F.col(key).alias("mixed_id"), "size", F.inline("uses")), "mix")
+    rows, row = with_row_key(docs, key)
+    uses = written(plan_mix(rows, key, text=text, others=(row,) if row != key else (), **options).select(
+        F.col(row).alias("mixed_row"), "size", F.inline("uses")), "mix")
     first_words = F.array_join(F.slice(F.regexp_extract_all(F.col(text), F.lit(WORD), F.lit(0)),
                                        F.lit(1), F.col("mixed_words").cast("int")), " ")
     uses = uses.withColumnsRenamed({"size": "mixed_size", "words": "mixed_words", "position": "mixed_at"})
-    return (docs.join(uses, F.col(key) == F.col("mixed_id"))
+    return (rows.join(uses, F.col(row) == F.col("mixed_row"))
             .withColumn(text, F.when(F.col("mixed_words") == F.col("mixed_size"), F.col(text)).otherwise(first_words))
             .repartitionByRange("mixed_at", key).sortWithinPartitions("mixed_at", key).select(docs.columns))
 

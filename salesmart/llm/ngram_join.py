@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.components import connected_components
+from salesmart.llm.keys import with_row_key
 from salesmart.llm.words import mixed, word_blocks
 from salesmart.session import written
 
@@ -228,9 +229,10 @@ def compare_candidates(texts: DataFrame, near: DataFrame, n: int, percent: int)
 
 def drop_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 3,
                  percent: int = 90) -> DataFrame:
-    """The documents without those linked to one with a smaller key."""
-    joined = join_similar(docs, key, text, n, percent).where(F.col(key) != F.col("component_id"))
-    return docs.join(written(joined.select(key), "dropped-copies"), key, "left_anti").select(docs.columns)
+    """The documents without those linked to one with a smaller key, or to an earlier row with the same key."""
+    rows, row = with_row_key(docs, key)
+    joined = join_similar(rows, row, text, n, percent).where(F.col(row) != F.col("component_id"))
+    return rows.join(written(joined.select(row), "dropped-copies"), row, "left_anti").select(docs.columns)
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -38,3 +38,13 @@ def test_large_group_is_salted(spark):
     docs = spark.range(2500).select(F.col("id").alias("doc_id"), F.lit("same text").alias("text"))
     row = group_copies(docs).groupBy("keep_id", "group_size").count().collect()
     assert [tuple(r) for r in row] == [(0, 2500, 2500)]
+
+
+def test_repeated_rows_leave_one(spark):
+    docs = spark.createDataFrame([(2, "a b"), (2, "a b"), (2, "c"), (3, "c"), (1, "d"), (4, "d"), (4, "e"), (None, "e"), (None, "f")],
+                                 "doc_id long, text string")
+    assert {tuple(r) for r in drop_copies(docs).collect()} == {(2, "a b"), (2, "c"), (1, "d"), (4, "e"), (None, "f")}
+    assert drop_copies(docs).count() == 5
+    for content_hash in (F.md5, lambda text: F.lit(1)):
+        marked = group_copies(docs, content_hash=content_hash).collect()
+        assert len(marked) == 9 and sum(r.kept for r in marked) == 5

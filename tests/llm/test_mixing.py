@@ -67,3 +67,10 @@ def test_mixed_documents_hold_the_planned_words(spark):
         words[r.doc_id] = words.get(r.doc_id, 0) + count_words(r.text)
     assert words == {r.doc_id: r.taken for r in plan_mix(docs).collect() if r.taken}
     assert mix_documents(no_documents(spark)).count() == 0
+
+
+def test_repeated_rows_have_their_own_uses(spark):
+    docs, _ = odd_documents(spark)
+    twice = docs.union(docs)
+    taken = plan_mix(twice).agg(F.sum("taken")).first()[0]
+    assert sum(count_words(r.text) for r in mix_documents(twice).collect()) == taken

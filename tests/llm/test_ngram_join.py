@@ -4,7 +4,7 @@ import re
 import pytest
 
 from salesmart.llm import ngram_join
-from salesmart.llm.ngram_join import join_similar, size_levels
+from salesmart.llm.ngram_join import drop_similar, join_similar, size_levels
 from tests.llm.samples import no_documents, odd_documents, prose
 
 
@@ -76,3 +76,11 @@ def test_shortened_copies_with_larger_keys(spark, n, percent):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in join_similar(docs, n=n, percent=percent).collect()}
     assert found == by_hand(texts, n, percent)
+
+
+def test_repeated_rows_leave_one(spark):
+    text = " ".join(f"w{k}" for k in range(60))
+    docs = spark.createDataFrame([(1, text), (1, text), (1, text + " end"), (1, "other text of few words"), (0, "a b c d")],
+                                 "doc_id long, text string")
+    kept = sorted(drop_similar(docs).collect())
+    assert [r.doc_id for r in kept] == [0, 1, 1] and len({r.text[:5] for r in kept}) == 3
