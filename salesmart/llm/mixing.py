@@ -77,13 +77,14 @@ def training_position(done: Column, start: Column, end: Column) -> Column:
 
 def plan_mix(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text",
              schedules=dealt_schedules, max_repeats: int = MAX_REPEATS, seed: int = 17,
-             others: tuple[str, ...] = ()) -> DataFrame:
+             others: tuple[str, ...] = (), whole: bool = False) -> DataFrame:
     """How many words of each document the mix takes, and when.
 
     Returns the key, ``size`` (words), ``source_size``, ``target`` (words wanted of the
     source), ``taken`` (repeats counted) and ``uses``: for each repeat its ``words``
     and ``position`` in training, from 0 to 1. A source's last document is taken in
-    part, so that its words meet the target. Null texts have no words. The order within
+    part, so that its words meet the target; with ``whole``, it is taken whole or left
+    out, whichever is nearer to the target. Null texts have no words. The order within
     a source depends on the keys and the seed alone. Totals of sources (a row for each)
     go through the driver. Repeated rows are taken one after another. The
     columns ``others`` are returned as well.
@@ -107,9 +108,11 @@ def plan_mix(docs: DataFrame, key: str = "doc_id", source: str = "source", text:
         "source_no", "dealt", "size", sum(n for _, n in totals.values()))
     quota = F.round("target").cast("long")
     start = lambda k: F.col("offset") + k * F.col("source_size")
+    fitting = lambda k: F.least(F.col("size"), quota - start(k))
+    words = (lambda k: F.when(2 * fitting(k) >= F.col("size"), F.col("size")).otherwise(0)) if whole else fitting
     uses = F.filter(
         F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), lambda k: F.struct(
-            F.least(F.col("size"), quota - start(k)).alias("words"),
+            words(k).alias("words"),
             training_position(F.try_divide(start(k), F.col("target")), F.col("first"), F.col("last")).alias("position"))),
         lambda x: x["words"] > 0)
     return placed.join(F.broadcast(known), "source_no").withColumn("uses", uses).select(
@@ -120,17 +123,12 @@ def plan_mix(docs: DataFrame, key: str = "doc_id", source: str = "source", text:
 def mix_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """The documents of the mix, in training order.
 
-    A document appears once for each use. Where only part of it is taken, its text
-    keeps its first words, joined by single spaces.
+    A document appears once for each use, always with its whole text.
     """
     rows, row = with_row_key(docs, key)
-    uses = written(plan_mix(rows, key, text=text, others=(row,) if row != key else (), **options).select(
-        F.col(row).alias("mixed_row"), "size", F.inline("uses")), "mix")
-    first_words = F.array_join(F.slice(F.regexp_extract_all(F.col(text), F.lit(WORD), F.lit(0)),
-                                       F.lit(1), F.col("mixed_words").cast("int")), " ")
-    uses = uses.withColumnsRenamed({"size": "mixed_size", "words": "mixed_words", "position": "mixed_at"})
+    uses = written(plan_mix(rows, key, text=text, others=(row,) if row != key else (), whole=True, **options).select(
+        F.col(row).alias("mixed_row"), F.explode("uses.position").alias("mixed_at")), "mix")
     return (rows.join(uses, F.col(row) == F.col("mixed_row"))
-            .withColumn(text, F.when(F.col("mixed_words") == F.col("mixed_size"), F.col(text)).otherwise(first_words))
             .repartitionByRange("mixed_at", key).sortWithinPartitions("mixed_at", key).select(docs.columns))
 
 

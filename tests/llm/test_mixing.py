@@ -59,18 +59,27 @@ def test_running_offsets_over_many_slices(spark, monkeypatch):
 
 
 def test_mixed_documents_hold_the_planned_words(spark):
-    docs, _ = odd_documents(spark)
+    docs, texts = odd_documents(spark)
     mixed = mix_documents(docs)
     assert mixed.columns == docs.columns
     words = {}
     for r in mixed.collect():
+        assert r.text == texts[r.doc_id]
         words[r.doc_id] = words.get(r.doc_id, 0) + count_words(r.text)
-    assert words == {r.doc_id: r.taken for r in plan_mix(docs).collect() if r.taken}
+    assert words == {r.doc_id: r.taken for r in plan_mix(docs, whole=True).collect() if r.taken}
     assert mix_documents(no_documents(spark)).count() == 0
 
 
 def test_repeated_rows_have_their_own_uses(spark):
     docs, _ = odd_documents(spark)
     twice = docs.union(docs)
-    taken = plan_mix(twice).agg(F.sum("taken")).first()[0]
+    taken = plan_mix(twice, whole=True).agg(F.sum("taken")).first()[0]
     assert sum(count_words(r.text) for r in mix_documents(twice).collect()) == taken
+
+
+def test_last_document_is_taken_whole_where_that_is_nearer(spark):
+    docs = spark.range(80).select(
+        F.col("id").alias("doc_id"), F.lit("w " * 10).alias("text"), (F.col("id") % 2).cast("string").alias("source"))
+    schedules = lambda s: {"0": Schedule(1, 1), "1": Schedule(1.4, 1.4)}  # targets of 333 and 467 words
+    found = mix_documents(docs, schedules=schedules).groupBy("source").agg(F.sum(F.regexp_count("text", F.lit("w")))).collect()
+    assert dict(found) == {"0": 330, "1": 470}
