@@ -4,15 +4,14 @@ Only the number of pieces of each length matters for the packing, so a histogram
 is all that the planner sees. A linear programme over configurations (sets of
 lengths that fit one sequence) gives most sequences: multiplicative weights price
 the lengths, a knapsack over the capacity finds the best-priced configurations,
-and their amounts are rounded down. What is left is packed largest first, where it
-fits best.
+and their amounts become whole numbers by carrying fractions on to the next one. What
+is left is packed largest first, where it fits best.
 """
 
 from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
@@ -21,62 +20,25 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from salesmart.llm.offsets import running_offsets
+from salesmart.llm.token_ids import TokenIds
 from salesmart.session import written
 
 CAPACITY = 2048
 END_ID = b"\0\0\0\0"  # id 0 after each document
-CACHED_WORDS = 500_000
 GROUP_CHARS = 1_000_000  # texts whose new words are encoded together
 
 PRICE_STEP = 0.1  # how fast the price of a length falls where its cover is ahead
 PRICINGS = 60  # rounds of the multiplicative weights method
 NEAR_BEST = 0.005  # configurations this close to the best price count as best
 STEP = 0.1  # part of the scarcest length that one configuration takes at once
-PLANNED = 0.7  # part of the programme's amounts that is used; the rest stays for the best fit
+SHARES = (0.9, 0.7, 0.5, 0.3, 0.1, 0.0)  # parts of the programme's amounts to try; the rest goes to the best fit
+SLACK = 0.0002  # more sequences than the best of these plans that a larger share may cost
 
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
-class WordIds:
-    """Token ids (little-endian bytes) of texts, with each distinct word encoded once.
-
-    The tokenizer drops white space and never joins characters across it, nor a
-    letter with the full stop or comma after it, and it ignores ASCII case.
-    """
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer = tokenizer
-        self.known: dict[str, bytes] = {}
-        self.stems: dict[str, bytes] = {}
-
-    def learn(self, words: set[str]) -> None:
-        """Encode the plain forms of new words at once, then put the words together."""
-        def plain(word: str) -> tuple[str, str]:
-            mark = word[-1:] if word[-1:] in (".", ",") and word[-2:-1].isalpha() else ""
-            stem = word[:-1] if mark else word
-            return (stem.lower() if stem.isascii() and "|" not in stem else stem), mark
-
-        if len(self.stems) > CACHED_WORDS:
-            self.stems = {}
-        forms = {word: plain(word) for word in words}
-        new = list({x for form in forms.values() for x in form}.difference(self.stems))
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        stems = self.stems
-        stems.update((x, array("I", e.ids).tobytes()) for x, e in zip(new, found))
-        self.known.update((word, stems[stem] + stems[mark]) for word, (stem, mark) in forms.items())
-
-    def of(self, texts: list[str]) -> list[bytes]:
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        if new := set().union(*words).difference(self.known):
-            self.learn(new)
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
-
-
 def in_groups(texts: pa.Array, most_chars: int) -> Iterator[list[str]]:
     """The texts in order, null as empty, in lists of about ``most_chars`` characters."""
     group, size = [], 0
@@ -98,8 +60,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text:
     names = [x.split()[0] for x in PIECES.split(", ")]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        words = WordIds(Tokenizer.from_str(model.value))
+        words = TokenIds(model.value)
         for batch in batches:
             rows, pieces = [], ([], [], [], [])
             encoded = chain.from_iterable(map(words.of, in_groups(batch.column(1), GROUP_CHARS)))
@@ -169,28 +130,38 @@ def solve_configurations(counts: np.ndarray) -> dict[tuple[int, ...], float]:
     return {k: v * scale for k, v in amounts.items()}
 
 
+def use_amounts(counts: np.ndarray, amounts: list[tuple[tuple[int, ...], float]],
+                share: float) -> list[tuple[tuple[int, ...], int]]:
+    """A plan that takes ``share`` of the programme's amounts and packs the rest by best fit."""
+    left, plan, due = counts.copy(), [], 0.0
+    for lengths, amount in amounts:
+        due += share * amount  # most amounts are below one; what is due is carried on
+        uses = int(min(due, *(left[x] // n for x, n in Counter(lengths).items())))
+        if uses > 0:
+            plan.append((lengths, uses))
+            due -= uses
+            for x in lengths:
+                left[x] -= uses
+    return plan + best_fit(left)
+
+
 def plan_sequences(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
     """Configurations and how many sequences use each; together they hold every piece once.
 
-    ``counts[l]`` is the number of pieces of length ``l``, up to the capacity.
+    ``counts[l]`` is the number of pieces of length ``l``, up to the capacity. The plan takes
+    as much of the linear programme as costs no more sequences than taking less of it, but for
+    a part of ``SLACK``.
     """
     capacity, left = len(counts) - 1, counts.astype(np.int64).copy()
-    plan = [((capacity,), int(left[capacity]))] if left[capacity] else []
+    whole = [((capacity,), int(left[capacity]))] if left[capacity] else []
     left[capacity] = 0
-
-    def use(lengths: tuple[int, ...], most: int) -> None:
-        uses = min(most, *(left[x] // n for x, n in Counter(lengths).items()))
-        if uses > 0:
-            plan.append((lengths, int(uses)))
-            for x in lengths:
-                left[x] -= uses
-
-    if left.any():
-        amounts = solve_configurations(left.astype(float))
-        for lengths, amount in sorted(amounts.items(), key=lambda x: (-sum(x[0]), -x[1], x[0])):
-            if sum(lengths) == capacity:  # others are left to the best fit
-                use(lengths, int(PLANNED * amount))
-    return plan + best_fit(left)
+    if not left.any():
+        return whole
+    amounts = sorted(solve_configurations(left.astype(float)).items(), key=lambda x: (-sum(x[0]), -x[1], x[0]))
+    amounts = [x for x in amounts if sum(x[0]) == capacity]  # others are left to the best fit
+    plans = [use_amounts(left, amounts, share) for share in SHARES]
+    sizes = [sum(uses for _, uses in plan) for plan in plans]
+    return whole + next(plan for plan, n in zip(plans, sizes) if n <= min(sizes) * (1 + SLACK))
 
 
 def best_fit(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from salesmart.llm import packing
 from salesmart.llm.packing import pack_documents, plan_sequences
 from tests.llm.samples import no_documents, odd_documents
 
@@ -72,3 +73,15 @@ def test_plans_of_random_histograms_hold_every_piece():
             assert sequences <= best_fit_decreasing(np.repeat(np.arange(101), counts).tolist(), 100)
         else:
             assert sequences <= 1.01 * counts @ np.arange(101) / 100 + 2
+
+
+def test_the_programme_fills_most_sequences(monkeypatch):
+    rng, fitted, best_fit = np.random.default_rng(3), [], packing.best_fit
+    monkeypatch.setattr(packing, "best_fit", lambda left: fitted.append(best_fit(left)) or fitted[-1])
+    for n, rest_share in ((10_000, 0.5), (1_000_000, 0.75)):
+        lengths = np.minimum(rng.lognormal(5.5, 1, n).astype(int) + 1, 2047)
+        plan = plan_sequences(np.bincount(lengths, minlength=2049))
+        total = sum(uses for _, uses in plan)
+        rest = next(x for x in fitted[-len(packing.SHARES):] if plan[-len(x):] == x)
+        assert sum(uses for _, uses in rest) < rest_share * total
+        assert total <= 1.0003 * lengths.sum() / 2048 + 1
