@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import model, quality, summaries
-from salesmart.operators.sellers import classify_seller_lines
+from salesmart.operators.sellers import classify_seller_lines, consolidate_sellers
 from salesmart.operators.snapshots import fact_by_run_date
 from salesmart.schemas import (
     CATEGORIA,
@@ -209,6 +209,18 @@ def stage_seller_lines(spark: SparkSession, lines: DataFrame, stage_zone: str, r
     return SellerStage(path, quarantine_path, bad_count)
 
 
+def consolidate_seller_table(spark: SparkSession, sellers: DataFrame, replies: DataFrame, lines: DataFrame,
+                             stage_zone: str, run_date, dataset: str = "usuario_consolidado") -> tuple[str, int]:
+    """Write one record per seller from all landed sources as the seller table of a run date.
+
+    Returns its path and how many sellers were carried over from earlier days.
+    """
+    path = snapshot_write(consolidate_sellers(sellers, replies, lines, run_date), stage_zone, dataset, run_date)
+    carried = quality.row_count(spark.read.parquet(path).where("carried"))
+    log.info("%d sellers carried over to %s", carried, as_date(run_date))
+    return path, carried
+
+
 # ---------------------------------------------------------------- marts
 
 # The column whose total describes each mart table after a build.

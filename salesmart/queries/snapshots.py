@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators import snapshots as ops
+from salesmart.operators import changes, snapshots as ops
 from salesmart.plans import history, jobs
 from salesmart.session import scratch_path
 from salesmart.sources.tables import read_table
@@ -77,6 +77,11 @@ def extract_sales_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).select(F.lit(EXTRACT_RUN_DATE).alias("run_date"), "*")
 
 
+def explain_revenue_change(spark: SparkSession, root: str) -> DataFrame:
+    """Causes of each category's change of revenue from one run date to the next."""
+    return changes.explain_revenue_change(read_table(spark, root, "venda_snapshot"))
+
+
 # Reference SQL (DuckDB).
 
 _COLS = "id_venda, id_funcionario, id_categoria, data_venda, venda"
@@ -151,3 +156,23 @@ FROM venda_snapshot
 STAGE_SALES_SNAPSHOT_SQL = f"SELECT {_COLS} FROM venda_snapshot WHERE run_date = DATE '2020-01-09'"
 
 EXTRACT_SALES_SNAPSHOT_SQL = f"SELECT DATE '2020-01-10' AS run_date, {_COLS} FROM venda"
+
+EXPLAIN_REVENUE_CHANGE_SQL = """
+WITH d AS (SELECT run_date, LAG(run_date) OVER (ORDER BY run_date) AS previous FROM (SELECT DISTINCT run_date FROM venda_snapshot)),
+s AS (SELECT d.run_date, d.previous, v.id_venda, v.id_categoria,
+             SUM(CASE WHEN v.run_date = d.previous THEN coalesce(v.venda, 0) ELSE 0 END) AS opening,
+             SUM(CASE WHEN v.run_date = d.run_date THEN coalesce(v.venda, 0) ELSE 0 END) AS closing,
+             COUNT(*) FILTER (v.run_date = d.previous) AS b, COUNT(*) FILTER (v.run_date = d.run_date) AS a
+      FROM d JOIN venda_snapshot v ON v.run_date IN (d.run_date, d.previous) WHERE d.previous IS NOT NULL GROUP BY ALL),
+c AS (SELECT s.*, closing - opening AS change,
+             CASE WHEN t.b = 0 THEN 'added' WHEN t.a = 0 THEN 'removed' WHEN s.a = 0 OR s.b = 0 THEN 'moved'
+                  ELSE 'corrected' END AS cause
+      FROM s JOIN (SELECT run_date, id_venda, SUM(a) AS a, SUM(b) AS b FROM s GROUP BY ALL) t USING (run_date, id_venda))
+SELECT run_date, previous AS previous_run_date, id_categoria, CAST(SUM(opening) AS DECIMAL(20,2)) AS opening,
+       CAST(SUM(CASE WHEN cause = 'added' THEN change ELSE 0 END) AS DECIMAL(20,2)) AS added,
+       CAST(SUM(CASE WHEN cause = 'removed' THEN change ELSE 0 END) AS DECIMAL(20,2)) AS removed,
+       CAST(SUM(CASE WHEN cause = 'moved' THEN change ELSE 0 END) AS DECIMAL(20,2)) AS moved,
+       CAST(SUM(CASE WHEN cause = 'corrected' THEN change ELSE 0 END) AS DECIMAL(20,2)) AS corrected,
+       CAST(SUM(closing) AS DECIMAL(20,2)) AS closing
+FROM c GROUP BY run_date, previous, id_categoria
+"""

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["venda", "venda_snapshot", "usuario", "usuario_resposta", "usuario_json", "categoria"]
+TABLES = ["venda", "venda_snapshot", "usuario", "usuario_resposta", "usuario_json", "categoria", "requisicao_http"]
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -12,10 +12,12 @@ from tests.oracle import assert_matches_sql
 
 CASES = [
     (snq, "snapshot_profile"), (snq, "sales_snapshot_diff"), (snq, "late_sales_report"), (snq, "snapshot_gaps"),
+    (snq, "explain_revenue_change"),
     (snq, "sales_version_history"), (snq, "backfill_marts"), (snq, "stage_sales_snapshot"),
     (snq, "extract_sales_snapshot"),
     (sq, "fetch_outcomes_per_run"), (sq, "quarantine_seller_json"), (sq, "stage_sellers_json"),
-    (sq, "seller_name_changes"), (sq, "stage_categories_file"),
+    (sq, "seller_name_changes"), (sq, "stage_categories_file"), (sq, "seller_json_field_types"),
+    (sq, "erase_sellers"), (sq, "consolidate_sellers"),
     (jq, "build_star_schema_tables"), (jq, "build_snowflake_schema_tables"),
 ]
 
