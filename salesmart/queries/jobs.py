@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import jobs, schema_tables
+from salesmart.plans import jobs, keyed_marts, schema_tables
 from salesmart.session import scratch_path
 from salesmart.sources.lake import select_day, snapshot_write
 from salesmart.sources.tables import read_table
@@ -53,6 +53,12 @@ def serving_consistency_check(spark: SparkSession, root: str) -> DataFrame:
     return jobs.check_serving(spark, paths, serving, BUILD_RUN_DATE)
 
 
+def build_keyed_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Build the seven marts with every declared key holding; report them and the quarantined sales."""
+    return keyed_marts.build_keyed_marts(
+        spark, *(read_table(spark, root, t) for t in ("venda", "usuario", "categoria")), scratch_path(spark, "analytics"))
+
+
 def _database(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
@@ -96,3 +102,21 @@ UNION ALL SELECT 'dim_departamento', 1
 UNION ALL SELECT 'dim_categoria', COUNT(*) FROM categoria
 UNION ALL SELECT 'dim_grupo_categoria', 1
 """
+
+BUILD_KEYED_MARTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM venda),
+v AS (SELECT *, COUNT(*) OVER (PARTITION BY id_venda) > 1 AS bad FROM d),
+s AS (SELECT * FROM v WHERE NOT bad),
+u AS (SELECT DISTINCT id FROM usuario), c AS (SELECT DISTINCT id FROM categoria),
+days AS (SELECT DISTINCT data_venda FROM s WHERE data_venda IS NOT NULL),
+m AS (SELECT c.id, AVG(CAST(s.venda AS DOUBLE)) AS media FROM c LEFT JOIN s ON s.id_categoria = c.id GROUP BY c.id)
+SELECT 'fato_venda' AS table_name, COUNT(*) AS row_count, CAST(SUM(venda) AS DOUBLE) AS column_total FROM s
+UNION ALL SELECT 'dim_categoria', COUNT(*), CAST(SUM(id) AS DOUBLE) FROM c
+UNION ALL SELECT 'dim_usuario', COUNT(*), CAST(SUM(id) AS DOUBLE) FROM u
+UNION ALL SELECT 'dim_data', COUNT(*),
+  CAST(SUM(year(data_venda) * 10000 + month(data_venda) * 100 + day(data_venda)) AS DOUBLE) FROM days
+UNION ALL SELECT 'total_vendas_por_usuario', (SELECT COUNT(*) FROM u), CAST(SUM(venda) AS DOUBLE) FROM s JOIN u ON id_funcionario = id
+UNION ALL SELECT 'quantidade_vendas_por_categoria', (SELECT COUNT(*) FROM c), CAST(COUNT(*) AS DOUBLE) FROM s JOIN c ON id_categoria = id
+UNION ALL SELECT 'media_vendas_por_categoria', COUNT(*), SUM(media) FROM m
+UNION ALL SELECT 'quarantine_venda', COUNT(*), NULL FROM v WHERE bad
+"""

@@ -17,7 +17,7 @@ CASES = [
     (snq, "extract_sales_snapshot"),
     (sq, "fetch_outcomes_per_run"), (sq, "quarantine_seller_json"), (sq, "stage_sellers_json"),
     (sq, "seller_name_changes"), (sq, "stage_categories_file"), (sq, "seller_json_field_types"),
-    (sq, "erase_sellers"), (sq, "consolidate_sellers"),
+    (sq, "erase_sellers"), (sq, "consolidate_sellers"), (sq, "seller_name_at_sale"), (jq, "build_keyed_marts"),
     (jq, "build_star_schema_tables"), (jq, "build_snowflake_schema_tables"),
 ]
 
