@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -66,19 +65,24 @@ def size_levels(percent: int) -> tuple[int, ...]:
     return tuple(levels)
 
 
-@lru_cache(maxsize=1000)
+KNOWN_ORDERS: dict[tuple[int, int], tuple[int, int]] = {}
+
+
 def orders_of(level: int, percent: int, levels: tuple[int, ...]) -> tuple[int, int]:
     """How many orders a level has, and under how many of them its linked sets agree.
 
     Linked sets of the level differ in at most ``orders - shared`` n-grams. ``shared``
     stays well above the number of empty prefixes that a set of the level has by chance.
     """
+    if (level, percent) in KNOWN_ORDERS:
+        return KNOWN_ORDERS[level, percent]
     differences = 2 * (levels[level + 1] - 1) * (100 - percent) // (100 + percent)
     smallest, shared = levels[level] * percent // 100, SHARED
     for _ in range(20):
         orders = differences + shared
         shared = SHARED + int(1.5 * orders * math.exp(-smallest / orders))
-    return differences + shared, shared
+    KNOWN_ORDERS[level, percent] = differences + shared, shared
+    return KNOWN_ORDERS[level, percent]
 
 
 def prefix_keys(grams: np.ndarray, percent: int, levels: tuple[int, ...], empty: bool = False) -> tuple[np.ndarray, int]:

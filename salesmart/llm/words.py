@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4_000_000  # of text at a time; a longer text is a block by itself
+BLOCK_BYTES = 1_000_000  # of text at a time; a longer text is a block by itself
 
 WHITE_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 LOWER_CASE = np.arange(256, dtype=np.uint64) + 32 * ((np.arange(256) >= 65) & (np.arange(256) <= 90)).astype(np.uint64)
@@ -38,15 +37,10 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=4)
-def power_table(base: int, size: int) -> np.ndarray:
-    table = np.full(size, base, np.uint64)
-    table[0] = 1
-    return np.multiply.accumulate(table)
-
-
 def powers(base: int, n: int) -> np.ndarray:
-    return power_table(base, 1 << max(n, BLOCK_BYTES).bit_length())[:n]
+    table = np.full(n, base, np.uint64)
+    table[:1] = 1
+    return np.multiply.accumulate(table)
 
 
 def word_blocks(texts: pa.Array, separator: np.ndarray = WHITE_SPACE,
