@@ -10,6 +10,14 @@ from salesmart.schemas import TOTAL
 CAUSES = ("added", "removed", "moved", "corrected")
 
 
+def changed_sales(before: DataFrame | None, after: DataFrame) -> DataFrame:
+    """Distinct sale rows with ``change``: how many more copies ``after`` has than ``before``."""
+    rows = after.withColumn("copies", F.lit(1))
+    if before is not None:
+        rows = rows.unionByName(before.withColumn("copies", F.lit(-1)))
+    return rows.groupBy(*after.columns).agg(F.sum("copies").alias("change")).where("change != 0")
+
+
 def with_previous_day(snapshots: DataFrame) -> DataFrame:
     """Each row once for its own day and once as the past of the next day that has rows.
 

@@ -22,17 +22,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import model, quality, summaries
-from salesmart.operators.sellers import classify_seller_lines, consolidate_sellers
+from salesmart.operators.sellers import OK, classify_seller_lines, consolidate_sellers, reply_outcome
 from salesmart.operators.snapshots import fact_by_run_date
 from salesmart.schemas import (
     CATEGORIA,
     MART_TABLES,
     SERVING_NAMES,
+    TOTAL,
     USUARIO,
     VENDA,
     conform,
 )
-from salesmart.session import checkpoint
+from salesmart.session import checkpoint, written
 from salesmart.sources import fs
 from salesmart.sources.files import copy_files
 from salesmart.sources.http import Fetcher, drop_empty_payloads, keyed_fetch
@@ -122,6 +123,25 @@ def ingest_sellers(spark: SparkSession, keys: DataFrame, fetch: Fetcher, raw_zon
     return SellerIngest(records_path if landed else None, replies_path, failures_path, failed)
 
 
+def fetch_missing_sellers(spark: SparkSession, sales: DataFrame, earlier_replies: DataFrame, fetch: Fetcher,
+                          raw_zone: str, run_date, **options) -> DataFrame:
+    """Fetch only the sellers that a day's sales name and no earlier run could fetch.
+
+    ``earlier_replies`` has the ``id``, ``status`` and ``body`` of all replies before the day.
+    Names and failures are landed as by :func:`ingest_sellers`, which takes ``options``. Returns
+    each requested ``id`` with its ``nome`` (NULL if it stays nameless) and its sales and revenue.
+    """
+    of_seller = sales.where("id_funcionario IS NOT NULL").groupBy(F.col("id_funcionario").alias("id")).agg(
+        F.count("*").alias("vendas"), F.coalesce(F.sum("venda"), F.lit(0)).cast(TOTAL).alias("total_vendas"))
+    fetched = earlier_replies.where(reply_outcome(F.col("status"), F.col("body")) == OK).select("id").distinct()
+    missing = written(of_seller.join(fetched, "id", "left_anti"), "missing-sellers")
+    landed = ingest_sellers(spark, missing.select("id"), fetch, raw_zone, run_date, **options)
+    if landed.records_path is None:
+        return missing.select("id", F.lit(None).cast("string").alias("nome"), "vendas", "total_vendas")
+    return missing.join(read_landed_records(spark, raw_zone, run_date), "id", "left").select(
+        "id", "nome", "vendas", "total_vendas")
+
+
 def read_landed_records(spark: SparkSession, raw_zone: str, run_date, dataset: str = SELLERS) -> DataFrame:
     """Landed seller records of a day, read with the declared schema."""
     return snapshot_read(spark, raw_zone, dataset, run_date, fmt="json", schema=USUARIO)

@@ -4,12 +4,13 @@ the raw zone kept as one table with a ``run_date`` column)."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import changes, snapshots as ops
-from salesmart.plans import history, jobs
+from salesmart.plans import archive, current_summaries, history, jobs
 from salesmart.session import scratch_path
 from salesmart.sources.tables import read_table
 
@@ -82,6 +83,22 @@ def explain_revenue_change(spark: SparkSession, root: str) -> DataFrame:
     return changes.explain_revenue_change(read_table(spark, root, "venda_snapshot"))
 
 
+def refresh_summaries_from_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Apply every run date's changes to stored sums; the three summaries after each day."""
+    state = scratch_path(spark, "current-summaries")
+    sellers, categories = read_table(spark, root, "usuario"), read_table(spark, root, "categoria")
+    days = current_summaries.apply_days(spark, _snapshots(spark, root), state)
+    return reduce(DataFrame.unionByName, (
+        current_summaries.summaries_of_day(spark, state, day, sellers, categories) for day in days))
+
+
+def archive_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Archive all run dates as one full day plus changes, restore each and compare it."""
+    path = scratch_path(spark, "archive")
+    archive.archive_days(spark, _snapshots(spark, root), path)
+    return archive.archive_report(spark, _snapshots(spark, root), path)
+
+
 # Reference SQL (DuckDB).
 
 _COLS = "id_venda, id_funcionario, id_categoria, data_venda, venda"
@@ -176,3 +193,35 @@ SELECT run_date, previous AS previous_run_date, id_categoria, CAST(SUM(opening)
        CAST(SUM(closing) AS DECIMAL(20,2)) AS closing
 FROM c GROUP BY run_date, previous, id_categoria
 """
+
+REFRESH_SUMMARIES_FROM_CHANGES_SQL = """
+WITH d AS (SELECT DISTINCT run_date FROM venda_snapshot),
+s AS (SELECT run_date, id_funcionario, SUM(venda) AS total FROM venda_snapshot GROUP BY ALL),
+c AS (SELECT run_date, id_categoria, COUNT(id_venda) AS n, SUM(venda) AS total, COUNT(venda) AS valores
+      FROM venda_snapshot GROUP BY ALL)
+SELECT run_date, 'total_vendas_por_usuario' AS table_name, id, nome, CAST(coalesce(SUM(total), 0) AS DECIMAL(20,2)) AS total_vendas,
+       CAST(NULL AS BIGINT) AS quantidade_vendas, CAST(NULL AS DOUBLE) AS media_vendas
+FROM d CROSS JOIN usuario u LEFT JOIN s USING (run_date) WHERE s.id_funcionario = u.id GROUP BY ALL
+UNION ALL
+SELECT run_date, 'total_vendas_por_usuario', id, nome, 0, NULL, NULL FROM d CROSS JOIN (SELECT DISTINCT id, nome FROM usuario) u
+WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.run_date = d.run_date AND s.id_funcionario = u.id)
+UNION ALL
+SELECT d.run_date, 'quantidade_vendas_por_categoria', g.id, g.nome_categoria, NULL, CAST(coalesce(SUM(c.n), 0) AS BIGINT), NULL
+FROM d CROSS JOIN categoria g LEFT JOIN c ON c.run_date = d.run_date AND c.id_categoria = g.id GROUP BY ALL
+UNION ALL
+SELECT d.run_date, 'media_vendas_por_categoria', g.id, g.nome_categoria, NULL, NULL,
+       CAST(SUM(c.total) AS DOUBLE) / nullif(SUM(c.valores), 0)
+FROM d CROSS JOIN categoria g LEFT JOIN c ON c.run_date = d.run_date AND c.id_categoria = g.id GROUP BY ALL
+"""
+
+ARCHIVE_SNAPSHOTS_SQL = """
+WITH d AS (SELECT run_date, LAG(run_date) OVER (ORDER BY run_date) AS previous, n FROM (
+  SELECT run_date, COUNT(*) AS n FROM venda_snapshot GROUP BY run_date)),
+r AS (SELECT d.run_date, SUM(CASE WHEN v.run_date = d.run_date THEN 1 ELSE -1 END) AS more
+      FROM d JOIN venda_snapshot v ON v.run_date IN (d.run_date, d.previous)
+      GROUP BY d.run_date, id_venda, id_funcionario, id_categoria, data_venda, venda)
+SELECT d.run_date, previous AS previous_run_date, n AS day_rows,
+       CAST(SUM(CASE WHEN more > 0 THEN more ELSE 0 END) AS BIGINT) AS added_rows,
+       CAST(SUM(CASE WHEN more < 0 THEN -more ELSE 0 END) AS BIGINT) AS removed_rows, n AS restored_rows
+FROM d JOIN r USING (run_date) GROUP BY d.run_date, previous, n
+"""

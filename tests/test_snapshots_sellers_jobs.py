@@ -12,7 +12,8 @@ from tests.oracle import assert_matches_sql
 
 CASES = [
     (snq, "snapshot_profile"), (snq, "sales_snapshot_diff"), (snq, "late_sales_report"), (snq, "snapshot_gaps"),
-    (snq, "explain_revenue_change"),
+    (snq, "explain_revenue_change"), (snq, "refresh_summaries_from_changes"),
+    (snq, "archive_snapshots"),
     (snq, "sales_version_history"), (snq, "backfill_marts"), (snq, "stage_sales_snapshot"),
     (snq, "extract_sales_snapshot"),
     (sq, "fetch_outcomes_per_run"), (sq, "quarantine_seller_json"), (sq, "stage_sellers_json"),
