@@ -179,16 +179,16 @@ def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: in
 
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     sets = written(texts.mapInArrow(describe, "id long, n long, set_a long, set_b long, keys array<long>"), "sets")
-    classes = written(sets.where("n > 0").groupBy("set_a", "set_b").agg(
-        F.min("id").alias("id"), F.first("n").alias("n"),
-        F.max_by("keys", F.size("keys")).alias("keys")), "classes")
-
-    posted = classes.select("id", F.explode("keys").alias("key"))
-    shared = written(posted.groupBy("key").agg(F.min("id").alias("b"), F.count("*").alias("n")).where(
-        "n > 1").select("key", "b"), "shared-prefixes")
-    near = written(connected_components(
-        posted.join(shared, "key").where("id != b").select(F.col("id").alias("a"), "b").distinct()), "candidates")
-    links = connected_components(compare_candidates(texts, near.join(classes.select("id", "n"), "id"), n, percent))
+    classes = written(sets.where("n > 0").groupBy("set_a", "set_b").agg(F.min("id").alias("id"), F.first("n").alias("n")),
+                      "classes")
+
+    # Keys are posted under the digest of their set, so copies add nothing new to a key.
+    posted = sets.where("n > 0").select(F.col("set_a").alias("a"), F.explode("keys").alias("key"))
+    shared = written(posted.groupBy("key").agg(F.min("a").alias("b"), F.max("a").alias("last")).where(
+        "b != last").select("key", "b"), "shared-prefixes")
+    near = written(connected_components(posted.join(shared, "key").where("a != b").select("a", "b").distinct()),
+                   "candidates").withColumnRenamed("id", "set_a").join(classes, "set_a").select("id", "component", "n")
+    links = connected_components(compare_candidates(texts, near, n, percent))
 
     joined = classes.select("set_a", "set_b", "id").join(links, "id", "left").select(
         "set_a", "set_b", F.coalesce("component", "id").alias("component_id"))
