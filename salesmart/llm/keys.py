@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from salesmart.session import written
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores after it until no column is called so in any case."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def with_row_key(docs: DataFrame, key: str) -> tuple[DataFrame, str]:
     """The documents, and the column that is different in each row and rises with ``key``.
 
@@ -16,7 +24,8 @@ def with_row_key(docs: DataFrame, key: str) -> tuple[DataFrame, str]:
     """
     if docs.groupBy(F.col(key).alias("id")).agg(F.count("*").alias("n")).where("n > 1 or id is null").isEmpty():
         return docs, key
-    order = [F.asc_nulls_last(key), F.col("row_no")]
+    row = free_name(docs, "row_no")
+    order = [F.asc_nulls_last(key), F.col(row)]
     return written(
-        docs.withColumn("row_no", F.monotonically_increasing_id()).repartitionByRange(*order)
-        .sortWithinPartitions(*order).withColumn("row_no", F.monotonically_increasing_id()), "numbered-rows"), "row_no"
+        docs.withColumn(row, F.monotonically_increasing_id()).repartitionByRange(*order)
+        .sortWithinPartitions(*order).withColumn(row, F.monotonically_increasing_id()), "numbered-rows"), row

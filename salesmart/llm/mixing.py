@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.keys import with_row_key
+from salesmart.llm.keys import free_name, with_row_key
 from salesmart.llm.offsets import running_offsets
 from salesmart.session import written
 
@@ -123,15 +123,23 @@ def plan_mix(docs: DataFrame, key: str = "doc_id", source: str = "source", text:
 def mix_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """The documents of the mix, in training order.
 
-    A document appears once for each use, always with its whole text.
+    A document appears once for each use, always with its whole text. Documents without
+    words have no use and leave the corpus.
     """
     rows, row = with_row_key(docs, key)
+    mixed_row, mixed_at = free_name(docs, "mixed_row"), free_name(docs, "mixed_at")
     uses = written(plan_mix(rows, key, text=text, others=(row,) if row != key else (), whole=True, **options).select(
-        F.col(row).alias("mixed_row"), F.explode("uses.position").alias("mixed_at")), "mix")
-    return (rows.join(uses, F.col(row) == F.col("mixed_row"))
-            .repartitionByRange("mixed_at", key).sortWithinPartitions("mixed_at", key).select(docs.columns))
+        F.col(row).alias(mixed_row), F.explode("uses.position").alias(mixed_at)), "mix")
+    return (rows.join(uses, F.col(row) == F.col(mixed_row))
+            .repartitionByRange(mixed_at, key).sortWithinPartitions(mixed_at, key).select(docs.columns))
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
-    """The training mix of all documents' sources, with sources weighing 1, 2, 3, repeating."""
-    return plan_mix(spark.read.parquet(f"{root}/documents.parquet")).drop("uses")
+    """The training mix of all documents' sources, with sources weighing 1, 2, 3, repeating.
+
+    ``positions`` has the place in training (0 to 1) of each use of a document. Rows are
+    sorted by the first of them; documents that the mix leaves out come last.
+    """
+    mix = plan_mix(spark.read.parquet(f"{root}/documents.parquet"))
+    return mix.withColumn("positions", F.col("uses.position")).drop("uses").orderBy(
+        F.asc_nulls_last(F.get("positions", F.lit(0))), "doc_id")

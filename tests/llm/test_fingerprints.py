@@ -1,3 +1,4 @@
+import hashlib
 import random
 
 import pytest
@@ -51,14 +52,62 @@ def test_odd_texts_and_matches(spark):
         first.setdefault(texts[key] or "", key)
 
 
-def test_comparison_columns(spark):
-    docs, texts = odd_documents(spark)
-    rows = docs.select("doc_id", F.col("doc_id").alias("next_id"), "text", F.col("text").alias("edited"))
-    found = compare_edits(rows).collect()
-    assert len(found) == len(texts)
-    assert all(r.near_edited == r.near_next == 1 and r.n_chars == len(texts[r.doc_id] or "") for r in found)
-    empty = no_documents(spark).select("doc_id", F.col("doc_id").alias("next_id"), "text", F.col("text").alias("edited"))
-    assert compare_edits(empty).count() == 0
+def replace_end(text, following):
+    """An edit made up for the tests: the last third gives way to the next text's start."""
+    return text[:len(text) - len(text) // 3] + following[:len(text) // 3]
+
+
+@pytest.mark.parametrize("pairs", [2000, 3])
+def test_edited_and_next_texts(spark, monkeypatch, pairs):
+    monkeypatch.setattr(fingerprints, "PAIRS", pairs)
+    docs, texts = odd_documents(spark, n=200)
+    far = spark.createDataFrame([(10**15, "one far document")], "doc_id long, text string")
+    texts[10**15] = "one far document"
+    found = {r.doc_id: r for r in compare_edits(docs.select("doc_id", "text").union(far).repartition(5), replace_end).collect()}
+    assert set(found) == set(texts)
+    keys, stay = sorted(texts), stay_table()
+    own = [texts[k] or "" for k in keys]
+    edited = [replace_end(t, n) for t, n in zip(own, own[1:] + own[:1])]
+    prints, changed = (fingerprints.fingerprint_texts(x, stay) for x in (own, edited))
+
+    def alike(one, other):
+        equal = [one[k:k + 2] == other[k:k + 2] for k in range(0, len(one), 2)]
+        return fingerprints.share_in_common(sum(equal) / len(equal))
+
+    for k, key in enumerate(keys):
+        r = found[key]
+        assert (r.n_chars, r.fingerprint, r.edited_fingerprint) == (len(own[k]), prints[k], changed[k])
+        assert r.edited_sha256 == hashlib.sha256(edited[k].encode()).hexdigest()
+        assert r.near_edited == pytest.approx(alike(prints[k], changed[k]))
+        assert r.near_next == pytest.approx(alike(prints[k], prints[(k + 1) % len(keys)]))
+
+
+def test_documents_without_ids_come_last(spark):
+    rows = [(None, "no id"), (5, "five"), (5, "five"), (7, None)]
+    found = compare_edits(spark.createDataFrame(rows, "doc_id long, text string"), lambda text, following: following).collect()
+    following = sorted((r.doc_id or 99, r.edited_sha256) for r in found)
+    digest = lambda t: hashlib.sha256(t.encode()).hexdigest()
+    assert following == sorted([(5, digest("five")), (5, digest("")), (7, digest("no id")), (99, digest("five"))])
+    assert {r.match_id for r in found} == {None, 5}
+    one = compare_edits(spark.createDataFrame([(1, "alone")], "doc_id long, text string"), replace_end).collect()
+    assert [(r.near_edited < 1, r.near_next) for r in one] == [(True, 1)]
+    assert compare_edits(no_documents(spark), replace_end).count() == 0
+
+
+def test_strangers_do_not_multiply_near_copies(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "BLOCK_MEMBERS", 20)
+    rng, sent = random.Random(8), []
+    copy = rng.randbytes(128)
+    rows = [(k, (copy[:4] + rng.randbytes(124)).hex()) for k in (0, 1)]
+    for k in range(2, 400):  # near copies that all differ in one sample
+        near = bytearray(copy)
+        near[100:102] = k.to_bytes(2, "big")
+        rows.append((k, near.hex()))
+    deal = fingerprints.deal_members
+    monkeypatch.setattr(fingerprints, "deal_members", lambda *rows: sent.append(deal(*rows)) or sent[-1])
+    found = find_matches(spark.createDataFrame(rows, "doc_id long, fingerprint string"))
+    assert {r.doc_id: r.match_id for r in found.collect()} == {k: 2 for k in range(3, 400)}
+    assert sent[0].groupBy("band").count().agg(F.max("count")).first()[0] <= 420
 
 
 def test_near_copies_behind_the_first_of_every_band(spark):

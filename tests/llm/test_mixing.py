@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.llm import offsets
-from salesmart.llm.mixing import Schedule, mix_documents, plan_mix, source_targets
+from salesmart.llm.mixing import Schedule, document_mix, mix_documents, plan_mix, source_targets
 from tests.llm.samples import no_documents, odd_documents
 
 
@@ -47,6 +47,23 @@ def test_positions_follow_the_schedule(spark):
     assert early["0"] == pytest.approx(7500, rel=0.01) and early["1"] == pytest.approx(2500, rel=0.01)
 
 
+def test_rows_are_sorted_by_their_place_in_training(spark, small_root):
+    rows = document_mix(spark, small_root).collect()
+    first = [r.positions[0] if r.positions else 2 for r in rows]
+    assert first == sorted(first) and 0 <= first[0] < 0.1
+    assert all(bool(r.taken) == bool(r.positions) and r.positions == sorted(r.positions) for r in rows)
+
+
+def test_columns_named_like_the_mix_own(spark):
+    docs, _ = odd_documents(spark)
+    names = ("mixed_at", "Mixed_Row", "row_no")
+    clashing = docs.select("*", *(F.col("doc_id").alias(c) for c in names))
+    for rows in (clashing, clashing.union(clashing)):
+        found = mix_documents(rows)
+        assert found.columns == clashing.columns
+        assert all(r.doc_id == r.mixed_at == r.Mixed_Row == r.row_no for r in found.collect())
+
+
 def test_running_offsets_over_many_slices(spark, monkeypatch):
     monkeypatch.setattr(offsets, "ROWS_PER_SLICE", 10)
     rows = spark.range(500).select((F.col("id") % 3).alias("g"), F.xxhash64("id").alias("o"), "id",
