@@ -149,6 +149,43 @@ def link_unit(sets: list[np.ndarray], sides: np.ndarray, percent: int, levels: t
     return label
 
 
+def link_equal_keys(posted: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) that join up everything (``a``) posted under the same ``key``.
+
+    The postings are shuffled once, to ranges of key and ``a``, so a frequent key is spread
+    over several tasks. Each task links its postings of a key with the first of them. Those
+    of a task's first and last key may go on elsewhere, and are linked across tasks after that.
+    """
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(a: np.ndarray, b: np.ndarray, key: np.ndarray | None = None) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(a), pa.array(b), pa.nulls(len(a), pa.int64()) if key is None else pa.array(key)],
+                names=["a", "b", "key"])
+
+        key, first = None, None  # of the postings at hand
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys, a = (batch.column(k).to_numpy() for k in range(2))
+            begins = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            firsts = a[begins]
+            if key is None:
+                yield rows(firsts[:1], firsts[:1], keys[:1])
+            elif key == keys[0]:
+                firsts[0] = first
+            b = np.repeat(firsts, np.diff(np.append(begins, len(keys))))
+            yield rows(a[a != b], b[a != b])
+            key, first = keys[-1], firsts[-1]
+        if key is not None:
+            yield rows(np.array([first]), np.array([first]), np.array([key]))
+
+    found = written(posted.select("key", "a").repartitionByRange("key", "a").sortWithinPartitions("key", "a").mapInArrow(
+        link, "a long, b long, key long"), "shared-prefixes")
+    ends = found.where("key is not null").select("key", "a")  # two rows for each task
+    across = ends.join(ends.groupBy("key").agg(F.min("a").alias("b")), "key").where("a != b").select("a", "b")
+    return found.where("key is null").select("a", "b").union(across).distinct()
+
+
 def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 3,
                  percent: int = 90) -> DataFrame:
     """Group documents by links of at least ``percent`` Jaccard similarity.
@@ -184,10 +221,7 @@ def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: in
 
     # Keys are posted under the digest of their set, so copies add nothing new to a key.
     posted = sets.where("n > 0").select(F.col("set_a").alias("a"), F.explode("keys").alias("key"))
-    shared = written(posted.groupBy("key").agg(F.min("a").alias("b"), F.max("a").alias("last")).where(
-        "b != last").select("key", "b"), "shared-prefixes")
-    near = written(connected_components(posted.join(shared, "key").where("a != b").select("a", "b").distinct()),
-                   "candidates").withColumnRenamed("id", "set_a").join(classes, "set_a").select("id", "component", "n")
+    near = written(connected_components(link_equal_keys(posted)), "candidates").withColumnRenamed("id", "set_a").join(classes, "set_a").select("id", "component", "n")
     links = connected_components(compare_candidates(texts, near, n, percent))
 
     joined = classes.select("set_a", "set_b", "id").join(links, "id", "left").select(
