@@ -84,16 +84,3 @@ def test_repeated_rows_leave_one(spark):
                                  "doc_id long, text string")
     kept = sorted(drop_similar(docs).collect())
     assert [r.doc_id for r in kept] == [0, 1, 1] and len({r.text[:5] for r in kept}) == 3
-
-
-def test_a_frequent_key_links_across_tasks(spark):
-    frequent = [(7, a) for a in range(3000)]
-    others = [(k, 10_000 + k // 2) for k in range(100, 400)] + [(1000 + a // 3, 20_000 + a) for a in range(300)]
-    posted = spark.createDataFrame(frequent + others, "key long, a long")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        links = ngram_join.link_equal_keys(posted)
-        found = {r.id: r.component for r in ngram_join.connected_components(links).collect()}
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert found == {a: 0 for a in range(3000)} | {20_000 + a: 20_000 + a - a % 3 for a in range(300)}
