@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.components import connected_components
@@ -32,6 +32,7 @@ SHARED = 4  # orders under which linked sets agree, at least
 # Limits of a block of candidates. A larger group is cut into blocks, and every pair
 # of blocks is a unit of work, so the limits leave no pair out.
 BLOCK_DOCUMENTS, BLOCK_NGRAMS = 2000, 1_000_000
+POSTED_AT_ONCE = 2000  # documents whose keys are put together before the shuffle
 # Hash buckets by which texts without a candidate are left out before the shuffle;
 # their number bounds the broadcast (4 bytes each).
 BUCKETS = 1 << 20
@@ -85,12 +86,12 @@ def orders_of(level: int, percent: int, levels: tuple[int, ...]) -> tuple[int, i
     return KNOWN_ORDERS[level, percent]
 
 
-def prefix_keys(grams: np.ndarray, percent: int, levels: tuple[int, ...], empty: bool = False) -> tuple[np.ndarray, int]:
+def prefix_keys(grams: np.ndarray, percent: int, levels: tuple[int, ...], every: bool = False) -> tuple[np.ndarray, int]:
     """A key for the set's prefix under each order, at each level where it can find a partner.
 
-    Also returns how many keys linked sets share at least. Empty prefixes say little, so
-    they have no key unless ``empty`` is set or the set has too many of them: as long as
-    they are fewer than the orders under which linked sets agree, another prefix is shared.
+    Also returns how many keys linked sets share at least. Short prefixes say little, as many
+    sets share a common n-gram. So unless ``every`` is set, the shortest have no key, one
+    fewer than linked sets share: both have the longest shared prefix among the others.
     """
     size = len(grams)
     if size < levels[0]:
@@ -103,8 +104,7 @@ def prefix_keys(grams: np.ndarray, percent: int, levels: tuple[int, ...], empty:
         k = np.arange(orders, dtype=np.uint64)
         ends = np.append(np.searchsorted(grams, k * np.uint64((1 << 64) // orders)), size)
         found = mixed(sums[ends[1:]] - sums[ends[:-1]] + mixed(k + np.uint64(level << 40)))
-        filled = ends[1:] > ends[:-1]
-        keys.append(found if empty or orders - filled.sum() >= shared else found[filled])
+        keys.append(found if every else found[np.argsort(ends[1:] - ends[:-1], kind="stable")[shared - 1:]])
     return np.concatenate(keys), orders_of(own, percent, levels)[1]
 
 
@@ -115,7 +115,7 @@ def link_unit(sets: list[np.ndarray], sides: np.ndarray, percent: int, levels: t
     the level of the larger one, which says how many keys they must share.
     """
     label = np.arange(len(sets))
-    keys, needed = zip(*(prefix_keys(s, percent, levels, empty=True) for s in sets))
+    keys, needed = zip(*(prefix_keys(s, percent, levels, every=True) for s in sets))
     needed = np.array(needed)
     _, keys_at = np.unique(np.concatenate(keys), return_inverse=True)
     owner = np.repeat(label, [len(k) for k in keys])
@@ -149,6 +149,28 @@ def link_unit(sets: list[np.ndarray], sides: np.ndarray, percent: int, levels: t
     return label
 
 
+def set_digest(grams: np.ndarray) -> tuple[int, int]:
+    """Two 64-bit numbers that tell sets apart."""
+    return tuple(int(np.sum(mixed(grams + np.uint64(k)), dtype=np.uint64).view(np.int64)) for k in (1, 2))
+
+
+def postings(sets: dict[int, np.ndarray]) -> pa.RecordBatch:
+    """Rows of ``key`` and ``a``, a set that holds it, for the keys of some sets (by digest).
+
+    Only the first of these sets is posted under a key that several of them hold. The
+    others meet it under their own digest, so a frequent key gives few rows.
+    """
+    keys = np.concatenate([np.zeros(0, np.uint64), *sets.values()]).view(np.int64)
+    owner = np.repeat(np.array(list(sets), np.int64), [len(k) for k in sets.values()])
+    _, first, group = np.unique(keys, return_index=True, return_inverse=True)
+    holder = owner[first][group]
+    met = np.unique(np.stack([owner, holder])[:, owner != holder], axis=1)
+    own = np.unique(met[0])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.concatenate([keys[first], met[0], own])), pa.array(np.concatenate([owner[first], met[1], own]))],
+        names=["key", "a"])
+
+
 def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 3,
                  percent: int = 90) -> DataFrame:
     """Group documents by links of at least ``percent`` Jaccard similarity.
@@ -163,31 +185,31 @@ def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: in
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, keys, seen = [], [], set()
-            for grams in ngram_sets(batch.column(1), n):
-                digest = tuple(int(np.sum(mixed(grams + np.uint64(k)), dtype=np.uint64).view(np.int64)) for k in (1, 2))
-                rows.append((len(grams), *digest))
-                # Copies in a batch need no keys: their class has them already.
-                keys.append(prefix_keys(grams, percent, levels)[0] if digest not in seen else grams[:0])
-                seen.add(digest)
-            flat = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+            rows = [(len(grams), *set_digest(grams)) for grams in ngram_sets(batch.column(1), n)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array([r[k] for r in rows], pa.int64()) for k in range(3)),
-                 pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, keys)]), pa.int32()),
-                                          pa.array(flat.view(np.int64)))],
-                names=["id", "n", "set_a", "set_b", "keys"])
+                [batch.column(0), *(pa.array([r[k] for r in rows], pa.int64()) for k in range(3))],
+                names=["id", "n", "set_a", "set_b"])
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), POSTED_AT_ONCE):
+                sets = {}  # copies have the same keys
+                for grams in ngram_sets(batch.column(0).slice(at, POSTED_AT_ONCE), n):
+                    if len(grams) >= levels[0] and (digest := set_digest(grams)[0]) not in sets:
+                        sets[digest] = prefix_keys(grams, percent, levels)[0]
+                yield postings(sets)
 
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    sets = written(texts.mapInArrow(describe, "id long, n long, set_a long, set_b long, keys array<long>"), "sets")
+    sets = written(texts.mapInArrow(describe, "id long, n long, set_a long, set_b long"), "sets")
     classes = written(sets.where("n > 0").groupBy("set_a", "set_b").agg(F.min("id").alias("id"), F.first("n").alias("n")),
                       "classes")
 
-    # Keys are posted under the digest of their set, so copies add nothing new to a key.
-    posted = sets.where("n > 0").select(F.col("set_a").alias("a"), F.explode("keys").alias("key"))
-    shared = written(posted.groupBy("key").agg(F.min("a").alias("b"), F.max("a").alias("last")).where(
-        "b != last").select("key", "b"), "shared-prefixes")
-    near = written(connected_components(posted.join(shared, "key").where("a != b").select("a", "b").distinct()),
-                   "candidates").withColumnRenamed("id", "set_a").join(classes, "set_a").select("id", "component", "n")
+    # Most keys belong to one set only. They are shuffled once and never written, as they
+    # take more space than the texts.
+    posted = texts.select("text").mapInArrow(post, "key long, a long")
+    met = posted.select("a", F.min("a").over(Window.partitionBy("key")).alias("b")).where("a != b")
+    near = written(connected_components(met), "candidates").withColumnRenamed("id", "set_a").join(
+        classes, "set_a").select("id", "component", "n")
     links = connected_components(compare_candidates(texts, near, n, percent))
 
     joined = classes.select("set_a", "set_b", "id").join(links, "id", "left").select(

@@ -1,10 +1,13 @@
 import random
 import re
+from pathlib import Path
 
+import numpy as np
 import pytest
 
 from salesmart.llm import ngram_join
 from salesmart.llm.ngram_join import drop_similar, join_similar, size_levels
+from salesmart.session import current_checkpoint_dir
 from tests.llm.samples import no_documents, odd_documents, prose
 
 
@@ -84,3 +87,34 @@ def test_repeated_rows_leave_one(spark):
                                  "doc_id long, text string")
     kept = sorted(drop_similar(docs).collect())
     assert [r.doc_id for r in kept] == [0, 1, 1] and len({r.text[:5] for r in kept}) == 3
+
+
+def test_a_frequent_key_is_posted_once():
+    sets = {7 + a: np.array([5, 1000 + a], np.uint64) for a in range(3000)}
+    posted = ngram_join.postings(sets).to_pylist()
+    assert sum(r["key"] == 5 for r in posted) == 1
+    met = {}
+    for r in posted:
+        met.setdefault(r["key"], set()).add(r["a"])
+    assert all(met[a] == {7, a} for a in sets if a != 7 and a < 1000)
+
+
+def test_keys_are_not_written(spark):
+    folder = Path(current_checkpoint_dir(spark).removeprefix("file:"))
+
+    def size():
+        return sum(f.stat().st_size for f in folder.rglob("*.parquet"))
+
+    texts = [" ".join(f"w{k}x{i}" for i in range(1000)) for k in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    before = size()
+    assert drop_similar(docs, n=5, percent=80).count() == 100
+    assert size() - before < 100 * 1000
+
+
+def test_a_common_ngram_makes_no_candidates():
+    rng, levels = np.random.default_rng(4), size_levels(80)
+    common = np.array([1 << 62], np.uint64)
+    sets = [np.unique(np.append(rng.integers(0, 1 << 64, 500, np.uint64), common)) for _ in range(200)]
+    keys = np.concatenate([ngram_join.prefix_keys(s, 80, levels)[0] for s in sets])
+    assert len(np.unique(keys)) == len(keys)
