@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from salesmart.schemas import SALE_COLUMNS, TOTAL
 from salesmart.session import written
 
+ROWS_PER_TASK = 2_000_000  # sales that one task compares in memory, about
+
 
 def duplicate_sales(sales: DataFrame) -> DataFrame:
     """Sale ids held by more than one row: exact repeats or conflicting versions."""
@@ -32,7 +34,11 @@ def dedup_sales(sales: DataFrame) -> DataFrame:
     No version is chosen: conflicting versions all stay.
     """
     # Dealt by id first: removing repeats and counting versions then share the shuffle.
-    versions = sales.select(*SALE_COLUMNS).repartition("id_venda").distinct()
+    rows, tasks = sales.select(*SALE_COLUMNS), sales.count() // ROWS_PER_TASK + 1
+    if tasks > int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        versions = rows.repartition(tasks, "id_venda").distinct()
+    else:
+        versions = rows.repartition("id_venda").distinct()
     return versions.withColumn("conflicting", F.count("*").over(Window.partitionBy("id_venda")) > 1)
 
 

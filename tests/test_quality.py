@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.operators import quality
+from salesmart.operators import integrity, quality
 from salesmart.queries import quality as q
 from tests.oracle import assert_matches_sql, assert_same_rows, duckdb_rows
 
@@ -63,3 +63,13 @@ def test_describe_schema_reports_what_is_stored(spark, tmp_dir):
             f"{tmp_dir}/{name}.parquet")
     rows = [tuple(r) for r in q.describe_schema(spark, tmp_dir).collect()]
     assert len(rows) == 6 and {v for r in rows for v in r} >= {"int", "timestamp", "extra"}
+
+
+def test_more_sales_are_compared_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(integrity, "ROWS_PER_TASK", 100)
+    sales = spark.range(2000).selectExpr(
+        "id % 1500 AS id_venda", "1L AS id_funcionario", "2L AS id_categoria", "DATE'2018-01-01' AS data_venda",
+        "CAST(IF(id < 1800, id % 1500, 7) AS DECIMAL(10,2)) AS venda")
+    found = integrity.dedup_sales(sales)
+    assert found.rdd.getNumPartitions() == 21
+    assert found.count() == 2000 - 300 and found.where("conflicting").count() == 400
