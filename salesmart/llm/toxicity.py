@@ -3,8 +3,9 @@
 Words are hashed to embeddings; a word's embedding is the sum of its own and those of
 its beginnings, so that inflected and compound forms resemble each other. Filters over one, two and three neighbouring words run
 over the whole text, the strongest response of each filter is kept, and a linear
-layer turns these into a score. The network is trained in numpy on a bounded sample
-of labelled texts. The threshold between toxic and clean differs by language, which
+layer turns these into a score. All labelled texts train it: they are dealt to parts,
+each part trains a network in its own task, and the mean of their weights is the
+classifier. The threshold between toxic and clean differs by language, which
 is told from a text's own function words; scores are moved so that it lies at 0.7.
 """
 
@@ -15,12 +16,17 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.words import WordBlock, word_blocks
+from salesmart.session import written
 
-SAMPLE_PER_CLASS = 2000  # labelled texts of each class that training may use
+PART_TEXTS = 4000  # labelled texts that one task trains on, about
+BROADCAST_LABELS = 5_000_000  # labels that are sent to all tasks at most
+SCORE_STEP = 0.01  # to which raw scores are rounded where thresholds are set
 THRESHOLD = 0.7
 
 BUCKETS, DIMENSIONS = 1 << 16, 8
@@ -28,7 +34,7 @@ PREFIXES = (4, 5, 7)  # bytes of a word's beginnings
 WIDTHS, FILTERS = (1, 2, 3), 8
 EPOCHS, BATCH, RATE, DECAY = 8, 32, 0.03, 1e-4
 FALSE_ALARM = 3.0  # cost of flagging all clean texts, against missing all toxic ones
-FOLDS = 4  # parts of the sample; each is scored by a network trained on the others
+FOLDS = 4  # of the texts, if there is one part; each is scored by a network trained on the others
 
 # Words end at every ASCII character that is no letter or digit.
 PUNCTUATION = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
@@ -64,6 +70,20 @@ class Network:
             yield sum(embedded[k:k + words.shape[1]] @ f[k] for k in range(len(f)))
 
 
+    def weights(self) -> np.ndarray:
+        """All trained weights in a row."""
+        return np.concatenate([self.embeddings.ravel(), *(f.ravel() for f in self.filters), self.biases,
+                               self.output, [self.offset]])
+
+
+def network_of(weights: np.ndarray) -> Network:
+    """The network with these weights."""
+    shapes = [(BUCKETS, DIMENSIONS), *((w, DIMENSIONS, FILTERS) for w in WIDTHS), *[(len(WIDTHS) * FILTERS,)] * 2]
+    parts = np.split(weights, np.cumsum([np.prod(x) for x in shapes]))
+    embeddings, *filters, biases, output = (p.reshape(x) for p, x in zip(parts, shapes))
+    return Network(embeddings, filters, biases, output, float(parts[-1][0]))
+
+
 def with_padding(words: np.ndarray) -> np.ndarray:
     return np.pad(words, ((0, 0), (0, max(WIDTHS) - 1)))
 
@@ -152,23 +172,42 @@ def step(network: Network, batch: list[tuple[np.ndarray, int]], weight: np.ndarr
     network.embeddings[0] = 0
 
 
-def best_threshold(scores: np.ndarray, labels: np.ndarray, fallback: float) -> float:
+def best_threshold(scores: np.ndarray, toxic: np.ndarray, clean: np.ndarray, fallback: float) -> float:
     """The score that parts the classes at the least cost of errors.
 
-    Lies in the middle of the widest gap between neighbouring scores that does so.
+    ``toxic`` and ``clean`` count the texts with each score. Lies in the middle of the widest
+    gap between neighbouring scores that does so.
     """
-    if len(np.unique(labels)) < 2:
+    if not toxic.sum() or not clean.sum() or len(scores) < 2:
         return fallback
     order = np.argsort(scores)
-    scores, labels = scores[order], labels[order]
-    missed = np.cumsum(labels) / labels.sum()
-    flagged = 1 - np.cumsum(1 - labels) / (1 - labels).sum()
+    scores, toxic, clean = scores[order], toxic[order], clean[order]
+    missed = np.cumsum(toxic) / toxic.sum()
+    flagged = 1 - np.cumsum(clean) / clean.sum()
     errors = (missed + FALSE_ALARM * flagged)[:-1]
     gaps = np.diff(scores) * (errors <= errors.min() + 1e-9)
     k = int(gaps.argmax())
     return float(scores[k] + scores[k + 1]) / 2
 
 
+def language_thresholds(spoken: np.ndarray, scores: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    """The threshold of each language; the one of all texts where a language has few of a class."""
+    overall = best_threshold(scores, toxic, clean, 0.0)
+    return np.array([
+        best_threshold(scores[own], toxic[own], clean[own], overall) if min(toxic[own].sum(), clean[own].sum()) >= 20
+        else overall for own in (spoken == k for k in range(len(FUNCTION_WORDS) + 1))])
+
+
+def labelled_words(texts: pa.Array, labels: list[int]) -> tuple[list[tuple[np.ndarray, int]], np.ndarray]:
+    """The (padded words, label) pair of each text, and its language."""
+    function_words, samples, spoken = function_word_hashes(), [], [np.zeros(0, int)]
+    for block in word_blocks(texts, PUNCTUATION, PREFIXES):
+        words, starts = padded(block)
+        spoken.append(languages(block, function_words))
+        samples += [(words[:, a:b], labels[block.first + k]) for k, (a, b) in enumerate(zip(starts[:-1], starts[1:]))]
+    return samples, np.concatenate(spoken)
+
+
 def fit_classifier(texts: list[str], labels: list[int]) -> Network | None:
     """Train on labelled texts and set the thresholds; None without both classes.
 
@@ -176,15 +215,8 @@ def fit_classifier(texts: list[str], labels: list[int]) -> Network | None:
     """
     if len(set(labels)) < 2:
         return None
-    function_words, samples, spoken = function_word_hashes(), [], []
-    at = 0
-    for block in word_blocks(pa.array(texts, pa.string()), PUNCTUATION, PREFIXES):
-        words, starts = padded(block)
-        spoken.append(languages(block, function_words))
-        for a, b in zip(starts[:-1], starts[1:]):
-            samples.append((words[:, a:b], labels[at]))
-            at += 1
-    spoken, truth = np.concatenate(spoken), np.array(labels)
+    samples, spoken = labelled_words(pa.array(texts, pa.string()), labels)
+    truth = np.array(labels)
     fold = np.arange(len(samples)) // 2 % FOLDS
     scores = np.zeros(len(samples))
     for k in range(FOLDS):
@@ -194,11 +226,50 @@ def fit_classifier(texts: list[str], labels: list[int]) -> Network | None:
             for i in np.flatnonzero(fold == k):
                 scores[i] = logits(network, samples[i][0], np.array([0, samples[i][0].shape[1]]))[0]
     network = train(samples)
-    overall = best_threshold(scores, truth, 0.0)
-    network.thresholds = np.array([
-        best_threshold(scores[spoken == k], truth[spoken == k], overall)
-        if min(np.bincount(truth[spoken == k], minlength=2)) >= 20 else overall
-        for k in range(len(FUNCTION_WORDS) + 1)])
+    network.thresholds = language_thresholds(spoken, scores, truth, 1 - truth)
+    return network
+
+
+def fit_in_parts(rows: DataFrame, parts: int) -> Network:
+    """Train on ``rows`` (``order``, ``body``, ``toxic``) in as many tasks as there are parts.
+
+    Texts are dealt by ``order``, a hash, so reruns agree. The means of the even and of the odd parts
+    are a network each. Thresholds come from the scores that each of the two gives to the
+    other's texts; the classifier is the mean of both.
+    """
+    part = F.pmod("order", F.lit(parts)).alias("part")
+
+    def train_part(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("order", "ascending"), ("body", "ascending")])
+        samples, _ = labelled_words(table["body"].combine_chunks(), table["toxic"].to_pylist())
+        return pa.table({"half": pa.array([table["part"][0].as_py() % 2], pa.int64()),
+                         "weights": pa.array([train(samples).weights()], pa.list_(pa.float64()))})
+
+    trained = rows.select("*", part).groupBy("part").applyInArrow(train_part, "half long, weights array<double>")
+    means = trained.groupBy("half").agg(Summarizer.mean(array_to_vector("weights")).alias("weights")).collect()
+    halves = {r["half"]: network_of(r["weights"].toArray()) for r in means}
+    shared = rows.sparkSession.sparkContext.broadcast(halves)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        function_words = function_word_hashes()
+        for batch in batches:
+            half = batch.column(0).to_numpy()
+            for block in word_blocks(batch.column(1), PUNCTUATION, PREFIXES):
+                words, starts = padded(block)
+                raw = np.stack([logits(shared.value[1 - k], words, starts) for k in (0, 1)])
+                at = slice(block.first, block.last)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(languages(block, function_words)),
+                     pa.array(np.round(raw[half[at], np.arange(raw.shape[1])] / SCORE_STEP).astype(np.int64)),
+                     batch.column(2).slice(block.first, block.last - block.first)], names=["spoken", "score", "toxic"])
+
+    counts = rows.select((part % 2).alias("half"), "body", "toxic").mapInArrow(
+        score, "spoken long, score long, toxic int").groupBy("spoken", "score").agg(
+        F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).toPandas()
+    network = network_of((halves[0].weights() + halves[1].weights()) / 2)
+    network.thresholds = language_thresholds(
+        counts["spoken"].to_numpy(), counts["score"].to_numpy() * SCORE_STEP, counts["toxic"].to_numpy(),
+        counts["clean"].to_numpy())
     return network
 
 
@@ -252,20 +323,24 @@ def held_out(key: Column) -> Column:
 
 
 def train_on_labels(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> Network | None:
-    """Train on up to ``SAMPLE_PER_CLASS`` labelled documents of each class.
+    """Train on all labelled documents that are not held out.
 
-    ``labels`` has the key and ``toxic`` (0 or 1; null rows are left out). Held-out
-    documents are never used. The sample follows a hash of the key, so that reruns agree.
+    ``labels`` has the key and ``toxic`` (0 or 1; null rows are left out). None without
+    documents of both classes.
     """
-    known = labels.where(~held_out(F.col(key))).groupBy(key).agg(F.max("toxic").alias("toxic"))
-    known = docs.select(key).join(known, key)
-    sample = None
-    for toxic in (0, 1):
-        part = known.where(F.col("toxic") == toxic).orderBy(F.xxhash64(key), key).limit(SAMPLE_PER_CLASS)
-        sample = part if sample is None else sample.union(part)
-    rows = docs.select(key, F.coalesce(text, F.lit("")).alias("body")).join(F.broadcast(sample), key).orderBy(
-        F.xxhash64(key), "body").toPandas()
-    return fit_classifier(rows["body"].tolist(), rows["toxic"].astype(int).tolist())
+    known = written(labels.where(~held_out(F.col(key))).groupBy(key).agg(F.max("toxic").cast("int").alias("toxic")).where(
+        "toxic is not null"), "known-labels")
+    found = {r["toxic"]: r["count"] for r in docs.select(key).join(known, key).groupBy("toxic").count().collect()}
+    if len(found) < 2:
+        return None
+    few = sum(found.values()) <= BROADCAST_LABELS  # then only labelled texts are shuffled
+    rows = docs.select(key, F.coalesce(text, F.lit("")).alias("body")).join(F.broadcast(known) if few else known, key).select(
+        F.xxhash64(key).alias("order"), "body", "toxic")
+    parts = sum(found.values()) // PART_TEXTS + 1
+    if parts > 1:
+        return fit_in_parts(rows, parts)
+    rows = rows.orderBy("order", "body").toPandas()
+    return fit_classifier(rows["body"].tolist(), rows["toxic"].tolist())
 
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

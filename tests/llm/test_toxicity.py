@@ -39,6 +39,24 @@ def test_held_out_documents_are_told_apart(spark):
     assert all(abs(r.score - again[r.doc_id]) < 0.02 for r in found.collect())
 
 
+def test_every_labelled_text_counts(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "PART_TEXTS", 300)
+    trained, train = spark.sparkContext.accumulator(0), toxicity.train
+
+    def counted(texts):
+        trained.add(len(texts))
+        return train(texts)
+
+    monkeypatch.setattr(toxicity, "train", counted)
+    docs, labels = labelled(spark, 2400)
+    found = score_documents(docs, labels).join(labels.select("doc_id", "toxic"), "doc_id").where("toxic is not null")
+    rows = found.collect()
+    assert trained.value == sum(not r.held_out for r in rows)
+    caught = [r.predicted for r in rows if r.held_out and r.toxic]
+    blamed = [r.predicted for r in rows if r.held_out and not r.toxic]
+    assert sum(caught) >= 0.95 * len(caught) and sum(blamed) <= 0.02 * len(blamed)
+
+
 def test_odd_texts_and_missing_labels(spark):
     docs, labels = labelled(spark)
     network = train_on_labels(docs, labels)
