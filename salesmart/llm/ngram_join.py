@@ -6,7 +6,8 @@ round. A document's prefix under an order ends where the next order starts. Two
 similar sets differ in a bounded number of n-grams, and each difference spoils one
 prefix. There are more orders than that, so similar sets agree on the whole prefix under
 several of them. Documents that share no prefix never meet; those that share fewer
-than they must are dropped before their sets are compared.
+than they must are dropped before their sets are compared. A large group of candidates
+is first parted by the prefixes that few of its documents hold.
 
 Equal sets become one class first. Only classes that share a prefix have their texts
 shuffled, once, to a unit of work that compares them and returns a forest of
@@ -73,7 +74,8 @@ def orders_of(level: int, percent: int, levels: tuple[int, ...]) -> tuple[int, i
     """How many orders a level has, and under how many of them its linked sets agree.
 
     Linked sets of the level differ in at most ``orders - shared`` n-grams. ``shared``
-    stays well above the number of empty prefixes that a set of the level has by chance.
+    stays well above the number of empty prefixes that a set of the level has by chance,
+    unless that takes more orders than a set has n-grams.
     """
     if (level, percent) in KNOWN_ORDERS:
         return KNOWN_ORDERS[level, percent]
@@ -81,17 +83,21 @@ def orders_of(level: int, percent: int, levels: tuple[int, ...]) -> tuple[int, i
     smallest, shared = levels[level] * percent // 100, SHARED
     for _ in range(20):
         orders = differences + shared
+        if orders > max(smallest, differences + SHARED):
+            shared = max(smallest - differences, SHARED)
+            break
         shared = SHARED + int(1.5 * orders * math.exp(-smallest / orders))
     KNOWN_ORDERS[level, percent] = differences + shared, shared
     return KNOWN_ORDERS[level, percent]
 
 
-def prefix_keys(grams: np.ndarray, percent: int, levels: tuple[int, ...], every: bool = False) -> tuple[np.ndarray, int]:
+def prefix_keys(grams: np.ndarray, percent: int, levels: tuple[int, ...], least: int | None = 1) -> tuple[np.ndarray, int]:
     """A key for the set's prefix under each order, at each level where it can find a partner.
 
     Also returns how many keys linked sets share at least. Short prefixes say little, as many
-    sets share a common n-gram. So unless ``every`` is set, the shortest have no key, one
-    fewer than linked sets share: both have the longest shared prefix among the others.
+    sets share a common n-gram. So the shortest have no key, as long as linked sets still
+    share ``least`` of the others (``SHARED`` at most); ``None`` leaves out no key. The last
+    bit of a key tells the two levels of a set apart.
     """
     size = len(grams)
     if size < levels[0]:
@@ -104,7 +110,8 @@ def prefix_keys(grams: np.ndarray, percent: int, levels: tuple[int, ...], every:
         k = np.arange(orders, dtype=np.uint64)
         ends = np.append(np.searchsorted(grams, k * np.uint64((1 << 64) // orders)), size)
         found = mixed(sums[ends[1:]] - sums[ends[:-1]] + mixed(k + np.uint64(level << 40)))
-        keys.append(found if every else found[np.argsort(ends[1:] - ends[:-1], kind="stable")[shared - 1:]])
+        found = found >> np.uint64(1) << np.uint64(1) | np.uint64(level & 1)
+        keys.append(found if least is None else found[np.argsort(ends[1:] - ends[:-1], kind="stable")[shared - least:]])
     return np.concatenate(keys), orders_of(own, percent, levels)[1]
 
 
@@ -115,7 +122,7 @@ def link_unit(sets: list[np.ndarray], sides: np.ndarray, percent: int, levels: t
     the level of the larger one, which says how many keys they must share.
     """
     label = np.arange(len(sets))
-    keys, needed = zip(*(prefix_keys(s, percent, levels, every=True) for s in sets))
+    keys, needed = zip(*(prefix_keys(s, percent, levels, least=None) for s in sets))
     needed = np.array(needed)
     _, keys_at = np.unique(np.concatenate(keys), return_inverse=True)
     owner = np.repeat(label, [len(k) for k in keys])
@@ -218,15 +225,59 @@ def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: in
         F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
 
 
+def texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts of all ``ids``, with a few others, found without a shuffle."""
+    bucket = F.pmod(F.xxhash64("id"), F.lit(BUCKETS)).cast("int").alias("bucket")
+    return texts.select("*", bucket).join(
+        F.broadcast(ids.select(bucket).distinct()), "bucket", "left_semi").select("id", "text")
+
+
+def candidate_groups(near: DataFrame) -> DataFrame:
+    """Each ``component`` of candidates with its number of ``blocks`` and of n-grams, ``n``."""
+    return written(near.groupBy("component").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n") / BLOCK_NGRAMS)).alias("blocks"),
+        F.sum("n").alias("n")), "candidate-groups")
+
+
+def part_candidates(texts: DataFrame, near: DataFrame, n: int, percent: int) -> DataFrame:
+    """Candidates in smaller groups, between which there are no links.
+
+    Linked sets share at least ``SHARED`` keys of a level. Each set leaves out one fewer, those
+    that most sets hold, so linked sets still meet under the rarest key that they share.
+    Unrelated sets seldom share more than the few keys of a common line.
+    """
+    levels = size_levels(percent)
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), POSTED_AT_ONCE):
+                part = batch.slice(at, POSTED_AT_ONCE)
+                keys = [prefix_keys(grams, percent, levels, SHARED)[0] for grams in ngram_sets(part.column(1), n)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)),
+                     pa.array(np.repeat(part.column(0).to_numpy(), [len(k) for k in keys]))], names=["key", "id"])
+
+    holders = Window.partitionBy("key")
+    frequent_first = Window.partitionBy("id", F.col("key").bitwiseAND(1)).orderBy(F.desc("holders"), "key")
+    rare = texts_of(texts, near).mapInArrow(post, "key long, id long").withColumn(
+        "holders", F.count("*").over(holders)).where("holders > 1").withColumn(
+        "place", F.row_number().over(frequent_first)).where(F.col("place") >= SHARED)
+    met = rare.select(F.col("id").alias("a"), F.min("id").over(holders).alias("b")).where("a != b")
+    return connected_components(met).join(near.select("id", "n"), "id")
+
+
 def compare_candidates(texts: DataFrame, near: DataFrame, n: int, percent: int) -> DataFrame:
     """Links (``a``, ``b``) that join up all similar texts among each group of candidates.
 
     ``near`` has ``id``, its ``component`` of candidates and ``n``, its number of n-grams.
     """
     levels = size_levels(percent)
-    groups = written(near.groupBy("component").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n") / BLOCK_NGRAMS)).alias("blocks"),
-        F.sum("n").alias("n")), "candidate-groups")
+    groups = candidate_groups(near)
+    large = groups.where("blocks > 1").select("component")
+    if not large.isEmpty():
+        parted = part_candidates(texts, written(near.join(large, "component"), "large-groups"), n, percent)
+        near = written(near.join(large, "component", "left_anti").unionByName(parted), "candidates")
+        groups = candidate_groups(near)
     units = (groups.agg(F.sum("n")).first()[0] or 0) // BLOCK_NGRAMS + 1
     block = F.pmod(F.xxhash64("id"), F.col("blocks"))
     # A small group goes to a unit with others, a block of a large one meets every block.
@@ -238,10 +289,6 @@ def compare_candidates(texts: DataFrame, near: DataFrame, n: int, percent: int)
         F.when(F.col("block") == F.col("other"), -1).otherwise(F.col("block")).alias("side"))
     dealt = written(dealt, "comparisons")
 
-    bucket = F.pmod(F.xxhash64("id"), F.lit(BUCKETS)).cast("int").alias("bucket")
-    wanted = texts.select("*", bucket).join(
-        F.broadcast(dealt.select(bucket).distinct()), "bucket", "left_semi").select("id", "text")
-
     def compare(unit: pa.Table) -> pa.Table:
         unit = unit.sort_by("id")
         ids = unit["id"].to_numpy()
@@ -250,7 +297,7 @@ def compare_candidates(texts: DataFrame, near: DataFrame, n: int, percent: int)
         linked = label != np.arange(len(label))
         return pa.table({"a": ids[linked], "b": ids[label[linked]]})
 
-    return wanted.join(dealt, "id").groupBy("unit").applyInArrow(compare, "a long, b long")
+    return texts_of(texts, dealt).join(dealt, "id").groupBy("unit").applyInArrow(compare, "a long, b long")
 
 
 def drop_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 3,

@@ -118,3 +118,23 @@ def test_a_common_ngram_makes_no_candidates():
     sets = [np.unique(np.append(rng.integers(0, 1 << 64, 500, np.uint64), common)) for _ in range(200)]
     keys = np.concatenate([ngram_join.prefix_keys(s, 80, levels)[0] for s in sets])
     assert len(np.unique(keys)) == len(keys)
+
+
+def test_a_loose_group_is_parted_before_texts_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_DOCUMENTS", 20)
+    dealt, write = [], ngram_join.written
+
+    def counted(table, purpose):
+        table = write(table, purpose)
+        if purpose == "comparisons":
+            dealt.append(table.count())
+        return table
+
+    monkeypatch.setattr(ngram_join, "written", counted)
+    line = " ".join(f"line{k}" for k in range(12))
+    texts = [" ".join(f"w{k // 2}x{i}" for i in range(150)) + f" {line} end{k}" for k in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    near = docs.selectExpr("id", "0L AS component", "159L AS n")
+    links = ngram_join.compare_candidates(docs, near, 5, 80).collect()
+    assert sorted(tuple(r) for r in links) == [(k + 1, k) for k in range(0, 200, 2)]
+    assert dealt == [200]
