@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from salesmart.schemas import SALE_COLUMNS, TOTAL
 from salesmart.session import written
 
-ROWS_PER_TASK = 2_000_000  # sales that one task compares in memory, about
+ROWS_PER_TASK = 2_000_000  # rows that one task compares or sorts in memory, about
 
 
 def duplicate_sales(sales: DataFrame) -> DataFrame:
@@ -28,17 +28,21 @@ def duplicate_sales(sales: DataFrame) -> DataFrame:
                     F.when(F.col("n_versions") == 1, "exact").otherwise("conflict").alias("kind")))
 
 
+def dealt(rows: DataFrame, key: str) -> DataFrame:
+    """Rows dealt by ``key`` to a number of tasks that grows with them."""
+    tasks = rows.count() // ROWS_PER_TASK + 1
+    if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows.repartition(tasks, key)
+    return rows.repartition(key)
+
+
 def dedup_sales(sales: DataFrame) -> DataFrame:
     """Distinct sale rows; ``conflicting`` flags ids with several versions.
 
     No version is chosen: conflicting versions all stay.
     """
     # Dealt by id first: removing repeats and counting versions then share the shuffle.
-    rows, tasks = sales.select(*SALE_COLUMNS), sales.count() // ROWS_PER_TASK + 1
-    if tasks > int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-        versions = rows.repartition(tasks, "id_venda").distinct()
-    else:
-        versions = rows.repartition("id_venda").distinct()
+    versions = dealt(sales.select(*SALE_COLUMNS), "id_venda").distinct()
     return versions.withColumn("conflicting", F.count("*").over(Window.partitionBy("id_venda")) > 1)
 
 

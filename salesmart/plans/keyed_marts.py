@@ -20,7 +20,8 @@ QUARANTINE = "quarantine_venda"
 
 def check_keys(tables: dict[str, DataFrame]) -> None:
     """Fail when a mart has NULL or repeated values of its declared key."""
-    rows = [quality.primary_key_violations(tables[name], key).select(F.lit(name).alias("name"), "violations")
+    rows = [quality.primary_key_violations(integrity.dealt(tables[name].select(key), key), key).select(
+                F.lit(name).alias("name"), "violations")
             for name, key in MART_PRIMARY_KEYS.items()]
     broken = [f"{r['name']} ({r['violations']} rows)" for part in rows for r in part.collect() if r["violations"]]
     if broken:
@@ -42,7 +43,8 @@ def build_keyed_marts(spark: SparkSession, sales: DataFrame, sellers: DataFrame,
     versions = written(integrity.dedup_sales(sales), "sale-versions")
     bad = F.col("conflicting") | F.col("id_venda").isNull()
     overwrite_table(versions.where(bad).select(*SALE_COLUMNS), paths[QUARANTINE])
-    overwrite_table(model.fact_layout(model.fato_venda(versions.where(~bad))), paths["fato_venda"])
+    fact = integrity.dealt(model.fato_venda(versions.where(~bad)), "id_venda")
+    overwrite_table(model.fact_layout(fact), paths["fato_venda"])
     frames = jobs.build_mart_frames(
         versions, integrity.dedup_sellers(sellers).where("id IS NOT NULL").drop("n_names"),
         integrity.dedup_categories(categories).where("id IS NOT NULL").drop("n_names"),
