@@ -6,8 +6,9 @@ round. A document's prefix under an order ends where the next order starts. Two
 similar sets differ in a bounded number of n-grams, and each difference spoils one
 prefix. There are more orders than that, so similar sets agree on the whole prefix under
 several of them. Documents that share no prefix never meet; those that share fewer
-than they must are dropped before their sets are compared. A large group of candidates
-is first parted by the prefixes that few of its documents hold.
+than they must are dropped before their sets are compared. Lines that many documents repeat
+would chain strangers into large groups, so prefixes of such n-grams are left out first. A
+group that is still large is parted by the prefixes that few of its documents hold.
 
 Equal sets become one class first. Only classes that share a prefix have their texts
 shuffled, once, to a unit of work that compares them and returns a forest of
@@ -34,6 +35,10 @@ SHARED = 4  # orders under which linked sets agree, at least
 # of blocks is a unit of work, so the limits leave no pair out.
 BLOCK_DOCUMENTS, BLOCK_NGRAMS = 2000, 1_000_000
 POSTED_AT_ONCE = 2000  # documents whose keys are put together before the shuffle
+# An n-gram is common if 4 of 400 texts hold it. The limit bounds what each task is sent; the
+# choice decides which keys are left out first, never which sets link.
+COUNTED_AT_ONCE, COMMON_TEXTS, COMMON_NGRAMS = 400, 4, 100_000
+NO_NGRAMS = np.zeros(0, np.uint64)
 # Hash buckets by which texts without a candidate are left out before the shuffle;
 # their number bounds the broadcast (4 bytes each).
 BUCKETS = 1 << 20
@@ -91,27 +96,39 @@ def orders_of(level: int, percent: int, levels: tuple[int, ...]) -> tuple[int, i
     return KNOWN_ORDERS[level, percent]
 
 
-def prefix_keys(grams: np.ndarray, percent: int, levels: tuple[int, ...], least: int | None = 1) -> tuple[np.ndarray, int]:
+def prefix_keys(grams: np.ndarray, percent: int, levels: tuple[int, ...], least: int | None = 1,
+                common: np.ndarray = NO_NGRAMS) -> tuple[np.ndarray, int]:
     """A key for the set's prefix under each order, at each level where it can find a partner.
 
-    Also returns how many keys linked sets share at least. Short prefixes say little, as many
-    sets share a common n-gram. So the shortest have no key, as long as linked sets still
-    share ``least`` of the others (``SHARED`` at most); ``None`` leaves out no key. The last
-    bit of a key tells the two levels of a set apart.
+    Also returns how many keys linked sets share at least. Prefixes with few n-grams besides
+    the ``common`` ones (sorted) say little, as strangers share them. So those with the fewest
+    have no key, as long as linked sets still share ``least`` of the others (``SHARED`` at
+    most); ``None`` leaves out no key. How many that are depends on the set's own size: the
+    smaller it is, the fewer n-grams can differ from its largest partner's. The last bit of a
+    key tells the two levels of a set apart.
     """
     size = len(grams)
     if size < levels[0]:
         return np.zeros(0, np.uint64), 1
     own, partner = (int(np.searchsorted(levels, n, side="right")) - 1 for n in (size, size * 100 // percent))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(grams), dtype=np.uint64)])
+    rare = np.arange(size + 1)
+    if len(common):
+        known = common[np.minimum(np.searchsorted(common, grams), len(common) - 1)] == grams
+        rare = np.concatenate([[0], np.cumsum(~known)])
     keys = []
     for level in range(own, partner + 1):
-        orders, shared = orders_of(level, percent, levels)
+        orders = orders_of(level, percent, levels)[0]
+        largest = min(size * 100 // percent, levels[level + 1] - 1)
+        differences = (size + largest) * (100 - percent) // (100 + percent)
         k = np.arange(orders, dtype=np.uint64)
         ends = np.append(np.searchsorted(grams, k * np.uint64((1 << 64) // orders)), size)
         found = mixed(sums[ends[1:]] - sums[ends[:-1]] + mixed(k + np.uint64(level << 40)))
         found = found >> np.uint64(1) << np.uint64(1) | np.uint64(level & 1)
-        keys.append(found if least is None else found[np.argsort(ends[1:] - ends[:-1], kind="stable")[shared - least:]])
+        if least is not None:
+            weakest_first = np.lexsort((np.diff(ends), np.diff(rare[ends])))
+            found = found[weakest_first[orders - differences - least:]]
+        keys.append(found)
     return np.concatenate(keys), orders_of(own, percent, levels)[1]
 
 
@@ -161,6 +178,13 @@ def set_digest(grams: np.ndarray) -> tuple[int, int]:
     return tuple(int(np.sum(mixed(grams + np.uint64(k)), dtype=np.uint64).view(np.int64)) for k in (1, 2))
 
 
+def common_ngrams(sets: DataFrame) -> np.ndarray:
+    """The n-grams named most often in the column ``common``, sorted."""
+    named = sets.select(F.explode("common").alias("gram")).groupBy("gram").count()
+    top = named.orderBy(F.desc("count"), "gram").limit(COMMON_NGRAMS).select("gram").toArrow()
+    return np.sort(top["gram"].to_numpy().view(np.uint64))
+
+
 def postings(sets: dict[int, np.ndarray]) -> pa.RecordBatch:
     """Rows of ``key`` and ``a``, a set that holds it, for the keys of some sets (by digest).
 
@@ -192,10 +216,16 @@ def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: in
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(len(grams), *set_digest(grams)) for grams in ngram_sets(batch.column(1), n)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array([r[k] for r in rows], pa.int64()) for k in range(3))],
-                names=["id", "n", "set_a", "set_b"])
+            for at in range(0, len(batch), COUNTED_AT_ONCE):
+                part, rows, sets = batch.slice(at, COUNTED_AT_ONCE), [], {}
+                for grams in ngram_sets(part.column(1), n):
+                    rows.append((len(grams), *set_digest(grams)))
+                    sets[rows[-1]] = grams  # copies count once
+                grams, holders = np.unique(np.concatenate(list(sets.values())), return_counts=True)
+                common = [grams[holders >= COMMON_TEXTS].view(np.int64), *[None] * (len(rows) - 1)]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), *(pa.array([r[k] for r in rows], pa.int64()) for k in range(3)),
+                     pa.array(common, pa.list_(pa.int64()))], names=["id", "n", "set_a", "set_b", "common"])
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -203,11 +233,12 @@ def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: in
                 sets = {}  # copies have the same keys
                 for grams in ngram_sets(batch.column(0).slice(at, POSTED_AT_ONCE), n):
                     if len(grams) >= levels[0] and (digest := set_digest(grams)[0]) not in sets:
-                        sets[digest] = prefix_keys(grams, percent, levels)[0]
+                        sets[digest] = prefix_keys(grams, percent, levels, common=common)[0]
                 yield postings(sets)
 
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    sets = written(texts.mapInArrow(describe, "id long, n long, set_a long, set_b long"), "sets")
+    sets = written(texts.mapInArrow(describe, "id long, n long, set_a long, set_b long, common array<long>"), "sets")
+    common = common_ngrams(sets)
     classes = written(sets.where("n > 0").groupBy("set_a", "set_b").agg(F.min("id").alias("id"), F.first("n").alias("n")),
                       "classes")
 
@@ -217,7 +248,7 @@ def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: in
     met = posted.select("a", F.min("a").over(Window.partitionBy("key")).alias("b")).where("a != b")
     near = written(connected_components(met), "candidates").withColumnRenamed("id", "set_a").join(
         classes, "set_a").select("id", "component", "n")
-    links = connected_components(compare_candidates(texts, near, n, percent))
+    links = connected_components(compare_candidates(texts, near, n, percent, common))
 
     joined = classes.select("set_a", "set_b", "id").join(links, "id", "left").select(
         "set_a", "set_b", F.coalesce("component", "id").alias("component_id"))
@@ -239,7 +270,7 @@ def candidate_groups(near: DataFrame) -> DataFrame:
         F.sum("n").alias("n")), "candidate-groups")
 
 
-def part_candidates(texts: DataFrame, near: DataFrame, n: int, percent: int) -> DataFrame:
+def part_candidates(texts: DataFrame, near: DataFrame, n: int, percent: int, common: np.ndarray) -> DataFrame:
     """Candidates in smaller groups, between which there are no links.
 
     Linked sets share at least ``SHARED`` keys of a level. Each set leaves out one fewer, those
@@ -252,7 +283,7 @@ def part_candidates(texts: DataFrame, near: DataFrame, n: int, percent: int) ->
         for batch in batches:
             for at in range(0, len(batch), POSTED_AT_ONCE):
                 part = batch.slice(at, POSTED_AT_ONCE)
-                keys = [prefix_keys(grams, percent, levels, SHARED)[0] for grams in ngram_sets(part.column(1), n)]
+                keys = [prefix_keys(grams, percent, levels, SHARED, common)[0] for grams in ngram_sets(part.column(1), n)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)),
                      pa.array(np.repeat(part.column(0).to_numpy(), [len(k) for k in keys]))], names=["key", "id"])
@@ -266,16 +297,18 @@ def part_candidates(texts: DataFrame, near: DataFrame, n: int, percent: int) ->
     return connected_components(met).join(near.select("id", "n"), "id")
 
 
-def compare_candidates(texts: DataFrame, near: DataFrame, n: int, percent: int) -> DataFrame:
+def compare_candidates(texts: DataFrame, near: DataFrame, n: int, percent: int,
+                       common: np.ndarray = NO_NGRAMS) -> DataFrame:
     """Links (``a``, ``b``) that join up all similar texts among each group of candidates.
 
-    ``near`` has ``id``, its ``component`` of candidates and ``n``, its number of n-grams.
+    ``near`` has ``id``, its ``component`` of candidates and ``n``, its number of n-grams;
+    ``common`` are n-grams that many texts hold.
     """
     levels = size_levels(percent)
     groups = candidate_groups(near)
     large = groups.where("blocks > 1").select("component")
     if not large.isEmpty():
-        parted = part_candidates(texts, written(near.join(large, "component"), "large-groups"), n, percent)
+        parted = part_candidates(texts, written(near.join(large, "component"), "large-groups"), n, percent, common)
         near = written(near.join(large, "component", "left_anti").unionByName(parted), "candidates")
         groups = candidate_groups(near)
     units = (groups.agg(F.sum("n")).first()[0] or 0) // BLOCK_NGRAMS + 1

@@ -138,3 +138,15 @@ def test_a_loose_group_is_parted_before_texts_are_compared(spark, monkeypatch):
     links = ngram_join.compare_candidates(docs, near, 5, 80).collect()
     assert sorted(tuple(r) for r in links) == [(k + 1, k) for k in range(0, 200, 2)]
     assert dealt == [200]
+
+
+def test_a_repeated_line_chains_no_strangers(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_DOCUMENTS", 20)
+    purposes, write = [], ngram_join.written
+    monkeypatch.setattr(ngram_join, "written", lambda table, purpose: purposes.append(purpose) or write(table, purpose))
+    line = " ".join(f"line{k}" for k in range(40))
+    texts = [" ".join(f"w{k // 2}x{i}" for i in range(200)) + f" {line} end{k}" for k in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = join_similar(docs, n=5, percent=80).collect()
+    assert {r.doc_id: r.component_id for r in found} == {k: k // 2 * 2 for k in range(600)}
+    assert "comparisons" in purposes and "large-groups" not in purposes
